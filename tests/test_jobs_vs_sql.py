@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from feedmart.jobs import loads as load_jobs
 from feedmart.jobs import matches as match_jobs
 from feedmart.jobs import pages as page_jobs
 from feedmart.jobs import trade_cleaning as cleaning_jobs
@@ -72,6 +73,23 @@ CASES = {
     "competition_ids": (match_jobs.competition_ids, match_jobs.COMPETITION_IDS_SQL),
     "scan_table": (match_jobs.scan_table, match_jobs.SCAN_TABLE_SQL),
     "scan_sql": (match_jobs.scan_sql, match_jobs.SCAN_SQL_SQL),
+    "high_water_mark": (load_jobs.high_water_mark, load_jobs.HIGH_WATER_MARK_SQL),
+    "high_water_mark_by_symbol": (load_jobs.high_water_mark_by_symbol, load_jobs.HIGH_WATER_MARK_BY_SYMBOL_SQL),
+    "next_start_time": (load_jobs.next_start_time, load_jobs.NEXT_START_TIME_SQL),
+    "incremental_filter": (load_jobs.incremental_filter, load_jobs.INCREMENTAL_FILTER_SQL),
+    "assign_record_id": (load_jobs.assign_record_id, load_jobs.ASSIGN_RECORD_ID_SQL),
+    "trade_load_counts": (load_jobs.trade_load_counts, load_jobs.TRADE_LOAD_COUNTS_SQL),
+    "trades_load": (load_jobs.trades_load, load_jobs.TRADES_LOAD_SQL),
+    "trades_full_load": (load_jobs.trades_full_load, load_jobs.TRADES_FULL_LOAD_SQL),
+    "refresh_touched_days": (load_jobs.refresh_touched_days, load_jobs.REFRESH_TOUCHED_DAYS_SQL),
+    "refresh_derived_tables": (load_jobs.refresh_derived_tables, load_jobs.REFRESH_DERIVED_TABLES_SQL),
+    "create_table_as": (load_jobs.create_table_as, load_jobs.CREATE_TABLE_AS_SQL),
+    "write_append": (load_jobs.write_append, load_jobs.WRITE_APPEND_SQL),
+    "write_overwrite": (load_jobs.write_overwrite, load_jobs.WRITE_OVERWRITE_SQL),
+    "write_upsert": (load_jobs.write_upsert, load_jobs.WRITE_UPSERT_SQL),
+    "matches_load": (load_jobs.matches_load, load_jobs.MATCHES_LOAD_SQL),
+    "replicate_full": (load_jobs.replicate_full, load_jobs.REPLICATE_FULL_SQL),
+    "run_configured_jobs": (load_jobs.run_configured_jobs, load_jobs.RUN_CONFIGURED_JOBS_SQL),
 }
 
 
