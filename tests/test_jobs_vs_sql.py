@@ -7,6 +7,7 @@ import pytest
 from feedmart.jobs import loads as load_jobs
 from feedmart.jobs import matches as match_jobs
 from feedmart.jobs import pages as page_jobs
+from feedmart.jobs import streams as stream_jobs
 from feedmart.jobs import trade_cleaning as cleaning_jobs
 from feedmart.jobs import trade_summaries as summary_jobs
 from tests.compare import assert_same_rows
@@ -90,6 +91,10 @@ CASES = {
     "matches_load": (load_jobs.matches_load, load_jobs.MATCHES_LOAD_SQL),
     "replicate_full": (load_jobs.replicate_full, load_jobs.REPLICATE_FULL_SQL),
     "run_configured_jobs": (load_jobs.run_configured_jobs, load_jobs.RUN_CONFIGURED_JOBS_SQL),
+    "stream_trades": (stream_jobs.stream_trades, stream_jobs.STREAM_TRADES_SQL),
+    "stream_daily_trade_stats": (stream_jobs.stream_daily_trade_stats, stream_jobs.STREAM_DAILY_TRADE_STATS_SQL),
+    "stream_hourly_exchange_metrics": (stream_jobs.stream_hourly_exchange_metrics, stream_jobs.STREAM_HOURLY_EXCHANGE_METRICS_SQL),
+    "stream_matches": (stream_jobs.stream_matches, stream_jobs.STREAM_MATCHES_SQL),
 }
 
 
