@@ -17,46 +17,42 @@ NANOS_PER_SECOND = 1_000_000_000
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 _SECONDS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 
-# Pieces of an RFC 3339 time: date and time of day, optional fraction, zone suffix.
-_BASE_RE = r"^(\d{4}-\d{2}-\d{2})[Tt ](\d{2}:\d{2}:\d{2})"
-_FRACTION_RE = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}:\d{2}\.(\d+)"
-_OFFSET_RE = r"([+-])(\d{2}):?(\d{2})$"
+# The fraction of a second follows the 19 characters of date and time of day.
+_FRACTION_RE = r"^.{19}\.(\d+)"
+# A zone offset such as +05:30 closes the text; Z (or nothing) means UTC.
+_OFFSET_RE = r"^[+-]\d{2}:\d{2}$"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _ntz_add_seconds(seconds: Column, ntz: Column) -> Column:
-    return F.timestamp_add("SECOND", seconds, ntz)
-
-
 def ntz_epoch_seconds(ntz: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a ``TIMESTAMP_NTZ`` read as UTC."""
     return F.timestamp_diff("SECOND", F.expr(_EPOCH_NTZ), _col(ntz))
 
 
 def epoch_seconds_to_ntz(seconds: Column | str) -> Column:
-    return _ntz_add_seconds(_col(seconds), F.expr(_EPOCH_NTZ))
+    return F.timestamp_add("SECOND", _col(seconds), F.expr(_EPOCH_NTZ))
 
 
 def utc_ntz_of_rfc3339(t: Column | str) -> Column:
     """The UTC wall-clock time (to the second) of RFC 3339 text, as ``TIMESTAMP_NTZ``.
 
-    Offsets such as ``+05:30`` are applied; ``Z`` or no suffix means UTC.  Text
-    that does not start with a date and time gives null.
+    The first 19 characters are the local date and time; a closing offset such as
+    ``+05:30`` is subtracted, ``Z`` means UTC.  Text that is not a date and time
+    gives null.  Fixed positions and casts keep this to a few cheap string
+    operations per row.
     """
     t = _col(t)
-    day = F.regexp_extract(t, _BASE_RE, 1)
-    clock = F.regexp_extract(t, _BASE_RE, 2)
-    local = F.when(
-        day != "", F.to_timestamp_ntz(F.concat(day, F.lit("T"), clock), F.lit(_SECONDS_FORMAT))
-    )
-    sign = F.when(F.regexp_extract(t, _OFFSET_RE, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    hours = F.coalesce(F.regexp_extract(t, _OFFSET_RE, 2).try_cast("int"), F.lit(0))
-    minutes = F.coalesce(F.regexp_extract(t, _OFFSET_RE, 3).try_cast("int"), F.lit(0))
-    offset_seconds = sign * (hours * 3600 + minutes * 60)
-    return _ntz_add_seconds(-offset_seconds, local)
+    local = F.substring(t, 1, 19).try_cast("timestamp_ntz")
+    tail = F.substring(t, -6, 6)
+    sign = F.when(F.substring(tail, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = F.when(
+        tail.rlike(_OFFSET_RE),
+        sign * (F.substring(tail, 2, 2).cast("int") * 3600 + F.substring(tail, 5, 2).cast("int") * 60),
+    ).otherwise(F.lit(0))
+    return F.timestamp_add("SECOND", -offset_seconds, local)
 
 
 def fraction_digits(t: Column | str) -> Column:
@@ -68,19 +64,18 @@ def ns_utc_text(t: Column | str) -> Column:
     """Normalize RFC 3339 text to ``yyyy-MM-ddTHH:mm:ss.fffffffffZ`` in UTC.
 
     Trailing fraction zeros that the feed trims are restored, offsets are applied
-    and no digit is rounded, so the text sorts in time order.
+    and no digit is rounded, so the text sorts in time order.  Unparseable text
+    gives null.
     """
-    utc = utc_ntz_of_rfc3339(t)
-    return F.when(
-        utc.isNotNull(),
-        F.concat(F.date_format(utc, _SECONDS_FORMAT), F.lit("."), fraction_digits(t), F.lit("Z")),
+    return F.concat(
+        F.date_format(utc_ntz_of_rfc3339(t), _SECONDS_FORMAT), F.lit("."), fraction_digits(t), F.lit("Z")
     )
 
 
 def epoch_nanos(ns_text: Column | str) -> Column:
     """Epoch nanoseconds (long) of normalized 30-character UTC text."""
     ns_text = _col(ns_text)
-    seconds = ntz_epoch_seconds(F.to_timestamp_ntz(F.substring(ns_text, 1, 19), F.lit(_SECONDS_FORMAT)))
+    seconds = ntz_epoch_seconds(F.substring(ns_text, 1, 19).try_cast("timestamp_ntz"))
     return seconds * F.lit(NANOS_PER_SECOND) + F.substring(ns_text, 21, 9).cast("long")
 
 
@@ -105,12 +100,12 @@ def next_nanosecond(ns_text: Column | str) -> Column:
 
 def trade_date(ns_text: Column | str) -> Column:
     """UTC date of normalized UTC text."""
-    return F.to_date(F.substring(_col(ns_text), 1, 10), "yyyy-MM-dd")
+    return F.substring(_col(ns_text), 1, 10).try_cast("date")
 
 
 def trade_hour(ns_text: Column | str) -> Column:
     """UTC hour of normalized UTC text as ``TIMESTAMP_NTZ``; sub-second digits are cut, never rounded."""
-    return F.to_timestamp_ntz(F.substring(_col(ns_text), 1, 13), F.lit("yyyy-MM-dd'T'HH"))
+    return F.concat(F.substring(_col(ns_text), 1, 13), F.lit(":00:00")).try_cast("timestamp_ntz")
 
 
 def parse_utc_instant(text: Column | str, label: str = "timestamp") -> Column:
