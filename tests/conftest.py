@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 os.environ["TZ"] = "UTC"
 time.tzset()
+# Python workers (used only by the feed data sources) must import the package too.
+_REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+os.environ["PYTHONPATH"] = os.pathsep.join(p for p in [_REPO, os.environ.get("PYTHONPATH", "")] if p)
 
 
 @pytest.fixture(scope="session")
