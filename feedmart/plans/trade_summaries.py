@@ -110,60 +110,32 @@ def rolling_volume_by_exchange(hourly: DataFrame, keys: Sequence[str] = (), fram
     raise ValueError(f"frame must be 'rows' or 'clock', not {frame!r}")
 
 
-def _hour_totals(hourly: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per hour (and ``keys``): its total volume and how many exchange rows it has."""
-    return hourly.groupBy(*keys, "trade_hour").agg(
-        F.max("total_volume_all_exchanges").alias("__hour_volume"), F.count(F.lit(1)).alias("__hour_rows")
-    )
-
-
 def rolling_volume_all_exchanges(hourly: DataFrame, keys: Sequence[str] = (), frame: str = "rows") -> DataFrame:
-    """Add ``rolling_3hour_volume_all_exchanges``.
+    """Add ``rolling_3hour_volume_all_exchanges``; ``hourly`` carries ``total_volume_all_exchanges``.
 
     ``rows``: the sum of ``total_volume_all_exchanges`` over the row and the two rows
-    before it, with rows ordered by (trade_hour, exchange).  Since every row of an
-    hour repeats the same total, the sum is worked out on the hour table alone:
-    the k-th row of hour h with total V sums 3V from k = 3 on, 2V plus the last
-    row before the hour at k = 2, and V plus the two rows before the hour at k = 1.
-    This keeps the unpartitioned window on one row per hour rather than one per
-    hour and exchange.
-
-    ``clock``: the volume of all trades in hours ``[h - 2h, h]``, each hour once.
+    before it, with rows ordered by (trade_hour, exchange).  Every row of an hour
+    repeats the hour's total, so an hour can count up to three times.
+
+    ``clock``: the volume of all trades in hours ``[h - 2h, h]``, each hour once: only
+    the first exchange row of each hour contributes its hour's total to the frame.
+
+    Both frames order the whole hourly table (per ``keys``) in one partition.  That
+    table has one row per hour and exchange, so its size is bounded by the time span
+    times the number of exchanges, not by the number of trades, and no self-join is
+    needed, so the trades are scanned once.
     """
     keys = list(keys)
-    hours = _hour_totals(hourly, keys)
-    if frame == "clock":
-        window = Window.partitionBy(*keys).orderBy(_hour_seconds()).rangeBetween(-_CLOCK_SECONDS, Window.currentRow)
-        hours = hours.select(*keys, "trade_hour", F.sum("__hour_volume").over(window).alias("__rolling"))
-        return hourly.join(hours, [*keys, "trade_hour"], "left").withColumnRenamed(
-            "__rolling", "rolling_3hour_volume_all_exchanges"
-        )
-    if frame != "rows":
-        raise ValueError(f"frame must be 'rows' or 'clock', not {frame!r}")
-    by_hour = Window.partitionBy(*keys).orderBy("trade_hour")
-    prev_volume = F.lag("__hour_volume", 1).over(by_hour)
-    prev_rows = F.lag("__hour_rows", 1).over(by_hour)
-    prev2_volume = F.lag("__hour_volume", 2).over(by_hour)
-    hours = hours.select(
-        *keys,
-        "trade_hour",
-        "__hour_volume",
-        F.coalesce(prev_volume, F.lit(0)).alias("__before1"),
-        F.coalesce(F.when(prev_rows >= 2, prev_volume).otherwise(prev2_volume), F.lit(0)).alias("__before2"),
-    )
-    rank = F.row_number().over(Window.partitionBy(*keys, "trade_hour").orderBy("exchange"))
     volume = F.col("total_volume_all_exchanges")
-    rolling = (
-        F.when(F.col("__k") >= 3, volume * 3)
-        .when(F.col("__k") == 2, volume * 2 + F.col("__before1"))
-        .otherwise(volume + F.col("__before1") + F.col("__before2"))
-    )
-    return (
-        hourly.withColumn("__k", rank)
-        .join(hours.drop("__hour_volume"), [*keys, "trade_hour"], "left")
-        .withColumn("rolling_3hour_volume_all_exchanges", rolling.cast("long"))
-        .drop("__k", "__before1", "__before2")
-    )
+    if frame == "rows":
+        window = Window.partitionBy(*keys).orderBy("trade_hour", "exchange").rowsBetween(-2, Window.currentRow)
+        return hourly.withColumn("rolling_3hour_volume_all_exchanges", F.sum(volume).over(window))
+    if frame != "clock":
+        raise ValueError(f"frame must be 'rows' or 'clock', not {frame!r}")
+    first_of_hour = F.col("exchange") == F.min("exchange").over(Window.partitionBy(*keys, "trade_hour"))
+    window = Window.partitionBy(*keys).orderBy(_hour_seconds()).rangeBetween(-_CLOCK_SECONDS, Window.currentRow)
+    once = hourly.withColumn("__once", F.when(first_of_hour, volume).otherwise(F.lit(0)))
+    return once.withColumn("rolling_3hour_volume_all_exchanges", F.sum("__once").over(window)).drop("__once")
 
 
 def hourly_price_change(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -177,10 +149,11 @@ def hourly_exchange_metrics(hourly: DataFrame, keys: Sequence[str] = (), frame:
 
     ``hourly`` is the output of :func:`hourly_exchange_stats` (with the same ``keys``).
     The per-exchange volume and price change share one window specification, so
-    Spark computes both from a single sort.
+    Spark computes both from a single sort; the overall frame runs first, right
+    after the hour totals, on the partitioning they already have.
     """
     keys = list(keys)
-    out = rolling_volume_by_exchange(hourly, keys, frame)
+    out = rolling_volume_all_exchanges(hourly, keys, frame)
+    out = rolling_volume_by_exchange(out, keys, frame)
     out = hourly_price_change(out, keys)
-    out = rolling_volume_all_exchanges(out, keys, frame)
     return out.select(*keys, *HOURLY_COLUMNS, *METRIC_COLUMNS)
