@@ -23,7 +23,8 @@ from feedmart.plans.runner import run_jobs
 from feedmart.schemas import DEFAULT_TRADE_START, MATCH_STORE, TRADE_STORE
 from feedmart.session import new_work_dir
 from feedmart.sinks import derived
-from feedmart.sinks.tables import SegmentedTable, VersionedTable
+from feedmart.plans.trade_store import TradeStore
+from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert, write_append as append_rows, write_overwrite as overwrite_table
 
 
@@ -31,9 +32,9 @@ def _path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def trade_store(spark: SparkSession, tables_dir: str, label: str) -> SegmentedTable:
+def trade_store(spark: SparkSession, tables_dir: str, label: str) -> TradeStore:
     """A trade store whose base is the given ``stored_trades`` table, writing to a fresh folder."""
-    return SegmentedTable(f"{new_work_dir(spark, label)}/trades", base=_path(tables_dir, "stored_trades"))
+    return TradeStore(f"{new_work_dir(spark, label)}/trades", base=_path(tables_dir, "stored_trades"))
 
 
 def match_store(spark: SparkSession, tables_dir: str, label: str) -> VersionedTable:
@@ -62,21 +63,22 @@ def next_start_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed trades later than their symbol's stored maximum (or from the start date)."""
     raw, store = open_tables(spark, tables_dir, "raw_trades", "stored_trades")
-    return L.incremental_filter(raw, store)
+    return L.incremental_filter(raw, L.store_marks(store))
 
 
 def assign_record_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed trade with a known exchange, numbered after the greatest stored id in time order."""
     raw, store, codes = open_tables(spark, tables_dir, "raw_trades", "stored_trades", "exchange_codes")
-    flagged = L.flag_fetch(raw, codes, store.limit(0))
+    marks = L.store_marks(store)
+    flagged = L.flag_fetch(raw, codes, marks.limit(0))
     rows = flagged.where("__known").select(*L.STORE_COLUMNS[1:])
-    return L.assign_record_ids(rows, L.max_record_id(store))
+    return L.assign_record_ids(rows, L.max_record_id(marks))
 
 
 def trade_load_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol: rows fetched, past the mark, lost to unknown exchanges, and written."""
     raw, store, codes = open_tables(spark, tables_dir, "raw_trades", "stored_trades", "exchange_codes")
-    return L.load_counts(L.flag_fetch(raw, codes, store))
+    return L.load_counts(L.flag_fetch(raw, codes, L.store_marks(store)))
 
 
 def trades_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,10 +95,10 @@ def trades_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trades_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load into an empty store: every trade from the start date; returns the whole store."""
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
-    store = SegmentedTable(f"{new_work_dir(spark, 'trades-full-load')}/trades")
+    store = TradeStore(f"{new_work_dir(spark, 'trades-full-load')}/trades")
     L.load_trades(raw, codes, store)
     L.refresh_trade_summaries(spark, store, f"{store.root}-summaries")
-    return store.read(spark, TRADE_STORE)
+    return store.read(spark)
 
 
 def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,10 +106,10 @@ def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     store = trade_store(spark, tables_dir, "touched-days")
     daily_path = f"{store.root}-daily"
-    L.build_daily_table(store.read(spark, TRADE_STORE), daily_path)
+    L.build_daily_table(store.read(spark), daily_path)
     result = L.load_trades(raw, codes, store)
     if result.rows is not None:
-        L.refresh_touched_days(store.read(spark, TRADE_STORE), result.rows, daily_path)
+        L.refresh_touched_days(store.read(spark), result.rows, daily_path)
     return L.read_daily_table(spark, daily_path)
 
 
@@ -137,10 +139,10 @@ def write_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade store after appending the incremental load's rows under the record_id key check."""
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     target = trade_store(spark, tables_dir, "append")
-    _, batch = L.prepare_new_trades(raw, codes, target.read(spark, TRADE_STORE))
+    _, batch = L.prepare_new_trades(raw, codes, target.marks(spark))
     if batch is not None:
-        append_rows(batch, target, TRADE_STORE, keys=["record_id"])
-    return target.read(spark, TRADE_STORE)
+        append_rows(batch, target.table, TRADE_STORE, keys=["record_id"])
+    return target.read(spark)
 
 
 def write_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:

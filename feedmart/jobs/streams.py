@@ -14,7 +14,8 @@ from feedmart.jobs.loads import _FLAGGED, MATCHES_LOAD_SQL, match_store, trade_s
 from feedmart.jobs.sqlparts import date_sql, hour_sql, mean_sql
 from feedmart.jobs.tables import open_tables
 from feedmart.schemas import DEFAULT_TRADE_START
-from feedmart.sinks.tables import SegmentedTable, VersionedTable
+from feedmart.plans.trade_store import TradeStore
+from feedmart.sinks.tables import VersionedTable
 from feedmart.streaming.matches import start_match_stream
 from feedmart.streaming.trades import appended_rows, start_trade_stream
 
@@ -24,7 +25,7 @@ def landed_file(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def _run_trade_stream(spark: SparkSession, tables_dir: str, label: str) -> tuple[SegmentedTable, str]:
+def _run_trade_stream(spark: SparkSession, tables_dir: str, label: str) -> tuple[TradeStore, str]:
     (codes,) = open_tables(spark, tables_dir, "exchange_codes")
     store = trade_store(spark, tables_dir, label)
     summaries = f"{store.root}-summaries"

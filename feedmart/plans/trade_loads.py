@@ -10,8 +10,9 @@ A load takes one fetch of landed trades and appends the trades that are new:
 * new ``record_id`` values continue after the greatest stored id, without gaps,
   in (timestamp, symbol, exchange, price, size) order.
 
-Marks are one row per symbol and the exchange lookup is small, so both are
-broadcast after a size check; the fetch itself is never shuffled before the
+Marks are one row per symbol, read from the store's per-segment marks tables
+rather than from the stored trades, and the exchange lookup is small, so both
+are broadcast after a size check; the fetch itself is never shuffled before the
 range partitioning that numbers it.  The load writes one new committed segment
 of the store, so a stop mid-write leaves no visible rows and a rerun equals one
 clean run.
@@ -32,7 +33,7 @@ from feedmart.plans import trade_summaries as S
 from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
 from feedmart.session import checkpoint_root
 from feedmart.sinks.derived import Derived, refresh_derived_tables
-from feedmart.sinks.tables import SegmentedTable
+from feedmart.plans.trade_store import TradeStore, segment_marks
 
 # Order in which new trades receive their record ids.
 RECORD_ORDER = ["timestamp", "symbol", "exchange", "price", "size"]
@@ -60,23 +61,35 @@ def _after_mark(normalized: Column, mark: Column, start: str) -> Column:
     return F.when(mark.isNull(), normalized >= F.lit(start)).otherwise(normalized > mark)
 
 
-def incremental_filter(raw: DataFrame, store: DataFrame, start: str = DEFAULT_TRADE_START) -> DataFrame:
-    """Landed trades later than their symbol's stored maximum, or from ``start`` when none is stored.
+def incremental_filter(raw: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START) -> DataFrame:
+    """Landed trades later than their symbol's mark, or from ``start`` when the symbol has none.
 
+    ``marks`` has one row per symbol with ``incremental_value`` (see :func:`store_marks`).
     Rows at the mark are dropped; exchange codes are not checked; all columns are kept.
     """
-    marks = checked_broadcast(high_water_marks(store).withColumnRenamed("incremental_value", "__mark"))
+    marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__mark")))
     joined = raw.join(marks, "symbol", "left")
     kept = joined.where(_after_mark(ns_utc_text("t"), F.col("__mark"), start))
     return kept.select(*[f"`{c}`" for c in raw.columns])
 
 
-def flag_fetch(raw: DataFrame, codes: DataFrame, store: DataFrame, start: str = DEFAULT_TRADE_START) -> DataFrame:
+def store_marks(store: DataFrame) -> DataFrame:
+    """Per symbol: greatest timestamp and record id of a stored-trades DataFrame, materialized.
+
+    The result is one row per symbol; it is checkpointed so that sizing it for a
+    broadcast and joining it do not scan the store twice.
+    """
+    checkpoint_root(store.sparkSession)
+    return segment_marks(store).checkpoint(eager=True)
+
+
+def flag_fetch(raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START) -> DataFrame:
     """Each landed trade with its normalized time, exchange name and two flags.
 
-    ``__after``: past the symbol's mark.  ``__known``: the code equals a listed code exactly.
+    ``marks`` has one row per symbol with ``incremental_value``.  ``__after``: past
+    the symbol's mark.  ``__known``: the code equals a listed code exactly.
     """
-    marks = checked_broadcast(high_water_marks(store).withColumnRenamed("incremental_value", "__mark"))
+    marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__mark")))
     names = checked_broadcast(
         codes.select(F.col("exchange_code").alias("__code"), F.col("exchange_name").alias("__name"))
     )
@@ -113,8 +126,9 @@ def new_store_rows(flagged: DataFrame) -> DataFrame:
     return flagged.where(F.col("__after") & F.col("__known")).select(*STORE_COLUMNS[1:])
 
 
-def max_record_id(store: DataFrame) -> int:
-    value = store.agg(F.max("record_id")).first()[0]
+def max_record_id(marks: DataFrame) -> int:
+    """The greatest record id recorded in ``marks`` (0 for an empty store)."""
+    value = marks.agg(F.max("max_record_id")).first()[0]
     return int(value) if value is not None else 0
 
 
@@ -132,44 +146,48 @@ class LoadResult:
 
 
 def prepare_new_trades(
-    raw: DataFrame, codes: DataFrame, current: DataFrame, start: str = DEFAULT_TRADE_START
+    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
 ) -> tuple[DataFrame, DataFrame | None]:
     """The flagged fetch (checkpointed) and the numbered rows a load would append (None if none)."""
     checkpoint_root(raw.sparkSession)
-    flagged = flag_fetch(raw, codes, current, start).checkpoint(eager=True)
+    flagged = flag_fetch(raw, codes, marks, start).checkpoint(eager=True)
     rows = new_store_rows(flagged)
     if rows.isEmpty():
         return flagged, None
-    return flagged, assign_record_ids(rows, max_record_id(current))
+    return flagged, assign_record_ids(rows, max_record_id(marks))
 
 
 def load_trades(
     raw: DataFrame,
     codes: DataFrame,
-    store: SegmentedTable,
+    store: TradeStore,
     start: str = DEFAULT_TRADE_START,
 ) -> LoadResult:
     """Append the new trades of one fetch to ``store``; write nothing when none is kept.
 
-    Returns the fetched and written counts separately (unknown exchange codes and
-    trades at or before the mark account for the difference) and the appended rows.
+    The store's marks come from its small per-segment marks tables, so the stored
+    trades are not scanned.  Returns the fetched and written counts separately
+    (unknown exchange codes and trades at or before the mark account for the
+    difference) and the appended rows.
     """
     spark = raw.sparkSession
-    flagged, numbered = prepare_new_trades(raw, codes, store.read(spark, TRADE_STORE), start)
+    checkpoint_root(spark)
+    marks = store.marks(spark).checkpoint(eager=True)
+    flagged, numbered = prepare_new_trades(raw, codes, marks, start)
     fetched = flagged.count()
     if numbered is None:
         return LoadResult(fetched, 0, None, None)
-    segment = store.append(numbered, sort_within=["timestamp"])
+    segment = store.append(numbered)
     appended = spark.read.parquet(segment)
     return LoadResult(fetched, appended.count(), segment, appended)
 
 
-def trade_summary_tables(store: SegmentedTable, keys: Sequence[str] = ()) -> list[Derived]:
+def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[Derived]:
     """The three summaries of the trade store; the metrics read the freshly rebuilt hourly table."""
     keys = list(keys)
 
     def trades(spark: SparkSession) -> DataFrame:
-        return store.read(spark, TRADE_STORE)
+        return store.read(spark)
 
     return [
         Derived("daily_trade_stats", lambda s: S.daily_trade_stats(trades(s), keys)),
@@ -182,7 +200,7 @@ def trade_summary_tables(store: SegmentedTable, keys: Sequence[str] = ()) -> lis
     ]
 
 
-def refresh_trade_summaries(spark: SparkSession, store: SegmentedTable, location: str, keys: Sequence[str] = ()):
+def refresh_trade_summaries(spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = ()):
     """Rebuild the daily, hourly and hourly-metrics tables of ``store`` under ``location``."""
     return refresh_derived_tables(spark, trade_summary_tables(store, keys), location)
 

@@ -118,14 +118,19 @@ class SegmentedTable:
         segments = self.segments(spark)
         return segments[-1][0] + 1 if segments else 1
 
-    def append(self, df: DataFrame, sort_within: Sequence[str] = ()) -> str:
-        """Write ``df`` as the next segment, sorted within files so min/max statistics prune well."""
-        spark = df.sparkSession
-        path = f"{self.root}/s{self.next_seq(spark):010d}-{uuid.uuid4().hex[:8]}"
+    def next_segment_path(self, spark: SparkSession) -> str:
+        return f"{self.root}/s{self.next_seq(spark):010d}-{uuid.uuid4().hex[:8]}"
+
+    def write_segment(self, df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> str:
+        """Write ``df`` to a new segment ``path``, sorted within files so min/max statistics prune well."""
         out = df.sortWithinPartitions(*sort_within) if sort_within else df
         out.write.mode("errorifexists").parquet(path)
         return path
 
+    def append(self, df: DataFrame, sort_within: Sequence[str] = ()) -> str:
+        """Write ``df`` as the next segment."""
+        return self.write_segment(df, self.next_segment_path(df.sparkSession), sort_within)
+
 
 def has_null_key(df: DataFrame, keys: Sequence[str]) -> bool:
     cond = F.lit(False)

@@ -44,6 +44,11 @@ def write_append(
         if has_repeated_key(rows, keys):
             raise RejectedBatch(f"batch repeats a key in {list(keys)}")
         stored = target.read(spark, schema).select(*keys)
+        if len(keys) == 1:
+            # Only stored keys inside the batch's key range can clash; the range
+            # filter reaches the Parquet scan, whose statistics skip other files.
+            low, high = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+            stored = stored.where(F.col(keys[0]).between(F.lit(low), F.lit(high)))
         if not rows.join(stored, list(keys), "left_semi").isEmpty():
             raise RejectedBatch(f"batch has keys in {list(keys)} that are already stored")
     target.append(rows)

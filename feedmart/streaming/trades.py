@@ -27,22 +27,23 @@ from feedmart.functions.timestamps import ns_utc_text
 from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.sequence import number_rows
 from feedmart.plans import trade_loads as L
+from feedmart.plans.trade_store import TradeStore
 from feedmart.schemas import DEFAULT_TRADE_START, RAW_TRADES, TRADE_STORE
 from feedmart.session import checkpoint_root
-from feedmart.sinks.tables import SegmentedTable
 
 LOAD_ORDER = ["fetched_at", "load_id"]
 
 
 def landings_to_store_rows(
-    raw: DataFrame, codes: DataFrame, store: DataFrame, start: str = DEFAULT_TRADE_START
+    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
 ) -> DataFrame:
     """The store rows (without ids) that loading ``raw``'s landings in order would append.
 
+    ``marks`` has the store's greatest timestamp per symbol (``incremental_value``).
     Output has the store columns after ``record_id`` plus ``fetched_at`` and
     ``load_id`` for ordering.
     """
-    marks = checked_broadcast(L.high_water_marks(store).withColumnRenamed("incremental_value", "__stored"))
+    marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__stored")))
     names = checked_broadcast(
         codes.select(F.col("exchange_code").alias("__code"), F.col("exchange_name").alias("__name"))
     )
@@ -75,21 +76,20 @@ def landings_to_store_rows(
 def load_landings(
     raw: DataFrame,
     codes: DataFrame,
-    store: SegmentedTable,
+    store: TradeStore,
     summaries: str | None = None,
     start: str = DEFAULT_TRADE_START,
 ) -> int:
     """Load every landing in ``raw`` in arrival order into ``store``; rebuild summaries if rows were added."""
     spark = raw.sparkSession
-    current = store.read(spark, TRADE_STORE)
-    rows = landings_to_store_rows(raw, codes, current, start)
     checkpoint_root(spark)
-    rows = rows.checkpoint(eager=True)
+    marks = store.marks(spark).checkpoint(eager=True)
+    rows = landings_to_store_rows(raw, codes, marks, start).checkpoint(eager=True)
     if rows.isEmpty():
         return 0
     order = [*LOAD_ORDER, *L.RECORD_ORDER]
-    numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(current))
-    segment = store.append(numbered.select(*L.STORE_COLUMNS), sort_within=["timestamp"])
+    numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(marks))
+    segment = store.append(numbered.select(*L.STORE_COLUMNS))
     if summaries:
         L.refresh_trade_summaries(spark, store, summaries)
     return spark.read.parquet(segment).count()
@@ -99,7 +99,7 @@ def start_trade_stream(
     spark: SparkSession,
     landing: str,
     codes: DataFrame,
-    store: SegmentedTable,
+    store: TradeStore,
     checkpoint: str,
     summaries: str | None = None,
     start: str = DEFAULT_TRADE_START,
@@ -124,7 +124,7 @@ def start_trade_stream(
     return writer.start()
 
 
-def appended_rows(spark: SparkSession, store: SegmentedTable) -> DataFrame:
+def appended_rows(spark: SparkSession, store: TradeStore) -> DataFrame:
     """The rows the stream appended (the store without its base)."""
     segments = [p for _, p in store.segments(spark)]
     if not segments:

@@ -14,7 +14,7 @@ from feedmart.functions.timestamps import next_nanosecond, ns_utc_text, trade_ho
 from feedmart.operators.shaping import align_to_schema, flatten_json, lowercase_columns
 from feedmart.plans import trade_summaries as S
 from feedmart.plans.trade_cleaning import clean_trades
-from feedmart.plans.trade_loads import incremental_filter
+from feedmart.plans.trade_loads import incremental_filter, store_marks
 from feedmart.schemas import EXCHANGE_CODES, MATCH_STORE, TRADE_PAGE
 from feedmart.sinks.derived import Derived, create_table_as, refresh_order
 from feedmart.sinks.tables import SegmentedTable, VersionedTable
@@ -116,14 +116,16 @@ def test_feed_example_trades_in_order(spark):
 
 
 def test_mark_boundary_is_strict(spark):
-    store = spark.createDataFrame([("AB", "2026-03-06T00:00:00.000000005Z")], "symbol string, timestamp string")
+    store = spark.createDataFrame(
+        [("AB", "2026-03-06T00:00:00.000000005Z", 1)], "symbol string, timestamp string, record_id bigint"
+    )
     raw = spark.createDataFrame(
         [("AB", "2026-03-06T00:00:00.000000004Z"), ("AB", "2026-03-06T00:00:00.000000005Z"),
          ("AB", "2026-03-06T00:00:00.000000006Z"), ("CD", "2026-03-01T23:59:59.999999999Z"),
          ("CD", "2026-03-02T00:00:00Z")],
         "symbol string, t string",
     )
-    kept = sorted(tuple(r) for r in incremental_filter(raw, store).collect())
+    kept = sorted(tuple(r) for r in incremental_filter(raw, store_marks(store)).collect())
     assert kept == [("AB", "2026-03-06T00:00:00.000000006Z"), ("CD", "2026-03-02T00:00:00Z")]
 
 

@@ -14,8 +14,8 @@ from feedmart.jobs import trade_cleaning as cleaning_jobs
 from feedmart.jobs import trade_summaries as summary_jobs
 from feedmart.plans import trade_loads as L
 from feedmart.plans import trade_summaries as S
-from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
-from feedmart.sinks.tables import SegmentedTable
+from feedmart.schemas import DEFAULT_TRADE_START
+from feedmart.plans.trade_store import TradeStore
 from feedmart.streaming.trades import appended_rows, start_trade_stream
 
 
@@ -65,7 +65,7 @@ def test_stream_with_restart_equals_one_by_one_loads(spark, small, tmp_path):
     landing = tmp_path / "landing"
     cut = loads[len(loads) // 2]
     raw.where(F.col("load_id") < cut).coalesce(1).write.parquet(str(landing / "first"))
-    store = SegmentedTable(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
     checkpoint = str(tmp_path / "checkpoint")
     start_trade_stream(spark, f"{landing}/*", codes, store, checkpoint).awaitTermination()
     assert len(store.segments(spark)) == 1
@@ -84,12 +84,12 @@ def test_stream_with_restart_equals_one_by_one_loads(spark, small, tmp_path):
 def test_two_incremental_loads_equal_one(spark, small, tmp_path):
     raw = spark.read.parquet(f"{small}/raw_trades.parquet")
     codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
-    store = SegmentedTable(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
     first = L.load_trades(raw, codes, store)
     again = L.load_trades(raw, codes, store)
     assert first.written > 0 and again.written == 0
     assert first.fetched == again.fetched == raw.count()
-    assert store.read(spark, TRADE_STORE).count() == spark.read.parquet(f"{small}/stored_trades.parquet").count() + first.written
+    assert store.read(spark).count() == spark.read.parquet(f"{small}/stored_trades.parquet").count() + first.written
 
 
 def test_hourly_volumes_add_up_to_daily(spark, small):
