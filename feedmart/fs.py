@@ -35,6 +35,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that must not exist yet; creating it is the commit of what it names."""
+    fs, jpath = _fs_and_path(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, jpath = _fs_and_path(spark, path)
     stream = fs.open(jpath)

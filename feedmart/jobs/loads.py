@@ -24,6 +24,7 @@ from feedmart.schemas import DEFAULT_TRADE_START, MATCH_STORE, TRADE_STORE
 from feedmart.session import new_work_dir
 from feedmart.sinks import derived
 from feedmart.plans.trade_store import TradeStore
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert, write_append as append_rows, write_overwrite as overwrite_table
 
@@ -37,9 +38,9 @@ def trade_store(spark: SparkSession, tables_dir: str, label: str) -> TradeStore:
     return TradeStore(f"{new_work_dir(spark, label)}/trades", base=_path(tables_dir, "stored_trades"))
 
 
-def match_store(spark: SparkSession, tables_dir: str, label: str) -> VersionedTable:
-    """A match store whose base is the given ``stored_matches`` table, writing to a fresh folder."""
-    return VersionedTable(f"{new_work_dir(spark, label)}/matches", base=_path(tables_dir, "stored_matches"))
+def match_store(spark: SparkSession, tables_dir: str, label: str) -> KeyedTable:
+    """A match store keyed by id whose base is the given ``stored_matches`` table, writing to a fresh folder."""
+    return KeyedTable(f"{new_work_dir(spark, label)}/matches", "id", base=_path(tables_dir, "stored_matches"))
 
 
 def high_water_mark(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,7 +173,7 @@ def matches_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replicate_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade store copied to a new target by record_id upsert, read back."""
     (source,) = open_tables(spark, tables_dir, "stored_trades")
-    target = VersionedTable(f"{new_work_dir(spark, 'replica')}/stored_trades")
+    target = KeyedTable(f"{new_work_dir(spark, 'replica')}/stored_trades", "record_id")
     replication.replicate_full(source, target, ["record_id"])
     return target.read(spark)
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 
 from feedmart.plans.matches import match_batch
 from feedmart.schemas import MATCH_STORE
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert
 
 
-def load_matches(raw: DataFrame, competitions: DataFrame | None, store: VersionedTable) -> int:
+def load_matches(raw: DataFrame, competitions: DataFrame | None, store: KeyedTable | VersionedTable) -> int:
     """Upsert the listed competitions' matches (latest fetch per id) into ``store`` by id.
 
     Returns the number of distinct match ids inserted or replaced; an empty batch

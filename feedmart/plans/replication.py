@@ -11,17 +11,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert
 
 
-def replicate_full(source: DataFrame, target: VersionedTable, keys: Sequence[str]) -> int:
+def replicate_full(source: DataFrame, target: KeyedTable | VersionedTable, keys: Sequence[str]) -> int:
     """Upsert every source row into ``target``, creating it from the source's schema when missing."""
     return upsert(source, target, source.schema, keys)
 
 
 def replicate_incremental(
-    source: DataFrame, target: VersionedTable, keys: Sequence[str], column: str
+    source: DataFrame, target: KeyedTable | VersionedTable, keys: Sequence[str], column: str
 ) -> int:
     """Upsert only source rows whose ``column`` exceeds the target's maximum of it.
 

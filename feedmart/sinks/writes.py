@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from feedmart.operators.shaping import align_to_schema
 from feedmart.session import checkpoint_root
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import SegmentedTable, VersionedTable, has_null_key, has_repeated_key
 
 
@@ -68,7 +69,7 @@ def latest_per_key(batch: DataFrame, keys: Sequence[str], order: str) -> DataFra
 
 def upsert(
     batch: DataFrame,
-    target: VersionedTable,
+    target: VersionedTable | KeyedTable,
     schema: T.StructType,
     keys: Sequence[str],
     order: str | None = None,
@@ -79,6 +80,8 @@ def upsert(
     ``order`` names a column, in which case the greatest wins.  An empty batch
     writes nothing (not even a missing target).  A missing target is created from
     ``schema``.  Upserting the same batch twice gives the same table as once.
+    A :class:`KeyedTable` target rewrites only the key buckets the batch touches;
+    a :class:`VersionedTable` target is rewritten whole.
     Returns the number of distinct keys upserted.
     """
     spark = batch.sparkSession
@@ -92,6 +95,9 @@ def upsert(
         return 0
     if order is None and has_repeated_key(rows, keys):
         raise RejectedBatch(f"batch repeats a key in {keys} and no ordering column was given")
+    if isinstance(target, KeyedTable):
+        target.merge(rows, keys, schema)
+        return rows.count()
     current = target.read(spark, schema)
     current = align_to_schema(current, schema)
     kept = current.join(rows.select(*keys), keys, "left_anti")

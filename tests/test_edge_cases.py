@@ -17,6 +17,7 @@ from feedmart.plans.trade_cleaning import clean_trades
 from feedmart.plans.trade_loads import incremental_filter, store_marks
 from feedmart.schemas import EXCHANGE_CODES, MATCH_STORE, TRADE_PAGE
 from feedmart.sinks.derived import Derived, create_table_as, refresh_order
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import SegmentedTable, VersionedTable
 from feedmart.sinks.writes import RejectedBatch, upsert, write_append
 from feedmart.sources.pages import scan_trades, split_date_range
@@ -254,3 +255,19 @@ def test_failing_rebuild_leaves_old_table_readable(spark, tmp_path):
     with pytest.raises(Exception):
         create_table_as(spark, "numbers", failing, location)
     assert sorted(r[0] for r in VersionedTable(f"{location}/numbers").read(spark).collect()) == [0, 1, 2]
+
+
+def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    kv = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
+    table = KeyedTable(str(tmp_path / "keyed"), "id", bucket_width=10)
+    upsert(spark.createDataFrame([(1, "a"), (2, "b"), (25, "c")], kv), table, kv, ["id"])
+    first = table.manifest(spark)["buckets"]
+    assert sorted(first) == ["0", "2"]
+    batch = spark.createDataFrame([(2, "B"), (3, "new")], kv)
+    upsert(batch, table, kv, ["id"])
+    second = table.manifest(spark)["buckets"]
+    assert second["2"] == first["2"] and second["0"] != first["0"]
+    want = [(1, "a"), (2, "B"), (3, "new"), (25, "c")]
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == want
+    upsert(batch, table, kv, ["id"])
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == want
