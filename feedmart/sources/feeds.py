@@ -20,9 +20,11 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import tempfile
 import time
 import urllib.parse
 import urllib.request
+import zipfile
 from collections.abc import Callable, Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -37,9 +39,11 @@ def page_through(fetch: Fetch, params: dict, items: str, max_pages: int = 100_00
     """Yield the elements of ``items`` of every page, following ``next_page_token``.
 
     A page whose list is null or empty adds nothing but paging continues; paging
-    stops when the token is null or empty.
+    stops when the token is null or empty, or names a page already read (a
+    cycle would otherwise repeat forever).
     """
     token = None
+    seen: set[str] = set()
     for _ in range(max_pages):
         query = dict(params)
         if token:
@@ -47,8 +51,9 @@ def page_through(fetch: Fetch, params: dict, items: str, max_pages: int = 100_00
         page = fetch(query)
         yield from page.get(items) or []
         token = page.get("next_page_token")
-        if not token:
+        if not token or token in seen:
             return
+        seen.add(token)
     raise RuntimeError(f"more than {max_pages} pages for {params}")
 
 
@@ -65,13 +70,25 @@ def http_fetch(url: str, headers: dict[str, str], timeout: float = 60.0) -> Fetc
     return fetch
 
 
-def replay_fetch(folder: str, partition_key: str) -> Fetch:
-    """A transport that reads landed responses ``<folder>/<partition_key>/<token or 'first'>.json``."""
+def replay_fetch(folder: str, partition_key: str, items: str) -> Fetch:
+    """A transport that reads landed responses instead of calling the service.
+
+    Responses lie as Spark writes them with ``partitionBy("partition", "token")``:
+    ``<folder>/partition=<key>/token=<page token or 'first'>/part-*`` holding one
+    JSON document.  A response that never landed reads as an empty last page.
+    The folder must be readable through the executors' file system.
+    """
 
     def fetch(params: dict) -> dict:
-        name = params.get("page_token") or "first"
-        with open(os.path.join(folder, partition_key, f"{name}.json"), encoding="utf-8") as handle:
-            return json.load(handle)
+        token = params.get("page_token") or "first"
+        where = os.path.join(folder, f"partition={partition_key}", f"token={token}")
+        parts = sorted(n for n in os.listdir(where) if n.startswith("part-")) if os.path.isdir(where) else []
+        for name in parts:
+            with open(os.path.join(where, name), encoding="utf-8") as handle:
+                line = handle.readline().strip()
+            if line:
+                return json.loads(line)
+        return {items: [], "next_page_token": None}
 
     return fetch
 
@@ -120,7 +137,7 @@ class TradeFeedReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         symbol, lo, hi = partition.value
         if "replay" in self.options:
-            fetch = replay_fetch(self.options["replay"], f"{symbol}/{lo[:10]}")
+            fetch = replay_fetch(self.options["replay"], f"{symbol}_{lo[:10]}", "trades")
         else:
             fetch = http_fetch(f"{self.options['url'].rstrip('/')}/{symbol}/trades", _headers(self.options))
         params = {"start": lo, "end": hi, "limit": int(self.options.get("limit", 10000))}
@@ -155,7 +172,7 @@ class MatchFeedReader(DataSourceReader):
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         competition = partition.value
         if "replay" in self.options:
-            fetch = replay_fetch(self.options["replay"], str(competition))
+            fetch = replay_fetch(self.options["replay"], str(competition), "matches")
         else:
             fetch = http_fetch(
                 f"{self.options['url'].rstrip('/')}/competitions/{competition}/matches", _headers(self.options)
@@ -165,7 +182,27 @@ class MatchFeedReader(DataSourceReader):
         time.sleep(float(self.options.get("pause_seconds", 0)))
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark) -> None:
+    """Send this package to the executors' Python workers (once per session) with ``addPyFile``."""
+    if id(spark.sparkContext) in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = os.path.join(tempfile.mkdtemp(prefix="feedmart-py-"), "feedmart.zip")
+    with zipfile.ZipFile(archive, "w") as out:
+        for folder, _, files in os.walk(package):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    out.write(full, os.path.relpath(full, os.path.dirname(package)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(id(spark.sparkContext))
+
+
 def register_feeds(spark) -> None:
     """Make ``spark.read.format("trade_feed")`` and ``format("match_feed")`` available."""
+    ship_package(spark)
     spark.dataSource.register(TradeFeedDataSource)
     spark.dataSource.register(MatchFeedDataSource)

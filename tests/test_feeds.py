@@ -35,19 +35,19 @@ def test_utc_days():
 
 
 def _land(folder, key, pages):
-    target = folder / key
-    target.mkdir(parents=True)
     for token, body in pages.items():
-        (target / f"{token or 'first'}.json").write_text(json.dumps(body))
+        target = folder / f"partition={key}" / f"token={token or 'first'}"
+        target.mkdir(parents=True)
+        (target / "part-00000.json").write_text(json.dumps(body) + "\n")
 
 
 def test_trade_feed_reads_one_partition_per_symbol_and_day(spark, tmp_path):
     trade = {"c": [" "], "i": 7, "p": 1.5, "s": 10, "t": "2026-03-06T00:00:00Z", "x": "N", "z": "A"}
-    _land(tmp_path, "AB/2026-03-06", {None: {"trades": [trade], "next_page_token": "n"},
+    _land(tmp_path, "AB_2026-03-06", {None: {"trades": [trade], "next_page_token": "n"},
                                       "n": {"trades": [trade, trade], "next_page_token": None}})
-    _land(tmp_path, "AB/2026-03-07", {None: {"trades": [], "next_page_token": None}})
-    _land(tmp_path, "CD/2026-03-06", {None: {"trades": None, "next_page_token": None}})
-    _land(tmp_path, "CD/2026-03-07", {None: {"trades": [dict(trade, i=8)], "next_page_token": None}})
+    _land(tmp_path, "AB_2026-03-07", {None: {"trades": [], "next_page_token": None}})
+    _land(tmp_path, "CD_2026-03-06", {None: {"trades": None, "next_page_token": None}})
+    _land(tmp_path, "CD_2026-03-07", {None: {"trades": [dict(trade, i=8)], "next_page_token": "lost"}})
     register_feeds(spark)
     df = (spark.read.format("trade_feed").option("symbols", "AB,CD").option("start", "2026-03-06T00:00:00Z")
           .option("end", "2026-03-08T00:00:00Z").option("replay", str(tmp_path)).load())
