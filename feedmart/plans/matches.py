@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from feedmart.functions.numbers import nan_to_null, whole_number
 from feedmart.functions.timestamps import parse_iso_date, parse_utc_instant
+from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.shaping import (
     align_to_schema,
     drop_columns,
@@ -74,8 +75,12 @@ def listed_competition_ids(competitions: DataFrame) -> DataFrame:
 
 
 def matches_of_listed_competitions(raw: DataFrame, competitions: DataFrame) -> DataFrame:
-    """Match records whose competition id, read as an integer, is listed (a semi join)."""
-    listed = listed_competition_ids(competitions)
+    """Match records whose competition id, read as an integer, is listed (a semi join).
+
+    One competition can hold a large share of all matches, so the (small) list of
+    ids is broadcast after a size check rather than shuffled against the matches.
+    """
+    listed = checked_broadcast(listed_competition_ids(competitions))
     keyed = raw.withColumn("__competition", whole_number(F.col("competition.id"), "competition.id"))
     return keyed.join(listed, "__competition", "left_semi").drop("__competition")
 

@@ -60,6 +60,10 @@ def landings_to_store_rows(
     )
     earlier = Window.partitionBy("symbol").orderBy(*LOAD_ORDER).rowsBetween(Window.unboundedPreceding, -1)
     per_landing = per_landing.select("symbol", *LOAD_ORDER, F.max("__latest").over(earlier).alias("__earlier"))
+    # One row per symbol and landing: materialize it and broadcast it, so a symbol
+    # holding most of a landing is never shuffled onto one task by this join.
+    checkpoint_root(raw.sparkSession)
+    per_landing = checked_broadcast(per_landing.checkpoint(eager=True))
     with_marks = flagged.join(per_landing, ["symbol", *LOAD_ORDER], "left").join(marks, "symbol", "left")
     mark = F.greatest(F.col("__stored"), F.col("__earlier"))
     after = F.when(mark.isNull(), F.col("__n") >= F.lit(start)).otherwise(F.col("__n") > mark)
