@@ -17,6 +17,8 @@ from feedmart.schemas import DEFAULT_TRADE_START
 from feedmart.plans.trade_store import TradeStore
 from feedmart.sinks.tables import VersionedTable
 from feedmart.streaming.matches import start_match_stream
+from feedmart.plans.trade_loads import store_marks
+from feedmart.streaming import trades as trade_streaming
 from feedmart.streaming.trades import appended_rows, start_trade_stream
 
 
@@ -83,7 +85,7 @@ def stream_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB statements of the same results.  A landing's mark is the greater of the
 # stored mark and the latest valid trade of the symbol's earlier landings.
 
-STREAM_TRADES_SQL = f"""
+_LANDING_MARKS = f"""
 WITH {_FLAGGED},
 per_landing AS (
     SELECT symbol, fetched_at, load_id,
@@ -97,7 +99,9 @@ marked AS (
     SELECT f.*, CASE WHEN f.mark IS NULL THEN l.earlier WHEN l.earlier IS NULL THEN f.mark
                      ELSE greatest(f.mark, l.earlier) END AS landing_mark
     FROM flagged f LEFT JOIN per_landing l USING (symbol, fetched_at, load_id)
-)
+)"""
+
+STREAM_TRADES_SQL = f"""{_LANDING_MARKS}
 SELECT (SELECT max(record_id) FROM stored_trades)
          + row_number() OVER (ORDER BY fetched_at, load_id, n, symbol, exchange_name, p, s) AS record_id,
        symbol, n AS timestamp, exchange_name AS exchange, p AS price, s AS size
@@ -148,3 +152,22 @@ FROM hourly
 """
 
 STREAM_MATCHES_SQL = MATCHES_LOAD_SQL
+
+
+def _epoch_ns_sql(text: str) -> str:
+    return f"(epoch_ns(strptime(substr({text}, 1, 19), '%Y-%m-%dT%H:%M:%S')) + CAST(substr({text}, 21, 9) AS BIGINT))"
+
+
+LATE_TRADE_REPORT_SQL = f"""{_LANDING_MARKS}
+SELECT symbol, load_id, fetched_at, count(*) AS late_count,
+       max(CAST({_epoch_ns_sql('landing_mark')} - {_epoch_ns_sql('n')} AS DOUBLE) / 1e9) AS max_late_seconds
+FROM marked
+WHERE exchange_name IS NOT NULL AND landing_mark IS NOT NULL AND n <= landing_mark
+GROUP BY symbol, load_id, fetched_at
+"""
+
+
+def late_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and landing, trades dropped for arriving at or before the mark, and how late they were."""
+    raw, store, codes = open_tables(spark, tables_dir, "raw_trades", "stored_trades", "exchange_codes")
+    return trade_streaming.late_trade_report(raw, codes, store_marks(store))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedmart.functions.timestamps import ns_utc_text
+from feedmart.functions.timestamps import epoch_nanos, ns_utc_text
 from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.sequence import number_rows
 from feedmart.plans import trade_loads as L
@@ -34,14 +34,13 @@ from feedmart.session import checkpoint_root
 LOAD_ORDER = ["fetched_at", "load_id"]
 
 
-def landings_to_store_rows(
+def flag_landings(
     raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
 ) -> DataFrame:
-    """The store rows (without ids) that loading ``raw``'s landings in order would append.
+    """Each landed trade with its normalized time ``__n``, exchange name ``__name``,
+    ``__known`` and the mark ``__mark`` its landing sees when landings load in order.
 
     ``marks`` has the store's greatest timestamp per symbol (``incremental_value``).
-    Output has the store columns after ``record_id`` plus ``fetched_at`` and
-    ``load_id`` for ordering.
     """
     marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__stored")))
     names = checked_broadcast(
@@ -65,9 +64,21 @@ def landings_to_store_rows(
     checkpoint_root(raw.sparkSession)
     per_landing = checked_broadcast(per_landing.checkpoint(eager=True))
     with_marks = flagged.join(per_landing, ["symbol", *LOAD_ORDER], "left").join(marks, "symbol", "left")
-    mark = F.greatest(F.col("__stored"), F.col("__earlier"))
+    return with_marks.withColumn("__mark", F.greatest(F.col("__stored"), F.col("__earlier")))
+
+
+def landings_to_store_rows(
+    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
+) -> DataFrame:
+    """The store rows (without ids) that loading ``raw``'s landings in order would append.
+
+    Output has the store columns after ``record_id`` plus ``fetched_at`` and
+    ``load_id`` for ordering.
+    """
+    flagged = flag_landings(raw, codes, marks, start)
+    mark = F.col("__mark")
     after = F.when(mark.isNull(), F.col("__n") >= F.lit(start)).otherwise(F.col("__n") > mark)
-    return with_marks.where(F.col("__known") & after).select(
+    return flagged.where(F.col("__known") & after).select(
         "symbol",
         F.col("__n").alias("timestamp"),
         F.col("__name").alias("exchange"),
@@ -77,6 +88,22 @@ def landings_to_store_rows(
     )
 
 
+def late_trade_report(
+    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
+) -> DataFrame:
+    """Per symbol and landing: known trades dropped for arriving at or before the mark.
+
+    ``late_count`` counts them; ``max_late_seconds`` is how far the latest-arriving
+    one lies before the mark.  Landings without late trades give no row.
+    """
+    flagged = flag_landings(raw, codes, marks, start)
+    late = flagged.where(F.col("__known") & F.col("__mark").isNotNull() & (F.col("__n") <= F.col("__mark")))
+    lateness = (epoch_nanos("__mark") - epoch_nanos("__n")).cast("double") / F.lit(1e9)
+    return late.groupBy("symbol", "load_id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("late_count"), F.max(lateness).alias("max_late_seconds")
+    )
+
+
 def load_landings(
     raw: DataFrame,
     codes: DataFrame,

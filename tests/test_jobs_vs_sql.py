@@ -95,6 +95,7 @@ CASES = {
     "stream_daily_trade_stats": (stream_jobs.stream_daily_trade_stats, stream_jobs.STREAM_DAILY_TRADE_STATS_SQL),
     "stream_hourly_exchange_metrics": (stream_jobs.stream_hourly_exchange_metrics, stream_jobs.STREAM_HOURLY_EXCHANGE_METRICS_SQL),
     "stream_matches": (stream_jobs.stream_matches, stream_jobs.STREAM_MATCHES_SQL),
+    "late_trade_report": (stream_jobs.late_trade_report, stream_jobs.LATE_TRADE_REPORT_SQL),
 }
 
 
