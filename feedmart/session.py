@@ -28,18 +28,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     gets a private temporary folder, which is then also registered for
     ``DataFrame.checkpoint``.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if not _is_local(spark):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
             )
-        root = tempfile.mkdtemp(prefix="feedmart-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+        # The setting is fixed once the context runs, so register the folder with the context.
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="feedmart-"))
+        root = context.getCheckpointDir()
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
