@@ -182,16 +182,22 @@ def load_trades(
     return LoadResult(fetched, appended.count(), segment, appended)
 
 
-def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[Derived]:
-    """The three summaries of the trade store; the metrics read the freshly rebuilt hourly table."""
-    keys = list(keys)
+PARTIALS_TABLE = "trade_hour_exchange_partials"
 
-    def trades(spark: SparkSession) -> DataFrame:
-        return store.read(spark)
 
+def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[Derived]:
+    """The three summaries of the trade store, built from one scan of it.
+
+    An hour-and-exchange partial aggregate is rebuilt first; the daily and hourly
+    tables combine it, and the metrics read the freshly rebuilt hourly table.
+    """
+    keys = list(keys)
     return [
-        Derived("daily_trade_stats", lambda s: S.daily_trade_stats(trades(s), keys)),
-        Derived("hourly_exchange_stats", lambda s: S.hourly_exchange_stats(trades(s), keys)),
+        Derived(PARTIALS_TABLE, lambda s: S.hour_exchange_partials(store.read(s), keys)),
+        Derived("daily_trade_stats", lambda s: S.daily_from_partials(s.table(PARTIALS_TABLE), keys), (PARTIALS_TABLE,)),
+        Derived(
+            "hourly_exchange_stats", lambda s: S.hourly_from_partials(s.table(PARTIALS_TABLE), keys), (PARTIALS_TABLE,)
+        ),
         Derived(
             "hourly_exchange_metrics",
             lambda s: S.hourly_exchange_metrics(s.table("hourly_exchange_stats"), keys),
@@ -201,8 +207,12 @@ def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[De
 
 
 def refresh_trade_summaries(spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = ()):
-    """Rebuild the daily, hourly and hourly-metrics tables of ``store`` under ``location``."""
-    return refresh_derived_tables(spark, trade_summary_tables(store, keys), location)
+    """Rebuild the daily, hourly and hourly-metrics tables of ``store`` under ``location``.
+
+    Returns the three summary tables read back, by name.
+    """
+    rebuilt = refresh_derived_tables(spark, trade_summary_tables(store, keys), location)
+    return {name: df for name, df in rebuilt.items() if name in SUMMARY_TABLES}
 
 
 def _day_ranges(days: list) -> list[tuple[str, str]]:

@@ -91,6 +91,70 @@ def _exchange_window(keys: Sequence[str]):
     return Window.partitionBy(*keys, "exchange").orderBy("trade_hour")
 
 
+def hour_exchange_partials(store: DataFrame, keys: Sequence[str] = (), price_scale: int = 6) -> DataFrame:
+    """Per hour and exchange (and ``keys``): the additive parts of every summary measure.
+
+    Counts, sums (price summed exactly as a decimal, and as a double for groups
+    with NaN or infinities), minimum and maximum combine exactly across hours, so
+    the daily and hourly tables can both be derived from this one aggregate and
+    the trade store is scanned once per refresh.
+    """
+    keys = list(keys)
+    price = F.col("price")
+    decimal = f"decimal({38 - 10},{price_scale})"
+    return store.groupBy(*keys, trade_hour("timestamp").alias("trade_hour"), "exchange").agg(
+        F.count(F.lit(1)).alias("trade_count"),
+        F.sum("size").cast("long").alias("total_volume"),
+        F.sum(price.try_cast(decimal)).alias("__price_sum"),
+        F.sum(price).alias("__price_float_sum"),
+        F.count(price).alias("__price_count"),
+        F.max(F.when(F.isnan(price) | (F.abs(price) == float("inf")), 1).otherwise(0)).alias("__not_finite"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+    )
+
+
+def _mean_of_partials(price_sum, float_sum, count, not_finite):
+    return F.when(not_finite == 1, float_sum / count).otherwise(price_sum.cast("double") / count)
+
+
+def _combine_partials(partials: DataFrame, group) -> DataFrame:
+    return partials.groupBy(*group).agg(
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("total_volume").cast("long").alias("total_volume"),
+        _mean_of_partials(
+            F.sum("__price_sum"), F.sum("__price_float_sum"), F.sum("__price_count"), F.max("__not_finite")
+        ).alias("avg_price"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
+def daily_from_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The daily table from :func:`hour_exchange_partials`; equal to :func:`daily_trade_stats`."""
+    keys = list(keys)
+    day = F.to_date("trade_hour").alias("trade_date")
+    return _combine_partials(partials, [*keys, day]).select(*keys, *DAILY_COLUMNS)
+
+
+def hourly_from_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The hourly exchange table from :func:`hour_exchange_partials`; equal to :func:`hourly_exchange_stats`."""
+    keys = list(keys)
+    hourly = partials.select(
+        *keys,
+        "trade_hour",
+        "exchange",
+        "trade_count",
+        "total_volume",
+        _mean_of_partials(
+            F.col("__price_sum"), F.col("__price_float_sum"), F.col("__price_count"), F.col("__not_finite")
+        ).alias("avg_price"),
+        "min_price",
+        "max_price",
+    )
+    return hour_total_volume(hourly, keys).select(*keys, *HOURLY_COLUMNS)
+
+
 def _hour_seconds():
     return ntz_epoch_seconds("trade_hour")
 

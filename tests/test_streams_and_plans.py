@@ -131,3 +131,11 @@ def test_touched_day_filter_reaches_the_scan(spark, small):
     cond = (F.col("timestamp") >= F.lit("2026-03-05")) & (F.col("timestamp") < F.lit("2026-03-06"))
     plan = S.daily_trade_stats(store.where(cond))._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(timestamp,2026-03-05\)", plan)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_summaries_from_partials_equal_direct_ones(spark, data_root, scale):
+    store = spark.read.parquet(f"{data_root}/{scale}/stored_trades.parquet")
+    partials = S.hour_exchange_partials(store)
+    assert sorted(S.daily_from_partials(partials).collect()) == sorted(S.daily_trade_stats(store).collect())
+    assert sorted(S.hourly_from_partials(partials).collect()) == sorted(S.hourly_exchange_stats(store).collect())
