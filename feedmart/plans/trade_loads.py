@@ -33,6 +33,7 @@ from feedmart.plans import trade_summaries as S
 from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
 from feedmart.session import checkpoint_root
 from feedmart.sinks.derived import Derived, refresh_derived_tables
+from feedmart.sinks.tables import VersionedTable
 from feedmart.plans.trade_store import TradeStore, segment_marks
 
 # Order in which new trades receive their record ids.
@@ -185,15 +186,10 @@ def load_trades(
 PARTIALS_TABLE = "trade_hour_exchange_partials"
 
 
-def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[Derived]:
-    """The three summaries of the trade store, built from one scan of it.
-
-    An hour-and-exchange partial aggregate is rebuilt first; the daily and hourly
-    tables combine it, and the metrics read the freshly rebuilt hourly table.
-    """
+def trade_summary_tables(keys: Sequence[str] = ()) -> list[Derived]:
+    """The three summaries, built from the partials view; metrics read the fresh hourly table."""
     keys = list(keys)
     return [
-        Derived(PARTIALS_TABLE, lambda s: S.hour_exchange_partials(store.read(s), keys)),
         Derived("daily_trade_stats", lambda s: S.daily_from_partials(s.table(PARTIALS_TABLE), keys), (PARTIALS_TABLE,)),
         Derived(
             "hourly_exchange_stats", lambda s: S.hourly_from_partials(s.table(PARTIALS_TABLE), keys), (PARTIALS_TABLE,)
@@ -206,13 +202,45 @@ def trade_summary_tables(store: TradeStore, keys: Sequence[str] = ()) -> list[De
     ]
 
 
-def refresh_trade_summaries(spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = ()):
+def maintain_partials(
+    spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = (), incremental: bool = True
+) -> DataFrame:
+    """Bring the hour-and-exchange partials under ``location`` up to date with ``store``.
+
+    Each partials version records the last store segment it covers.  Loads only
+    append, so an incremental refresh aggregates just the newer segments and folds
+    them into the partials (cost: the new trades plus the partials, not the
+    store).  Without partials yet, or with ``incremental=False``, the whole store
+    is aggregated once.  The result is registered as the view ``PARTIALS_TABLE``.
+    """
+    table = VersionedTable(f"{location.rstrip('/')}/{PARTIALS_TABLE}")
+    segments = store.segments(spark)
+    covered_now = segments[-1][0] if segments else 0
+    meta = table.current_meta(spark) if incremental else None
+    if meta is not None and meta.get("keys") == list(keys) and meta.get("covered", -1) <= covered_now:
+        newer = [path for seq, path in segments if seq > meta["covered"]]
+        if newer:
+            delta = S.hour_exchange_partials(spark.read.parquet(*newer).select(*STORE_COLUMNS), keys)
+            folded = S.combine_partials(table.read(spark).unionByName(delta), keys)
+            table.replace(folded, meta={"covered": covered_now, "keys": list(keys)})
+    else:
+        table.replace(S.hour_exchange_partials(store.read(spark), keys), meta={"covered": covered_now, "keys": list(keys)})
+    partials = table.read(spark)
+    partials.createOrReplaceTempView(PARTIALS_TABLE)
+    return partials
+
+
+def refresh_trade_summaries(
+    spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = (), incremental: bool = True
+):
     """Rebuild the daily, hourly and hourly-metrics tables of ``store`` under ``location``.
 
-    Returns the three summary tables read back, by name.
+    The partials are brought up to date first (see :func:`maintain_partials`);
+    the three tables are then rebuilt from them in dependency order.  Returns the
+    three tables read back, by name.
     """
-    rebuilt = refresh_derived_tables(spark, trade_summary_tables(store, keys), location)
-    return {name: df for name, df in rebuilt.items() if name in SUMMARY_TABLES}
+    maintain_partials(spark, store, location, keys, incremental)
+    return refresh_derived_tables(spark, trade_summary_tables(keys), location)
 
 
 def _day_ranges(days: list) -> list[tuple[str, str]]:

@@ -114,6 +114,21 @@ def hour_exchange_partials(store: DataFrame, keys: Sequence[str] = (), price_sca
     )
 
 
+def combine_partials(partials: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Fold partial aggregates with the same hour and exchange (and ``keys``) into one row."""
+    keys = list(keys)
+    return partials.groupBy(*keys, "trade_hour", "exchange").agg(
+        F.sum("trade_count").alias("trade_count"),
+        F.sum("total_volume").cast("long").alias("total_volume"),
+        F.sum("__price_sum").alias("__price_sum"),
+        F.sum("__price_float_sum").alias("__price_float_sum"),
+        F.sum("__price_count").alias("__price_count"),
+        F.max("__not_finite").alias("__not_finite"),
+        F.min("min_price").alias("min_price"),
+        F.max("max_price").alias("max_price"),
+    )
+
+
 def _mean_of_partials(price_sum, float_sum, count, not_finite):
     return F.when(not_finite == 1, float_sum / count).otherwise(price_sum.cast("double") / count)
 

@@ -19,6 +19,7 @@ operator removes them.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -29,6 +30,8 @@ from pyspark.sql import types as T
 from feedmart import fs
 
 SUCCESS = "_SUCCESS"
+# Hidden file (ignored by Parquet readers) holding a version's metadata.
+META = "_meta.json"
 
 
 def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
@@ -75,18 +78,31 @@ class VersionedTable:
             return empty_frame(spark, schema)
         return spark.read.parquet(path)
 
-    def replace(self, df: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        """Write ``df`` as the next version; the old one stays readable until this commits."""
+    def replace(self, df: DataFrame, partition_by: Sequence[str] = (), meta: dict | None = None) -> str:
+        """Write ``df`` as the next version; the old one stays readable until this commits.
+
+        ``meta`` (a small JSON-able dict) is stored with the version, before its rows.
+        """
         spark = df.sparkSession
         versions = self.versions(spark)
         seq = versions[-1][0] + 1 if versions else 1
         path = f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
         writer = df.write.mode("errorifexists")
+        if meta is not None:
+            fs.create_text(spark, f"{path}/{META}", json.dumps(meta))
+            writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def current_meta(self, spark: SparkSession) -> dict | None:
+        """The ``meta`` stored with the current version, if it has one."""
+        versions = self.versions(spark)
+        if not versions or not fs.exists(spark, f"{versions[-1][1]}/{META}"):
+            return None
+        return json.loads(fs.read_text(spark, f"{versions[-1][1]}/{META}"))
+
 
 class SegmentedTable:
     """An append-only table: a base plus committed segments, read together."""

@@ -139,3 +139,19 @@ def test_summaries_from_partials_equal_direct_ones(spark, data_root, scale):
     partials = S.hour_exchange_partials(store)
     assert sorted(S.daily_from_partials(partials).collect()) == sorted(S.daily_trade_stats(store).collect())
     assert sorted(S.hourly_from_partials(partials).collect()) == sorted(S.hourly_exchange_stats(store).collect())
+
+
+def test_incremental_summaries_equal_a_full_rebuild(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    cut = sorted(r[0] for r in raw.select("load_id").distinct().collect())[10]
+    location = str(tmp_path / "summaries")
+    L.load_trades(raw.where(F.col("load_id") < cut), codes, store)
+    L.refresh_trade_summaries(spark, store, location)
+    L.load_trades(raw.where(F.col("load_id") >= cut), codes, store)
+    incremental = L.refresh_trade_summaries(spark, store, location)
+    full = L.refresh_trade_summaries(spark, store, str(tmp_path / "full"), incremental=False)
+    for name in L.SUMMARY_TABLES:
+        assert sorted(incremental[name].collect()) == sorted(full[name].collect()), name
+    assert incremental["hourly_exchange_stats"].count() > 0
