@@ -73,22 +73,34 @@ def http_fetch(url: str, headers: dict[str, str], timeout: float = 60.0) -> Fetc
 def replay_fetch(folder: str, partition_key: str, items: str) -> Fetch:
     """A transport that reads landed responses instead of calling the service.
 
-    Responses lie as Spark writes them with ``partitionBy("partition", "token")``:
-    ``<folder>/partition=<key>/token=<page token or 'first'>/part-*`` holding one
-    JSON document.  A response that never landed reads as an empty last page.
-    The folder must be readable through the executors' file system.
+    Responses lie as Spark writes them with ``partitionBy("partition")``:
+    ``<folder>/partition=<key>/part-*`` holding JSON lines ``{"token": <page
+    token or "first">, "response": {...}}``.  The partition's files are indexed
+    once (token -> file and byte offset) and each page is read when requested,
+    so memory holds one page at a time.  A response that never landed reads as
+    an empty last page.  The folder must be readable through the executors' file
+    system.
     """
+    where = os.path.join(folder, f"partition={partition_key}")
+    index: dict[str, tuple[str, int]] = {}
+    if os.path.isdir(where):
+        for name in sorted(n for n in os.listdir(where) if n.startswith("part-")):
+            path = os.path.join(where, name)
+            with open(path, "rb") as handle:
+                offset = handle.tell()
+                for line in iter(handle.readline, b""):
+                    if line.strip():
+                        index.setdefault(json.loads(line)["token"], (path, offset))
+                    offset = handle.tell()
 
     def fetch(params: dict) -> dict:
         token = params.get("page_token") or "first"
-        where = os.path.join(folder, f"partition={partition_key}", f"token={token}")
-        parts = sorted(n for n in os.listdir(where) if n.startswith("part-")) if os.path.isdir(where) else []
-        for name in parts:
-            with open(os.path.join(where, name), encoding="utf-8") as handle:
-                line = handle.readline().strip()
-            if line:
-                return json.loads(line)
-        return {items: [], "next_page_token": None}
+        if token not in index:
+            return {items: [], "next_page_token": None}
+        path, offset = index[token]
+        with open(path, "rb") as handle:
+            handle.seek(offset)
+            return json.loads(handle.readline())["response"]
 
     return fetch
 
@@ -111,8 +123,9 @@ def utc_days(start: str, end: str) -> list[tuple[str, str]]:
 
 
 class TradeFeedDataSource(DataSource):
-    """Options: ``symbols`` (comma separated), ``start``, ``end``, and either ``url`` with
-    ``headers`` or ``replay`` (a folder of landed responses)."""
+    """Options: ``symbols`` (comma separated), ``start``, ``end`` - or ``symbol_days``, an
+    explicit comma-separated list of ``SYMBOL_yyyy-MM-dd`` (for backfills of given days) -
+    and either ``url`` with ``headers`` or ``replay`` (a folder of landed responses)."""
 
     @classmethod
     def name(cls) -> str:
@@ -130,6 +143,13 @@ class TradeFeedReader(DataSourceReader):
         self.options = options
 
     def partitions(self) -> list[InputPartition]:
+        if self.options.get("symbol_days"):
+            out = []
+            for item in sorted({s.strip() for s in self.options["symbol_days"].split(",") if s.strip()}):
+                symbol, day = item.rsplit("_", 1)
+                (lo, hi), = utc_days(f"{day}T00:00:00Z", f"{(dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()}T00:00:00Z")
+                out.append(InputPartition((symbol, lo, hi)))
+            return out
         symbols = [s.strip() for s in self.options["symbols"].split(",") if s.strip()]
         days = utc_days(self.options["start"], self.options["end"])
         return [InputPartition((symbol, lo, hi)) for symbol in symbols for lo, hi in days]

@@ -35,10 +35,10 @@ def test_utc_days():
 
 
 def _land(folder, key, pages):
-    for token, body in pages.items():
-        target = folder / f"partition={key}" / f"token={token or 'first'}"
-        target.mkdir(parents=True)
-        (target / "part-00000.json").write_text(json.dumps(body) + "\n")
+    target = folder / f"partition={key}"
+    target.mkdir(parents=True)
+    lines = [json.dumps({"token": token or "first", "response": body}) for token, body in pages.items()]
+    (target / "part-00000.json").write_text("\n".join(lines) + "\n")
 
 
 def test_trade_feed_reads_one_partition_per_symbol_and_day(spark, tmp_path):
