@@ -19,6 +19,7 @@ below the new mark, so the replay appends nothing.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -35,12 +36,18 @@ LOAD_ORDER = ["fetched_at", "load_id"]
 
 
 def flag_landings(
-    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
+    raw: DataFrame,
+    codes: DataFrame,
+    marks: DataFrame,
+    start: str = DEFAULT_TRADE_START,
+    persisted: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Each landed trade with its normalized time ``__n``, exchange name ``__name``,
     ``__known`` and the mark ``__mark`` its landing sees when landings load in order.
 
     ``marks`` has the store's greatest timestamp per symbol (``incremental_value``).
+    When ``persisted`` is a list, the flagged trades (used twice) are kept after
+    their first computation and added to it, for the caller to unpersist.
     """
     marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__stored")))
     names = checked_broadcast(
@@ -52,6 +59,10 @@ def flag_landings(
         .join(names, F.col("x") == F.col("__code"), "left")
         .withColumn("__known", F.col("__name").isNotNull())
     )
+    if persisted is not None:
+        # Lost blocks are recomputed from the landed files.
+        flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
+        persisted.append(flagged)
     per_landing = (
         flagged.where(F.col("__known") & (F.col("__n") >= F.lit(start)))
         .groupBy("symbol", *LOAD_ORDER)
@@ -68,14 +79,18 @@ def flag_landings(
 
 
 def landings_to_store_rows(
-    raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
+    raw: DataFrame,
+    codes: DataFrame,
+    marks: DataFrame,
+    start: str = DEFAULT_TRADE_START,
+    persisted: list[DataFrame] | None = None,
 ) -> DataFrame:
     """The store rows (without ids) that loading ``raw``'s landings in order would append.
 
     Output has the store columns after ``record_id`` plus ``fetched_at`` and
     ``load_id`` for ordering.
     """
-    flagged = flag_landings(raw, codes, marks, start)
+    flagged = flag_landings(raw, codes, marks, start, persisted)
     mark = F.col("__mark")
     after = F.when(mark.isNull(), F.col("__n") >= F.lit(start)).otherwise(F.col("__n") > mark)
     return flagged.where(F.col("__known") & after).select(
@@ -115,7 +130,10 @@ def load_landings(
     spark = raw.sparkSession
     checkpoint_root(spark)
     marks = store.marks(spark).checkpoint(eager=True)
-    rows = landings_to_store_rows(raw, codes, marks, start).checkpoint(eager=True)
+    persisted: list[DataFrame] = []
+    rows = landings_to_store_rows(raw, codes, marks, start, persisted).checkpoint(eager=True)
+    for frame in persisted:
+        frame.unpersist()
     if rows.isEmpty():
         return 0
     order = [*LOAD_ORDER, *L.RECORD_ORDER]
