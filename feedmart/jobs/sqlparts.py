@@ -1,4 +1,4 @@
-"""SQL fragments shared by the DuckDB reference queries that test the jobs.
+"""SQL fragments shared by the DuckDB statements that test the jobs.
 
 These state in plain SQL what a job returns; tests run them with DuckDB over the
 same Parquet tables and compare.  They are not used by the Spark jobs.

@@ -4,8 +4,8 @@ A load takes one fetch of landed trades and appends the trades that are new:
 
 * a symbol's *mark* is its greatest stored timestamp; only trades strictly after
   it are kept (a symbol with nothing stored starts at a configured time), so a
-  rerun never loads a trade twice and late trades at or before the mark are
-  dropped, as the feed contract intends;
+  rerun never loads a trade twice, while late trades at or before the mark are
+  dropped (``late_trade_report`` counts them);
 * trades with a null or unknown exchange code drop out (counted, not hidden);
 * new ``record_id`` values continue after the greatest stored id, without gaps,
   in (timestamp, symbol, exchange, price, size) order.
@@ -30,11 +30,11 @@ from feedmart.functions.timestamps import next_nanosecond, ns_utc_text, trade_da
 from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.sequence import number_rows
 from feedmart.plans import trade_summaries as S
+from feedmart.plans.trade_store import TradeStore, segment_marks
 from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
 from feedmart.session import checkpoint_root
 from feedmart.sinks.derived import Derived, refresh_derived_tables
 from feedmart.sinks.tables import VersionedTable
-from feedmart.plans.trade_store import TradeStore, segment_marks
 
 # Order in which new trades receive their record ids.
 RECORD_ORDER = ["timestamp", "symbol", "exchange", "price", "size"]

@@ -9,7 +9,7 @@ aggregated tables have at most (hours in the time span) x (exchanges) rows per
 key, whatever the number of trades, so windows never see raw trades and a hot
 symbol or exchange is absorbed by the partial aggregate.
 
-Row frames ("three rows") follow the original job: hours without trades have no
+Row frames ("three rows") are the default: hours without trades have no
 row, so frames reach across nights and weekends.  ``frame="clock"`` instead sums
 the real three clock hours ``[h - 2h, h]``.
 """
