@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,14 +149,22 @@ class LoadResult:
 
 def prepare_new_trades(
     raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
-) -> tuple[DataFrame, DataFrame | None]:
-    """The flagged fetch (checkpointed) and the numbered rows a load would append (None if none)."""
-    checkpoint_root(raw.sparkSession)
-    flagged = flag_fetch(raw, codes, marks, start).checkpoint(eager=True)
-    rows = new_store_rows(flagged)
-    if rows.isEmpty():
-        return flagged, None
-    return flagged, assign_record_ids(rows, max_record_id(marks))
+) -> tuple[int, DataFrame | None]:
+    """The number of fetched rows and the numbered rows a load would append (None if none).
+
+    The flagged fetch is used twice (counts, then numbering), so it is kept after
+    its first computation; numbering checkpoints its own input, after which the
+    kept copy is released.
+    """
+    flagged = flag_fetch(raw, codes, marks, start).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        keep = F.col("__after") & F.col("__known")
+        fetched, kept = flagged.agg(F.count(F.lit(1)), F.count(F.when(keep, 1))).first()
+        if not kept:
+            return fetched, None
+        return fetched, assign_record_ids(new_store_rows(flagged), max_record_id(marks))
+    finally:
+        flagged.unpersist()
 
 
 def load_trades(
@@ -174,8 +183,7 @@ def load_trades(
     spark = raw.sparkSession
     checkpoint_root(spark)
     marks = store.marks(spark).checkpoint(eager=True)
-    flagged, numbered = prepare_new_trades(raw, codes, marks, start)
-    fetched = flagged.count()
+    fetched, numbered = prepare_new_trades(raw, codes, marks, start)
     if numbered is None:
         return LoadResult(fetched, 0, None, None)
     segment = store.append(numbered)

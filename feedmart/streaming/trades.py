@@ -131,13 +131,15 @@ def load_landings(
     checkpoint_root(spark)
     marks = store.marks(spark).checkpoint(eager=True)
     persisted: list[DataFrame] = []
-    rows = landings_to_store_rows(raw, codes, marks, start, persisted).checkpoint(eager=True)
-    for frame in persisted:
-        frame.unpersist()
-    if rows.isEmpty():
-        return 0
-    order = [*LOAD_ORDER, *L.RECORD_ORDER]
-    numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(marks))
+    try:
+        rows = landings_to_store_rows(raw, codes, marks, start, persisted)
+        if rows.isEmpty():
+            return 0
+        order = [*LOAD_ORDER, *L.RECORD_ORDER]
+        numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(marks))
+    finally:
+        for frame in persisted:
+            frame.unpersist()
     segment = store.append(numbered.select(*L.STORE_COLUMNS))
     if summaries:
         L.refresh_trade_summaries(spark, store, summaries)
