@@ -20,6 +20,7 @@ clean run.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -70,7 +71,13 @@ def incremental_filter(raw: DataFrame, marks: DataFrame, start: str = DEFAULT_TR
     Rows at the mark are dropped; exchange codes are not checked; all columns are kept.
     """
     marks = checked_broadcast(marks.select("symbol", F.col("incremental_value").alias("__mark")))
-    joined = raw.join(marks, "symbol", "left")
+    # No kept trade can lie before the earliest mark (or the start): a text bound a
+    # day earlier (zone offsets stay within a day) reaches the Parquet scan, whose
+    # statistics skip landed files that are entirely older.
+    earliest = marks.agg(F.min("__mark")).first()[0]
+    floor = min(earliest or start, start)
+    bound = (dt.date.fromisoformat(floor[:10]) - dt.timedelta(days=1)).isoformat()
+    joined = raw.where(F.col("t") >= F.lit(bound)).join(marks, "symbol", "left")
     kept = joined.where(_after_mark(ns_utc_text("t"), F.col("__mark"), start))
     return kept.select(*[f"`{c}`" for c in raw.columns])
 

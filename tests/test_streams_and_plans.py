@@ -155,3 +155,8 @@ def test_incremental_summaries_equal_a_full_rebuild(spark, small, tmp_path):
     for name in L.SUMMARY_TABLES:
         assert sorted(incremental[name].collect()) == sorted(full[name].collect()), name
     assert incremental["hourly_exchange_stats"].count() > 0
+
+
+def test_incremental_filter_bound_reaches_the_scan(spark, small):
+    plan = load_jobs.incremental_filter(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(t,", plan)
