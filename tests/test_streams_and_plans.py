@@ -160,3 +160,25 @@ def test_incremental_summaries_equal_a_full_rebuild(spark, small, tmp_path):
 def test_incremental_filter_bound_reaches_the_scan(spark, small):
     plan = load_jobs.incremental_filter(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(t,", plan)
+
+
+def test_match_stream_with_restart_equals_one_load(spark, small, tmp_path):
+    from feedmart.plans.match_loads import load_matches
+    from feedmart.sinks.keyed import KeyedTable
+    from feedmart.streaming.matches import start_match_stream
+
+    raw = spark.read.parquet(f"{small}/raw_matches.parquet")
+    competitions = spark.read.parquet(f"{small}/competitions.parquet")
+    times = sorted(r[0] for r in raw.select("fetched_at").distinct().collect())
+    cut = times[len(times) // 2]
+    landing = tmp_path / "landing"
+    raw.where(F.col("fetched_at") < cut).coalesce(1).write.parquet(str(landing / "first"))
+    base = f"{small}/stored_matches.parquet"
+    streamed = KeyedTable(str(tmp_path / "streamed"), "id", base=base)
+    checkpoint = str(tmp_path / "checkpoint")
+    start_match_stream(spark, f"{landing}/*", raw.schema, competitions, streamed, checkpoint).awaitTermination()
+    raw.where(F.col("fetched_at") >= cut).coalesce(1).write.parquet(str(landing / "second"))
+    start_match_stream(spark, f"{landing}/*", raw.schema, competitions, streamed, checkpoint).awaitTermination()
+    batch = KeyedTable(str(tmp_path / "batch"), "id", base=base)
+    load_matches(raw, competitions, batch)
+    assert sorted(streamed.read(spark).collect()) == sorted(batch.read(spark).collect())
