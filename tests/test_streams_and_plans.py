@@ -182,3 +182,68 @@ def test_match_stream_with_restart_equals_one_load(spark, small, tmp_path):
     batch = KeyedTable(str(tmp_path / "batch"), "id", base=base)
     load_matches(raw, competitions, batch)
     assert sorted(streamed.read(spark).collect()) == sorted(batch.read(spark).collect())
+
+
+def test_touched_day_refresh_leaves_other_days_files_alone(spark, small, tmp_path):
+    import os
+
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    daily = str(tmp_path / "daily")
+    L.build_daily_table(store.read(spark), daily)
+
+    def files():
+        return {d: sorted(os.listdir(os.path.join(daily, d))) for d in os.listdir(daily) if d.startswith("trade_date=")}
+
+    before = files()
+    result = L.load_trades(raw.where(F.col("load_id") == raw.agg(F.max("load_id")).first()[0]), codes, store)
+    touched = {f"trade_date={d}" for d in L.refresh_touched_days(store.read(spark), result.rows, daily)}
+    after = files()
+    assert touched and set(before) - touched
+    for day in set(before) - touched:
+        assert after[day] == before[day]
+    assert sorted(L.read_daily_table(spark, daily).collect()) == sorted(S.daily_trade_stats(store.read(spark)).collect())
+
+
+def test_job_runner_stops_at_a_failing_job(spark):
+    from feedmart.plans.runner import run_jobs
+
+    ran = []
+
+    def failing():
+        raise RuntimeError("load failed")
+
+    with pytest.raises(RuntimeError, match="load failed"):
+        run_jobs(spark, [("first", lambda: ran.append("first") or 1), ("second", failing), ("third", lambda: ran.append("third") or 1)])
+    assert ran == ["first"]
+
+
+def test_load_that_keeps_nothing_writes_nothing(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet").where("x IS NULL")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    store = TradeStore(str(tmp_path / "store"))
+    result = L.load_trades(raw, codes, store)
+    assert (result.written, result.segment) == (0, None)
+    assert result.fetched == raw.count()
+    assert store.segments(spark) == []
+
+
+def test_stream_summaries_after_restart_equal_a_rebuild(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    loads = sorted(r[0] for r in raw.select("load_id").distinct().collect())
+    landing = tmp_path / "landing"
+    raw.where(F.col("load_id") < loads[5]).coalesce(1).write.parquet(str(landing / "a"))
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    summaries = str(tmp_path / "summaries")
+    checkpoint = str(tmp_path / "checkpoint")
+    start_trade_stream(spark, f"{landing}/*", codes, store, checkpoint, summaries).awaitTermination()
+    raw.where(F.col("load_id") >= loads[5]).coalesce(1).write.parquet(str(landing / "b"))
+    start_trade_stream(spark, f"{landing}/*", codes, store, checkpoint, summaries).awaitTermination()
+    rebuilt = L.refresh_trade_summaries(spark, store, str(tmp_path / "rebuilt"), incremental=False)
+    from feedmart.sinks.tables import VersionedTable
+
+    for name in L.SUMMARY_TABLES:
+        streamed = VersionedTable(f"{summaries}/{name}").read(spark)
+        assert sorted(streamed.collect()) == sorted(rebuilt[name].collect()), name
