@@ -3,10 +3,11 @@
 A load needs two things from the store: each symbol's greatest timestamp (its
 mark) and the greatest record id.  Computing them from the stored trades would
 scan the whole store on every load.  Instead every segment is written together
-with its own marks (one row per symbol: greatest timestamp and record id), and
-the base table's marks are computed once and kept beside the segments.  Reading
-the current marks then touches one small file per segment, so a load costs in
-proportion to its batch, not to the store.
+with its own marks (one row per symbol: greatest timestamp and record id), and a
+cumulative marks table - built once from the base, then updated after each
+append - records the last segment it covers.  Reading the current marks touches
+that small table plus the marks of any newer segment, so a load costs in
+proportion to its batch, not to the store or the number of segments.
 
 Marks of a segment are written before the segment commits; marks whose segment
 never committed are ignored, so a stop between the two leaves nothing visible.
@@ -14,7 +15,6 @@ never committed are ignored, so a stop between the two leaves nothing visible.
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from feedmart import fs
 from feedmart.schemas import TRADE_STORE
-from feedmart.sinks.tables import SUCCESS, SegmentedTable
+from feedmart.sinks.tables import SUCCESS, SegmentedTable, VersionedTable
 
 MARKS_SCHEMA = "symbol string, incremental_value string, max_record_id bigint"
 
@@ -39,6 +39,7 @@ class TradeStore:
 
     def __init__(self, root: str, base: str | None = None):
         self.table = SegmentedTable(root, base)
+        self._marks_table = VersionedTable(f"{self.table.root}/_marks")
 
     @property
     def root(self) -> str:
@@ -50,44 +51,52 @@ class TradeStore:
     def segments(self, spark: SparkSession) -> list[tuple[int, str]]:
         return self.table.segments(spark)
 
-    def _marks_path(self, segment: str) -> str:
+    def _segment_marks_path(self, segment: str) -> str:
         name = segment.rstrip("/").rsplit("/", 1)[-1]
         return f"{self.root}/_marks-{name}"
 
-    def _base_marks(self, spark: SparkSession) -> DataFrame | None:
-        base = self.table.base
-        if not base or not fs.exists(spark, base):
-            return None
-        for name in fs.list_names(spark, self.root):
-            if name.startswith("_marks-base-") and fs.exists(spark, f"{self.root}/{name}/{SUCCESS}"):
-                return spark.read.parquet(f"{self.root}/{name}")
-        cached = f"{self.root}/_marks-base-{uuid.uuid4().hex[:8]}"
-        segment_marks(spark.read.parquet(base)).write.mode("errorifexists").parquet(cached)
-        return spark.read.parquet(cached)
+    def _marks_of_segment(self, spark: SparkSession, segment: str) -> DataFrame:
+        path = self._segment_marks_path(segment)
+        if fs.exists(spark, f"{path}/{SUCCESS}"):
+            return spark.read.parquet(path)
+        return segment_marks(spark.read.parquet(segment))
 
     def marks(self, spark: SparkSession) -> DataFrame:
-        """Per symbol: ``incremental_value`` (greatest timestamp) and ``max_record_id``."""
-        parts = []
-        base = self._base_marks(spark)
-        if base is not None:
-            parts.append(base)
-        for _, segment in self.segments(spark):
-            path = self._marks_path(segment)
-            if fs.exists(spark, f"{path}/{SUCCESS}"):
-                parts.append(spark.read.parquet(path))
-            else:
-                parts.append(segment_marks(spark.read.parquet(segment)))
+        """Per symbol: ``incremental_value`` (greatest timestamp) and ``max_record_id``.
+
+        Reads the cumulative marks table (which records the last segment it
+        covers) and folds in the marks of any newer segment; the first call
+        builds the cumulative table from the base.
+        """
+        meta = self._marks_table.current_meta(spark)
+        if meta is None:
+            base = self.table.base
+            if base and fs.exists(spark, base):
+                self._marks_table.replace(segment_marks(spark.read.parquet(base)), meta={"covered": 0})
+                meta = {"covered": 0}
+        parts = [self._marks_table.read(spark)] if meta is not None else []
+        covered = meta["covered"] if meta is not None else 0
+        parts += [self._marks_of_segment(spark, path) for seq, path in self.segments(spark) if seq > covered]
         if not parts:
             return spark.createDataFrame([], MARKS_SCHEMA)
-        union = reduce(lambda a, b: a.unionByName(b), parts)
-        return union.groupBy("symbol").agg(
-            F.max("incremental_value").alias("incremental_value"), F.max("max_record_id").alias("max_record_id")
-        )
+        return _fold(reduce(lambda a, b: a.unionByName(b), parts))
 
     def append(self, numbered: DataFrame) -> str:
-        """Append numbered store rows as one segment, its marks written first."""
+        """Append numbered store rows as one segment (its marks written first), then fold the marks.
+
+        If the fold does not happen (a stop right after the segment commits), the
+        next :meth:`marks` folds the segment in from its own marks.
+        """
         spark = numbered.sparkSession
         path = self.table.next_segment_path(spark)
-        segment_marks(numbered).write.mode("errorifexists").parquet(self._marks_path(path))
+        segment_marks(numbered).write.mode("errorifexists").parquet(self._segment_marks_path(path))
         self.table.write_segment(numbered, path, sort_within=["timestamp"])
+        seq = int(path.rsplit("/", 1)[-1][1:].split("-", 1)[0])
+        self._marks_table.replace(self.marks(spark), meta={"covered": seq})
         return path
+
+
+def _fold(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("symbol").agg(
+        F.max("incremental_value").alias("incremental_value"), F.max("max_record_id").alias("max_record_id")
+    )

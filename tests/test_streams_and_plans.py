@@ -247,3 +247,15 @@ def test_stream_summaries_after_restart_equal_a_rebuild(spark, small, tmp_path):
     for name in L.SUMMARY_TABLES:
         streamed = VersionedTable(f"{summaries}/{name}").read(spark)
         assert sorted(streamed.collect()) == sorted(rebuilt[name].collect()), name
+
+
+def test_folded_marks_equal_the_store_aggregate(spark, small, tmp_path):
+    from feedmart.plans.trade_store import segment_marks
+
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    loads = sorted(r[0] for r in raw.select("load_id").distinct().collect())
+    for low, high in [(loads[0], loads[3]), (loads[3], loads[8]), (loads[8], loads[-1] + 1)]:
+        L.load_trades(raw.where((F.col("load_id") >= low) & (F.col("load_id") < high)), codes, store)
+    assert sorted(store.marks(spark).collect()) == sorted(segment_marks(store.read(spark)).collect())
