@@ -25,6 +25,13 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, in one listing call."""
+    fs, jpath = _fs_and_path(spark, pattern)
+    statuses = fs.globStatus(jpath)
+    return sorted(str(status.getPath()) for status in statuses) if statuses else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create (or replace) a small text file, used for commit markers."""
     fs, jpath = _fs_and_path(spark, path)

@@ -35,12 +35,16 @@ META = "_meta.json"
 
 
 def _committed(spark: SparkSession, root: str, prefix: str) -> list[tuple[int, str]]:
+    """(sequence, path) of the committed children ``<prefix><seq>-<id>`` of ``root``.
+
+    One glob over ``<prefix>*/_SUCCESS`` finds them all, rather than one existence
+    check per child, which matters on object stores with thousands of segments.
+    """
     out = []
-    for name in fs.list_names(spark, root):
-        if not name.startswith(prefix):
-            continue
+    for marker in fs.glob_paths(spark, f"{root}/{prefix}*/{SUCCESS}"):
+        name = marker.rsplit("/", 2)[-2]
         head = name[len(prefix):].split("-", 1)[0]
-        if head.isdigit() and fs.exists(spark, f"{root}/{name}/{SUCCESS}"):
+        if head.isdigit():
             out.append((int(head), f"{root}/{name}"))
     return sorted(out)
 
