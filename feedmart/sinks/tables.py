@@ -1,4 +1,4 @@
-"""Stored tables on plain Parquet: replaceable, append-only and keyed.
+"""Stored tables on plain Parquet: replaceable and append-only (keyed ones: :mod:`feedmart.sinks.keyed`).
 
 Plain Parquet has no transactions, so every write goes to a new directory and
 becomes visible only once Spark's job commit has written its ``_SUCCESS`` file:

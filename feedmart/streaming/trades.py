@@ -3,7 +3,8 @@
 Landed fetches (files of raw trades, each row tagged with its ``load_id`` and
 ``fetched_at``) are read as a file stream.  Each micro-batch runs the load in
 ``foreachBatch``: keep trades past their symbol's mark, append them as one
-committed segment of the trade store and rebuild the three summaries.
+committed segment of the trade store and refresh the three summaries (folding
+the new segment into the summary partials, then rebuilding the small tables).
 
 A micro-batch may hold several landings.  They are loaded in (fetched_at,
 load_id) order without a loop: the mark a landing sees is the greater of the
