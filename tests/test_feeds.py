@@ -70,3 +70,28 @@ def test_batched_upsert_statement():
     sql = merge_statement("matches", "stage", ["id", "status"], ["id"])
     assert sql.startswith('MERGE INTO matches t USING stage s ON (t."id" = s."id")')
     assert 'UPDATE SET "status" = s."status"' in sql
+
+
+def test_landed_json_responses(spark, tmp_path):
+    from feedmart.plans.matches import clean_matches
+    from feedmart.schemas import RAW_TRADE
+    from feedmart.sources.lookups import read_response_array
+
+    # Made-up responses for the test, one JSON document per line as landed.
+    trades = tmp_path / "trades.json"
+    trades.write_text(
+        json.dumps({"trades": [{"i": 1, "p": 1.5, "s": 3, "t": "2026-03-06T00:00:00.5Z", "x": "N", "z": "A"}],
+                    "next_page_token": "t2"}) + "\n"
+        + json.dumps({"trades": None, "next_page_token": None}) + "\n"
+    )
+    rows = read_response_array(spark, str(trades), "trades", RAW_TRADE).collect()
+    assert [(r.i, r.t, r.c) for r in rows] == [(1, "2026-03-06T00:00:00.5Z", None)]
+    matches = tmp_path / "matches.json"
+    matches.write_text(json.dumps({"matches": [
+        {"id": 9, "utcDate": "2026-01-28T22:00:00Z", "matchday": 3.0, "homeTeam": {"id": "1766.0", "name": "Équipe"},
+         "score": {"fullTime": {"home": "2", "away": "1"}}, "season": {"winner": {"id": "5", "name": "W"}}},
+    ]}) + "\n")
+    raw = read_response_array(spark, str(matches), "matches", RAW_MATCH)
+    row = clean_matches(raw).first()
+    assert (row.id, row.matchday, row.hometeam_id, row.hometeam_name, row.score_fulltime_home) == (9, 3, 1766, "Équipe", 2)
+    assert (row.season_winner_id, row.score_penalties_home) == ("5", None)
