@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"unknown job {args.job!r} or missing tables folder; see --list")
-    spark = SparkSession.builder.appName(f"feedmart-{args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"feedmart-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

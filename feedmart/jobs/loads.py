@@ -23,7 +23,7 @@ from feedmart.plans.runner import run_jobs
 from feedmart.schemas import DEFAULT_TRADE_START, MATCH_STORE, TRADE_STORE
 from feedmart.session import new_work_dir
 from feedmart.sinks import derived
-from feedmart.plans.trade_store import TradeStore
+from feedmart.plans.trade_store import MARKS_SCHEMA, TradeStore
 from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert, write_append as append_rows, write_overwrite as overwrite_table
@@ -71,7 +71,8 @@ def assign_record_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every landed trade with a known exchange, numbered after the greatest stored id in time order."""
     raw, store, codes = open_tables(spark, tables_dir, "raw_trades", "stored_trades", "exchange_codes")
     marks = L.store_marks(store)
-    flagged = L.flag_fetch(raw, codes, marks.limit(0))
+    # Every known trade is numbered, whatever its time: flag against no marks.
+    flagged = L.flag_fetch(raw, codes, spark.createDataFrame([], MARKS_SCHEMA))
     rows = flagged.where("__known").select(*L.STORE_COLUMNS[1:])
     return L.assign_record_ids(rows, L.max_record_id(marks))
 

@@ -1,4 +1,6 @@
-"""Edge cases of the operators on small rows built here, including odd ones."""
+"""Edge cases of the operators on small rows built here, including odd ones.
+
+Every trade, page, match and price built in this module is made up for the tests."""
 
 from __future__ import annotations
 

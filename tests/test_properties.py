@@ -1,4 +1,6 @@
-"""Randomized checks of the column expressions against plain-Python definitions."""
+"""Randomized checks of the column expressions against plain-Python definitions.
+
+Every trade, page, match and price built in this module is made up for the tests."""
 
 from __future__ import annotations
 

@@ -1,4 +1,6 @@
-"""Stream restarts, the landing-order rule against a brute-force loop, and plan shapes."""
+"""Stream restarts, the landing-order rule against a brute-force loop, and plan shapes.
+
+Every trade, page, match and price built in this module is made up for the tests."""
 
 from __future__ import annotations
 
