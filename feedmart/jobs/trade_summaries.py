@@ -29,6 +29,11 @@ def daily_trade_stats_by_symbol(spark: SparkSession, tables_dir: str) -> DataFra
     return S.daily_trade_stats(_store(spark, tables_dir), keys=["symbol"])
 
 
+def daily_trade_stats_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per exchange and UTC day: count, volume, mean, min and max price, to compare venues day by day."""
+    return S.daily_trade_stats(_store(spark, tables_dir), keys=["exchange"])
+
+
 def hourly_exchange_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC hour and exchange, with the hour's volume over all exchanges."""
     return S.hourly_exchange_stats(_store(spark, tables_dir))
@@ -117,6 +122,18 @@ FROM stored_trades
 GROUP BY 1, 2
 """
 
+DAILY_TRADE_STATS_BY_EXCHANGE_SQL = f"""
+SELECT exchange,
+       {date_sql('timestamp')} AS trade_date,
+       count(*) AS trade_count,
+       CAST(sum(size) AS BIGINT) AS total_volume,
+       {mean_sql('price')} AS avg_price,
+       min(price) AS min_price,
+       max(price) AS max_price
+FROM stored_trades
+GROUP BY 1, 2
+"""
+
 HOURLY_EXCHANGE_STATS_SQL = f"""
 SELECT {hour_sql('timestamp')} AS trade_hour,
        exchange,

@@ -18,6 +18,10 @@ CASES = {
         summary_jobs.daily_trade_stats_by_symbol,
         summary_jobs.DAILY_TRADE_STATS_BY_SYMBOL_SQL,
     ),
+    "daily_trade_stats_by_exchange": (
+        summary_jobs.daily_trade_stats_by_exchange,
+        summary_jobs.DAILY_TRADE_STATS_BY_EXCHANGE_SQL,
+    ),
     "hourly_exchange_stats": (summary_jobs.hourly_exchange_stats, summary_jobs.HOURLY_EXCHANGE_STATS_SQL),
     "hourly_exchange_stats_by_symbol": (
         summary_jobs.hourly_exchange_stats_by_symbol,
