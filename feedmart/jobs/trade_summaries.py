@@ -44,6 +44,12 @@ def hourly_exchange_stats_by_symbol(spark: SparkSession, tables_dir: str) -> Dat
     return S.hourly_exchange_stats(_store(spark, tables_dir), keys=["symbol"])
 
 
+def hourly_exchange_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC hour and exchange: its share of the hour's volume and trade count over all exchanges."""
+    out = S.hourly_exchange_share(S.hourly_exchange_stats(_store(spark, tables_dir)))
+    return out.select("trade_hour", "exchange", "total_volume", "trade_count", "volume_share", "trade_count_share")
+
+
 def hourly_exchange_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly exchange table with three-row rolling volumes and the mean price change."""
     return S.hourly_exchange_metrics(S.hourly_exchange_stats(_store(spark, tables_dir)))
@@ -162,6 +168,13 @@ FROM stored_trades
 GROUP BY 1, 2, 3
 """
 
+HOURLY_EXCHANGE_SHARE_SQL = f"""
+SELECT trade_hour, exchange, total_volume, trade_count,
+       CAST(total_volume AS DOUBLE) / nullif(total_volume_all_exchanges, 0) AS volume_share,
+       CAST(trade_count AS DOUBLE) / sum(trade_count) OVER (PARTITION BY trade_hour) AS trade_count_share
+FROM ({HOURLY_EXCHANGE_STATS_SQL})
+"""
+
 HOURLY_EXCHANGE_METRICS_SQL = f"""
 WITH hourly AS ({HOURLY_EXCHANGE_STATS_SQL})
 SELECT trade_hour, exchange, trade_count, total_volume, total_volume_all_exchanges,

@@ -217,6 +217,18 @@ def rolling_volume_all_exchanges(hourly: DataFrame, keys: Sequence[str] = (), fr
     return once.withColumn("rolling_3hour_volume_all_exchanges", F.sum("__once").over(window)).drop("__once")
 
 
+def hourly_exchange_share(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add each exchange's share of its hour's volume and of its hour's trade count.
+
+    ``hourly`` is the output of :func:`hourly_exchange_stats`.  An hour whose total
+    volume is zero (only zero-size trades) has a null volume share.
+    """
+    hour = Window.partitionBy(*keys, "trade_hour")
+    volume_share = F.col("total_volume") / F.nullif(F.col("total_volume_all_exchanges"), F.lit(0))
+    count_share = F.col("trade_count") / F.sum("trade_count").over(hour)
+    return hourly.withColumns({"volume_share": volume_share, "trade_count_share": count_share})
+
+
 def hourly_price_change(hourly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add ``hourly_avg_price_change``: mean price minus the exchange's previous row's; null on its first."""
     window = _exchange_window(keys)

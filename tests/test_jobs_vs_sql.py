@@ -28,6 +28,7 @@ CASES = {
         summary_jobs.HOURLY_EXCHANGE_STATS_BY_SYMBOL_SQL,
     ),
     "hourly_exchange_metrics": (summary_jobs.hourly_exchange_metrics, summary_jobs.HOURLY_EXCHANGE_METRICS_SQL),
+    "hourly_exchange_share": (summary_jobs.hourly_exchange_share, summary_jobs.HOURLY_EXCHANGE_SHARE_SQL),
     "hourly_exchange_metrics_by_symbol": (
         summary_jobs.hourly_exchange_metrics_by_symbol,
         summary_jobs.HOURLY_EXCHANGE_METRICS_BY_SYMBOL_SQL,
