@@ -19,6 +19,12 @@ def scan_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.scan_trades(pages)
 
 
+def page_chain_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request: landed, reached and unreached pages, and whether its page chain breaks."""
+    (pages,) = open_tables(spark, tables_dir, "trade_pages")
+    return P.page_chain_report(pages)
+
+
 def split_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each closed request's time range cut into one-day UTC ranges."""
     (pages,) = open_tables(spark, tables_dir, "trade_pages")
@@ -51,6 +57,33 @@ FROM (
 )
 """
 
+PAGE_CHAIN_REPORT_SQL = """
+WITH RECURSIVE meta AS (
+    SELECT DISTINCT request_id, symbol, page_no, page_token, next_page_token FROM trade_pages
+),
+reached(request_id, page_no, next_page_token) AS (
+    SELECT request_id, page_no, next_page_token FROM meta WHERE page_token IS NULL
+    UNION
+    SELECT m.request_id, m.page_no, m.next_page_token
+    FROM reached r JOIN meta m ON m.request_id = r.request_id AND m.page_token = r.next_page_token
+),
+per_page AS (
+    SELECT m.*, (m.request_id, m.page_no) IN (SELECT request_id, page_no FROM reached) AS is_reached,
+           m.next_page_token IS NOT NULL AND NOT EXISTS (
+               SELECT 1 FROM meta t WHERE t.request_id = m.request_id AND t.page_token = m.next_page_token
+           ) AS dangles
+    FROM meta m
+)
+SELECT request_id,
+       min(symbol) AS symbol,
+       count(DISTINCT page_no) AS pages_landed,
+       count(DISTINCT page_no) FILTER (WHERE is_reached) AS pages_reached,
+       count(DISTINCT page_no) - count(DISTINCT page_no) FILTER (WHERE is_reached) AS unreached_pages,
+       bool_or(is_reached AND dangles) OR count(DISTINCT page_no) FILTER (WHERE is_reached) = 0 AS broken_chain
+FROM per_page
+GROUP BY request_id
+"""
+
 SPLIT_DATE_RANGE_SQL = """
 WITH requests AS (
     SELECT DISTINCT request_id,

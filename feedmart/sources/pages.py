@@ -86,6 +86,40 @@ def scan_trades(pages: DataFrame) -> DataFrame:
     return kept.select("request_id", "page_no", "symbol", F.inline("trades"))
 
 
+def page_chain_report(pages: DataFrame) -> DataFrame:
+    """Per request: pages landed, reached from the first page, and whether the chain breaks.
+
+    ``broken_chain`` is true when a reached page names a next token that no landed
+    page of the request carries (its next page never landed) or when no first page
+    landed at all.  ``unreached_pages`` counts landed pages no token leads to.
+    """
+    meta = pages.select("request_id", "symbol", "page_no", "page_token", "next_page_token").distinct()
+    reached = reached_pages(pages).withColumn("__reached", F.lit(True))
+    tokens = meta.where(F.col("page_token").isNotNull()).select(
+        "request_id", F.col("page_token").alias("next_page_token"), F.lit(True).alias("__lands")
+    ).distinct()
+    flagged = (
+        meta.join(reached, ["request_id", "page_no"], "left")
+        .join(tokens, ["request_id", "next_page_token"], "left")
+        .withColumn("__reached", F.coalesce("__reached", F.lit(False)))
+    )
+    dangling = F.col("__reached") & F.col("next_page_token").isNotNull() & F.col("__lands").isNull()
+    report = flagged.groupBy("request_id").agg(
+        F.min("symbol").alias("symbol"),
+        F.countDistinct("page_no").alias("pages_landed"),
+        F.countDistinct(F.when(F.col("__reached"), F.col("page_no"))).alias("pages_reached"),
+        F.max(dangling.cast("int")).alias("__dangling"),
+    )
+    return report.select(
+        "request_id",
+        "symbol",
+        "pages_landed",
+        "pages_reached",
+        (F.col("pages_landed") - F.col("pages_reached")).alias("unreached_pages"),
+        ((F.col("__dangling") == 1) | (F.col("pages_reached") == 0)).alias("broken_chain"),
+    )
+
+
 def split_date_range(requests: DataFrame, start: str = "request_start", end: str = "request_end") -> DataFrame:
     """Cut each [start, end) into one-day UTC ranges; none when end <= start.
 

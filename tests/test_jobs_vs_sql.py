@@ -67,6 +67,7 @@ CASES = {
     "union_batches": (cleaning_jobs.union_batches, cleaning_jobs.UNION_BATCHES_SQL),
     "scan_trades": (page_jobs.scan_trades, page_jobs.SCAN_TRADES_SQL),
     "split_date_range": (page_jobs.split_date_range, page_jobs.SPLIT_DATE_RANGE_SQL),
+    "page_chain_report": (page_jobs.page_chain_report, page_jobs.PAGE_CHAIN_REPORT_SQL),
     "flatten_json": (match_jobs.flatten_json, match_jobs.FLATTEN_JSON_SQL),
     "drop_columns": (match_jobs.drop_columns, match_jobs.DROP_COLUMNS_SQL),
     "lowercase_columns": (match_jobs.lowercase_columns, match_jobs.LOWERCASE_COLUMNS_SQL),
