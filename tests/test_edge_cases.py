@@ -22,7 +22,7 @@ from feedmart.sinks.derived import Derived, create_table_as, refresh_order
 from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import SegmentedTable, VersionedTable
 from feedmart.sinks.writes import RejectedBatch, upsert, write_append
-from feedmart.sources.pages import scan_trades, split_date_range
+from feedmart.sources.pages import page_chain_report, scan_trades, split_date_range
 
 
 def _one_column(spark, values, dtype="string"):
@@ -148,6 +148,8 @@ def test_pages_followed_past_empty_middle_page(spark):
     pages = spark.createDataFrame(rows, TRADE_PAGE)
     got = sorted((r.request_id, r.page_no) for r in scan_trades(pages).collect())
     assert got == [(1, 1), (1, 3), (1, 3), (1, 4), (2, 2), (2, 3)]
+    report = sorted(tuple(r) for r in page_chain_report(pages).collect())
+    assert report == [(1, "AB", 5, 4, 1, True), (2, "CD", 3, 3, 0, False)]
 
 
 def test_split_date_range(spark):
