@@ -261,3 +261,23 @@ def test_folded_marks_equal_the_store_aggregate(spark, small, tmp_path):
     for low, high in [(loads[0], loads[3]), (loads[3], loads[8]), (loads[8], loads[-1] + 1)]:
         L.load_trades(raw.where((F.col("load_id") >= low) & (F.col("load_id") < high)), codes, store)
     assert sorted(store.marks(spark).collect()) == sorted(segment_marks(store.read(spark)).collect())
+
+
+def test_hot_keys_never_meet_in_a_shuffle_join(spark, small):
+    """Joins keyed by symbol or competition broadcast their small side; the per-id dedupe combines map-side."""
+    from feedmart.plans.matches import latest_per_match, matches_of_listed_competitions
+    from feedmart.plans.trade_loads import store_marks
+    from feedmart.streaming.trades import landings_to_store_rows
+
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    marks = store_marks(spark.read.parquet(f"{small}/stored_trades.parquet"))
+    rows = landings_to_store_rows(raw, codes, marks)
+    matches = spark.read.parquet(f"{small}/raw_matches.parquet")
+    competitions = spark.read.parquet(f"{small}/competitions.parquet")
+    listed = matches_of_listed_competitions(matches, competitions)
+    for df in (rows, listed):
+        plan = _plan(df)
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+        assert "BroadcastHashJoin" in plan
+    assert "partial_max_by" in _plan(latest_per_match(matches))
