@@ -148,28 +148,41 @@ def assign_record_ids(rows: DataFrame, after: int) -> DataFrame:
 
 @dataclass
 class LoadResult:
+    """What one load did: ``fetched`` rows, of which ``after_mark`` were past their
+    symbol's mark, ``unknown_exchange`` of those had an unknown code, and ``written``
+    were appended (as ``rows``, in ``segment``)."""
+
     fetched: int
     written: int
     segment: str | None
     rows: DataFrame | None
+    after_mark: int = 0
+    unknown_exchange: int = 0
 
 
 def prepare_new_trades(
     raw: DataFrame, codes: DataFrame, marks: DataFrame, start: str = DEFAULT_TRADE_START
-) -> tuple[int, DataFrame | None]:
-    """The number of fetched rows and the numbered rows a load would append (None if none).
+) -> tuple[dict[str, int], DataFrame | None]:
+    """Counts of the fetch and the numbered rows a load would append (None if none).
 
-    The flagged fetch is used twice (counts, then numbering), so it is kept after
-    its first computation; numbering checkpoints its own input, after which the
-    kept copy is released.
+    The counts (``fetched``, ``after_mark``, ``unknown_exchange``, ``kept``) come from
+    one aggregate.  The flagged fetch is used twice (counts, then numbering), so it
+    is kept after its first computation; numbering checkpoints its own input,
+    after which the kept copy is released.
     """
     flagged = flag_fetch(raw, codes, marks, start).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        keep = F.col("__after") & F.col("__known")
-        fetched, kept = flagged.agg(F.count(F.lit(1)), F.count(F.when(keep, 1))).first()
-        if not kept:
-            return fetched, None
-        return fetched, assign_record_ids(new_store_rows(flagged), max_record_id(marks))
+        after, known = F.col("__after"), F.col("__known")
+        row = flagged.agg(
+            F.count(F.lit(1)).alias("fetched"),
+            F.count(F.when(after, 1)).alias("after_mark"),
+            F.count(F.when(after & ~known, 1)).alias("unknown_exchange"),
+            F.count(F.when(after & known, 1)).alias("kept"),
+        ).first()
+        counts = row.asDict()
+        if not counts["kept"]:
+            return counts, None
+        return counts, assign_record_ids(new_store_rows(flagged), max_record_id(marks))
     finally:
         flagged.unpersist()
 
@@ -190,12 +203,14 @@ def load_trades(
     spark = raw.sparkSession
     checkpoint_root(spark)
     marks = store.marks(spark).checkpoint(eager=True)
-    fetched, numbered = prepare_new_trades(raw, codes, marks, start)
+    counts, numbered = prepare_new_trades(raw, codes, marks, start)
     if numbered is None:
-        return LoadResult(fetched, 0, None, None)
+        return LoadResult(counts["fetched"], 0, None, None, counts["after_mark"], counts["unknown_exchange"])
     segment = store.append(numbered)
     appended = spark.read.parquet(segment)
-    return LoadResult(fetched, appended.count(), segment, appended)
+    return LoadResult(
+        counts["fetched"], appended.count(), segment, appended, counts["after_mark"], counts["unknown_exchange"]
+    )
 
 
 PARTIALS_TABLE = "trade_hour_exchange_partials"

@@ -281,3 +281,15 @@ def test_hot_keys_never_meet_in_a_shuffle_join(spark, small):
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
         assert "BroadcastHashJoin" in plan
     assert "partial_max_by" in _plan(latest_per_match(matches))
+
+
+def test_load_result_accounts_for_every_fetched_row(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    result = L.load_trades(raw, codes, store)
+    counts = load_jobs.trade_load_counts(spark, small).agg(
+        F.sum("fetched_count"), F.sum("after_mark_count"), F.sum("unknown_exchange_count"), F.sum("written_count")
+    ).first()
+    assert (result.fetched, result.after_mark, result.unknown_exchange, result.written) == tuple(counts)
+    assert result.written == result.after_mark - result.unknown_exchange
