@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from feedmart.sinks.tables import has_null_key
+from feedmart.sinks.tables import empty_frame, has_null_key
 from feedmart.sinks.writes import RejectedBatch
 
 # Most databases cap one statement at this many bound parameters.
@@ -58,7 +58,8 @@ def upsert_batched_jdbc(
         raise RejectedBatch(f"batch has a null key in {list(keys)}")
     per_statement = rows_per_statement(len(batch.columns), max_bound_values)
     options = {**properties, "batchsize": str(per_statement)}
-    batch.limit(0).write.jdbc(url, table, mode="append", properties=options)
+    # Appending no rows creates the target from the batch's schema when it is missing.
+    empty_frame(batch.sparkSession, batch.schema).write.jdbc(url, table, mode="append", properties=options)
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
     batch.write.jdbc(url, staging, mode="errorifexists", properties=options)
     jvm = batch.sparkSession.sparkContext._jvm
