@@ -166,9 +166,11 @@ class TradeFeedReader(DataSourceReader):
 
 
 class MatchFeedDataSource(DataSource):
-    """Options: ``competitions`` (comma separated ids), ``pause_seconds``, and either ``url``
-    with ``headers`` or ``replay``.  Rows are the raw JSON text of each match, to be
-    parsed with ``from_json`` and the match schema."""
+    """Options: ``competitions`` (comma separated ids), ``pause_seconds`` (after each call),
+    ``max_partitions`` (cap on concurrent callers, since the service's quota is shared:
+    competitions are then grouped into that many partitions, each calling in turn),
+    and either ``url`` with ``headers`` or ``replay``.  Rows are the raw JSON text of
+    each match, to be parsed with ``from_json`` and the match schema."""
 
     @classmethod
     def name(cls) -> str:
@@ -187,19 +189,22 @@ class MatchFeedReader(DataSourceReader):
 
     def partitions(self) -> list[InputPartition]:
         ids = [int(c) for c in self.options["competitions"].split(",") if c.strip()]
-        return [InputPartition(c) for c in ids]
+        cap = int(self.options.get("max_partitions", 0)) or len(ids)
+        groups = [ids[i::cap] for i in range(min(cap, len(ids)))]
+        return [InputPartition(tuple(group)) for group in groups]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
-        competition = partition.value
-        if "replay" in self.options:
-            fetch = replay_fetch(self.options["replay"], str(competition), "matches")
-        else:
-            fetch = http_fetch(
-                f"{self.options['url'].rstrip('/')}/competitions/{competition}/matches", _headers(self.options)
-            )
-        for match in page_through(fetch, {}, "matches"):
-            yield (competition, json.dumps(match))
-        time.sleep(float(self.options.get("pause_seconds", 0)))
+        pause = float(self.options.get("pause_seconds", 0))
+        for competition in partition.value:
+            if "replay" in self.options:
+                fetch = replay_fetch(self.options["replay"], str(competition), "matches")
+            else:
+                fetch = http_fetch(
+                    f"{self.options['url'].rstrip('/')}/competitions/{competition}/matches", _headers(self.options)
+                )
+            for match in page_through(fetch, {}, "matches"):
+                yield (competition, json.dumps(match))
+            time.sleep(pause)
 
 
 _SHIPPED: set[int] = set()

@@ -58,7 +58,13 @@ def test_trade_feed_reads_one_partition_per_symbol_and_day(spark, tmp_path):
 def test_match_feed_rows_parse_with_the_match_schema(spark, tmp_path):
     match = {"id": 5, "utcDate": "2026-01-28T22:00:00Z", "matchday": "1.0", "score": {"fullTime": {"home": "2"}}}
     _land(tmp_path, "2013", {None: {"matches": [match], "next_page_token": None}})
+    for other in (2014, 2015):
+        _land(tmp_path, str(other), {None: {"matches": [dict(match, id=other)], "next_page_token": None}})
     register_feeds(spark)
+    capped = (spark.read.format("match_feed").option("competitions", "2013,2014,2015")
+              .option("max_partitions", "2").option("replay", str(tmp_path)).load())
+    assert capped.rdd.getNumPartitions() == 2
+    assert sorted(r.competition_id for r in capped.collect()) == [2013, 2014, 2015]
     df = spark.read.format("match_feed").option("competitions", "2013").option("replay", str(tmp_path)).load()
     parsed = df.select(F.from_json("match", RAW_MATCH).alias("m")).select("m.*")
     row = parsed.first()
