@@ -86,13 +86,15 @@ def upsert(
     """
     spark = batch.sparkSession
     keys = list(keys)
-    if has_null_key(batch, keys):
-        raise RejectedBatch(f"batch has a null key in {keys}")
     if order is not None:
         batch = latest_per_key(batch, keys, order)
     rows = _materialize(align_to_schema(batch, schema))
     if rows.isEmpty():
         return 0
+    # Checked on the materialized rows, so the batch is computed once; a null key
+    # survives the per-key grouping as its own group.
+    if has_null_key(rows, keys):
+        raise RejectedBatch(f"batch has a null key in {keys}")
     if order is None and has_repeated_key(rows, keys):
         raise RejectedBatch(f"batch repeats a key in {keys} and no ordering column was given")
     if isinstance(target, KeyedTable):
