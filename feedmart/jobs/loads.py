@@ -223,7 +223,9 @@ SELECT symbol,
 FROM m
 """
 
-_FLAGGED = f"""
+# CTEs shared by the load statements: every landed trade with its normalized time
+# n, its symbol's stored mark and its exchange name, and those past the mark.
+FLAGGED_FETCH_SQL = f"""
 flagged AS (
     SELECT r.*, {normalized_time_sql('r.t')} AS n, m.mark, e.exchange_name
     FROM raw_trades r
@@ -236,12 +238,12 @@ after AS (
 )"""
 
 INCREMENTAL_FILTER_SQL = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_FETCH_SQL}
 SELECT i, symbol, t, x, p, s, c, z, u, load_id, fetched_at FROM after
 """
 
 ASSIGN_RECORD_ID_SQL = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_FETCH_SQL}
 SELECT (SELECT max(record_id) FROM stored_trades)
          + row_number() OVER (ORDER BY n, symbol, exchange_name, p, s) AS record_id,
        symbol, n AS timestamp, exchange_name AS exchange, p AS price, s AS size
@@ -249,7 +251,7 @@ FROM flagged WHERE exchange_name IS NOT NULL
 """
 
 TRADE_LOAD_COUNTS_SQL = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_FETCH_SQL}
 SELECT symbol,
        count(*) AS fetched_count,
        count(*) FILTER (WHERE CASE WHEN mark IS NULL THEN n >= '{DEFAULT_TRADE_START}' ELSE n > mark END)
@@ -262,7 +264,7 @@ FROM flagged GROUP BY symbol
 """
 
 TRADES_LOAD_SQL = f"""
-WITH {_FLAGGED}
+WITH {FLAGGED_FETCH_SQL}
 SELECT (SELECT max(record_id) FROM stored_trades)
          + row_number() OVER (ORDER BY n, symbol, exchange_name, p, s) AS record_id,
        symbol, n AS timestamp, exchange_name AS exchange, p AS price, s AS size

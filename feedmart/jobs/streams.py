@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedmart.jobs.loads import _FLAGGED, MATCHES_LOAD_SQL, match_store, trade_store
+from feedmart.jobs.loads import FLAGGED_FETCH_SQL, MATCHES_LOAD_SQL, match_store, trade_store
 from feedmart.jobs.sqlparts import date_sql, hour_sql, mean_sql
 from feedmart.jobs.tables import open_tables
 from feedmart.schemas import DEFAULT_TRADE_START
@@ -86,7 +86,7 @@ def stream_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 # stored mark and the latest valid trade of the symbol's earlier landings.
 
 _LANDING_MARKS = f"""
-WITH {_FLAGGED},
+WITH {FLAGGED_FETCH_SQL},
 per_landing AS (
     SELECT symbol, fetched_at, load_id,
            max(max(n)) OVER (PARTITION BY symbol ORDER BY fetched_at, load_id
