@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.jobs.loads import FLAGGED_FETCH_SQL, MATCHES_LOAD_SQL, match_store, trade_store
-from feedmart.jobs.sqlparts import date_sql, hour_sql, mean_sql
+from feedmart.jobs.sqlparts import date_sql, mean_sql
+from feedmart.jobs.trade_summaries import hourly_sql
 from feedmart.jobs.tables import open_tables
 from feedmart.schemas import DEFAULT_TRADE_START
 from feedmart.plans.trade_store import TradeStore
@@ -129,18 +130,7 @@ GROUP BY 1
 
 STREAM_HOURLY_EXCHANGE_METRICS_SQL = f"""
 WITH store AS ({_STORE_AFTER_STREAM}),
-hourly AS (
-    SELECT {hour_sql('timestamp')} AS trade_hour,
-           exchange,
-           count(*) AS trade_count,
-           CAST(sum(size) AS BIGINT) AS total_volume,
-           CAST(sum(sum(size)) OVER (PARTITION BY {hour_sql('timestamp')}) AS BIGINT) AS total_volume_all_exchanges,
-           {mean_sql('price')} AS avg_price,
-           min(price) AS min_price,
-           max(price) AS max_price
-    FROM store
-    GROUP BY 1, 2
-)
+hourly AS ({hourly_sql([], "store")})
 SELECT trade_hour, exchange, trade_count, total_volume, total_volume_all_exchanges,
        avg_price, min_price, max_price,
        CAST(sum(total_volume) OVER (PARTITION BY exchange ORDER BY trade_hour

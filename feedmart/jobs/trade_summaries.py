@@ -140,33 +140,35 @@ FROM stored_trades
 GROUP BY 1, 2
 """
 
-HOURLY_EXCHANGE_STATS_SQL = f"""
-SELECT {hour_sql('timestamp')} AS trade_hour,
-       exchange,
-       count(*) AS trade_count,
-       CAST(sum(size) AS BIGINT) AS total_volume,
-       CAST(sum(sum(size)) OVER (PARTITION BY {hour_sql('timestamp')}) AS BIGINT) AS total_volume_all_exchanges,
-       {mean_sql('price')} AS avg_price,
-       min(price) AS min_price,
-       max(price) AS max_price
-FROM stored_trades
-GROUP BY 1, 2
-"""
-
-HOURLY_EXCHANGE_STATS_BY_SYMBOL_SQL = f"""
-SELECT symbol,
-       {hour_sql('timestamp')} AS trade_hour,
-       exchange,
-       count(*) AS trade_count,
-       CAST(sum(size) AS BIGINT) AS total_volume,
-       CAST(sum(sum(size)) OVER (PARTITION BY symbol, {hour_sql('timestamp')}) AS BIGINT)
-           AS total_volume_all_exchanges,
-       {mean_sql('price')} AS avg_price,
-       min(price) AS min_price,
-       max(price) AS max_price
-FROM stored_trades
-GROUP BY 1, 2, 3
-"""
+def hourly_sql(keys: list[str], source: str = "stored_trades") -> str:
+    """Per hour and exchange (and ``keys``), with the hour's total joined back from a per-hour sum."""
+    key_cols = "".join(f"{k}, " for k in keys)
+    return f"""
+WITH per_exchange AS (
+    SELECT {key_cols}{hour_sql('timestamp')} AS trade_hour,
+           exchange,
+           count(*) AS trade_count,
+           CAST(sum(size) AS BIGINT) AS total_volume,
+           {mean_sql('price')} AS avg_price,
+           min(price) AS min_price,
+           max(price) AS max_price
+    FROM {source}
+    GROUP BY ALL
+),
+per_hour AS (
+    SELECT {key_cols}trade_hour, CAST(sum(total_volume) AS BIGINT) AS total_volume_all_exchanges
+    FROM per_exchange
+    GROUP BY ALL
+)
+SELECT {key_cols}trade_hour, exchange, trade_count, total_volume, total_volume_all_exchanges,
+       avg_price, min_price, max_price
+FROM per_exchange JOIN per_hour USING ({key_cols}trade_hour)
+"""
+
+
+HOURLY_EXCHANGE_STATS_SQL = hourly_sql([])
+
+HOURLY_EXCHANGE_STATS_BY_SYMBOL_SQL = hourly_sql(["symbol"])
 
 HOURLY_EXCHANGE_SHARE_SQL = f"""
 SELECT trade_hour, exchange, total_volume, trade_count,
