@@ -104,3 +104,61 @@ def test_exact_mean_does_not_depend_on_partitioning(spark):
         assert m == float(sum(values)) / len(values) or math.isclose(m, float(sum(values) / len(values)), rel_tol=1e-15)
     with_nan = spark.createDataFrame([(1, 1.0), (1, float("nan"))], "k int, price double")
     assert math.isnan(with_nan.groupBy("k").agg(exact_mean("price")).first()[1])
+
+
+def _bfs_reached(rows):
+    """Plain-Python token following: pages reached from each request's first pages."""
+    by_token: dict[tuple, set] = {}
+    nxt: dict[tuple, set] = {}
+    starts = set()
+    for request, page, token, next_token in rows:
+        if token is None:
+            starts.add((request, page))
+        else:
+            by_token.setdefault((request, token), set()).add(page)
+        if next_token is not None:
+            nxt.setdefault((request, page), set()).add(next_token)
+    seen, todo = set(starts), list(starts)
+    while todo:
+        request, page = todo.pop()
+        for token in nxt.get((request, page), ()):
+            for target in by_token.get((request, token), ()):
+                if (request, target) not in seen:
+                    seen.add((request, target))
+                    todo.append((request, target))
+    return seen
+
+
+@pytest.mark.parametrize("seed", [11, 12, 13])
+def test_token_following_matches_breadth_first_search(spark, seed):
+    from feedmart.sources.pages import reached_pages
+
+    rng = random.Random(seed)
+    rows = []
+    for request in range(40):
+        pages = rng.randrange(1, 30)
+        tokens = [None] + [f"t{request}_{k}" for k in range(1, pages)]
+        for page in range(pages):
+            token = tokens[page] if rng.random() > 0.05 else rng.choice(tokens)  # made-up odd pages
+            nxt = tokens[page + 1] if page + 1 < pages else None
+            roll = rng.random()
+            if roll < 0.05:
+                nxt = f"lost{request}"  # a next page that never landed
+            elif roll < 0.1:
+                nxt = rng.choice(tokens[1:] or [None])  # a jump, possibly back: a cycle
+            rows.append((request, page + 1, token, nxt))
+    df = spark.createDataFrame(rows, "request_id bigint, page_no int, page_token string, next_page_token string")
+    got = {(r.request_id, r.page_no) for r in reached_pages(df).collect()}
+    assert got == _bfs_reached(rows)
+
+
+def test_dense_numbering_matches_a_sort(spark):
+    from feedmart.operators.sequence import number_rows
+
+    rng = random.Random(5)
+    rows = [(rng.randrange(0, 50), rng.choice("abc")) for _ in range(3000)]  # many exact ties
+    df = spark.createDataFrame(rows, "k int, s string")
+    for parts in (1, 7, 64):
+        got = number_rows(df.repartition(13), ["k", "s"], name="pos", start=100, partitions=parts).collect()
+        assert sorted(r.pos for r in got) == list(range(101, 101 + len(rows)))
+        assert [(r.k, r.s) for r in sorted(got, key=lambda r: r.pos)] == sorted(rows)
