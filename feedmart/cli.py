@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder holding <table>.parquet inputs")
-    parser.add_argument("--out", help="write the result here as Parquet (overwriting)")
+    parser.add_argument("--out", help="write the result here as Parquet (a path that does not exist yet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     jobs = available_jobs()
@@ -49,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"feedmart-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = jobs[args.job](spark, args.tables_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         print(f"{args.job}: {result.count()} rows")
 

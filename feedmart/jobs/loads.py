@@ -24,7 +24,7 @@ from feedmart.schemas import DEFAULT_TRADE_START, MATCH_STORE, TRADE_STORE
 from feedmart.session import new_work_dir
 from feedmart.sinks import derived
 from feedmart.plans.trade_store import MARKS_SCHEMA, TradeStore
-from feedmart.sinks.keyed import KeyedTable
+from feedmart.sinks.keyed import KeyedTable, PartitionedTable
 from feedmart.sinks.tables import VersionedTable
 from feedmart.sinks.writes import upsert, write_append as append_rows, write_overwrite as overwrite_table
 
@@ -107,12 +107,12 @@ def refresh_touched_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily summary kept current after an incremental load by rewriting only the days that gained trades."""
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     store = trade_store(spark, tables_dir, "touched-days")
-    daily_path = f"{store.root}-daily"
-    L.build_daily_table(store.read(spark), daily_path)
+    daily = PartitionedTable(f"{store.root}-daily")
+    L.build_daily_table(store.read(spark), daily)
     result = L.load_trades(raw, codes, store)
     if result.rows is not None:
-        L.refresh_touched_days(store.read(spark), result.rows, daily_path)
-    return L.read_daily_table(spark, daily_path)
+        L.refresh_touched_days(store.read(spark), result.rows, daily)
+    return L.read_daily_table(spark, daily)
 
 
 def refresh_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,7 +74,7 @@ def unknown_exchange_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     rejected = C.unknown_exchange_trades(raw.select("i", "symbol", "t", "x", "p", "s", "load_id"), codes)
     path = f"{new_work_dir(spark, 'quarantine')}/unknown_exchange_trades"
-    rejected.write.mode("overwrite").parquet(path)
+    rejected.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

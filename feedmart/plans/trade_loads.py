@@ -36,6 +36,7 @@ from feedmart.plans.trade_store import TradeStore, segment_marks
 from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
 from feedmart.session import checkpoint_root
 from feedmart.sinks.derived import Derived, refresh_derived_tables
+from feedmart.sinks.keyed import PartitionedTable
 from feedmart.sinks.tables import VersionedTable
 
 # Order in which new trades receive their record ids.
@@ -286,16 +287,18 @@ def _day_ranges(days: list) -> list[tuple[str, str]]:
     return [(a.isoformat(), (b + dt.timedelta(days=1)).isoformat()) for a, b in ranges]
 
 
-def build_daily_table(store_rows: DataFrame, path: str) -> None:
-    """Write the daily summary partitioned by ``trade_date`` (used before touched-day refreshes)."""
-    S.daily_trade_stats(store_rows).write.mode("overwrite").partitionBy("trade_date").parquet(path)
+def build_daily_table(store_rows: DataFrame, table: PartitionedTable) -> None:
+    """Write the daily summary as one partition per ``trade_date`` (before touched-day refreshes)."""
+    table.replace_partitions(S.daily_trade_stats(store_rows), F.col("trade_date"))
 
 
-def refresh_touched_days(store_rows: DataFrame, new_rows: DataFrame, path: str) -> list:
-    """Rewrite only the daily rows of days that gained trades; other days' files stay untouched.
+def refresh_touched_days(store_rows: DataFrame, new_rows: DataFrame, table: PartitionedTable) -> list:
+    """Rewrite only the daily rows of days that gained trades; other days keep their files.
 
     The touched days (one per calendar day the load spans) become text-range
     filters on ``timestamp``, which reach the Parquet scan as pushed filters.
+    The new version of the daily table points at fresh folders for those days and
+    at the existing folders for every other day.
     """
     days = [r[0] for r in new_rows.select(trade_date("timestamp").alias("d")).distinct().collect()]
     if not days:
@@ -303,15 +306,9 @@ def refresh_touched_days(store_rows: DataFrame, new_rows: DataFrame, path: str)
     cond = F.lit(False)
     for low, high in _day_ranges(days):
         cond = cond | ((F.col("timestamp") >= F.lit(low)) & (F.col("timestamp") < F.lit(high)))
-    touched = S.daily_trade_stats(store_rows.where(cond))
-    (
-        touched.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("trade_date")
-        .parquet(path)
-    )
+    table.replace_partitions(S.daily_trade_stats(store_rows.where(cond)), F.col("trade_date"))
     return sorted(days)
 
 
-def read_daily_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*S.DAILY_COLUMNS)
+def read_daily_table(spark: SparkSession, table: PartitionedTable) -> DataFrame:
+    return table.read(spark).select(*S.DAILY_COLUMNS)

@@ -1,17 +1,20 @@
-"""A keyed table stored in buckets of its key, upserted bucket by bucket.
-
-Rewriting a whole keyed table for every batch costs as much as the table.  Here
-rows live in buckets of consecutive keys (``floor(key / bucket_width)``); an
-upsert reads and rewrites only the buckets its batch touches.  Each version is a
-small JSON manifest naming, per bucket, the folder that holds its rows, so a new
-version points at the rewritten buckets and reuses every other bucket's folder
-unchanged.  Keys that grow over time (match ids, record ids) put updates into
-few recent buckets.
-
-A version becomes current when its manifest is created; the bucket folders are
-written before that, so a stop at any point leaves the previous version intact.
-The first upsert into a table with a ``base`` (a plain Parquet table) writes all
-of the base's buckets once.
+"""Tables replaced partition by partition: keyed tables and date-partitioned summaries.
+
+Rewriting a whole table to change a few partitions costs as much as the table,
+and overwriting partitions in place deletes files that earlier runs wrote.
+Here every version is a small JSON manifest naming, per partition value, the
+folder that holds that partition's rows.  Replacing partitions writes new
+folders for them only and a new manifest that reuses every other partition's
+folder unchanged, so untouched partitions are never rewritten or removed.
+
+A version becomes current when its manifest is created; the folders are written
+before that, so a stop at any point leaves the previous version intact.
+
+:class:`KeyedTable` keeps rows keyed by a numeric column in buckets of
+consecutive keys (``floor(key / bucket_width)``); an upsert rewrites only the
+buckets its batch touches.  Keys that grow over time (match ids, record ids)
+put updates into few recent buckets.  The first upsert into a table with a
+``base`` (a plain Parquet table) writes all of the base's buckets once.
 """
 
 from __future__ import annotations
@@ -26,21 +29,16 @@ from pyspark.sql import types as T
 from feedmart import fs
 from feedmart.sinks.tables import empty_frame
 
-_BUCKET = "__bucket"
+_PART = "__part"
 
 
-class KeyedTable:
-    """Rows keyed by the numeric column ``key``, bucketed by ``bucket_width`` consecutive keys."""
+class PartitionedTable:
+    """A table whose versions are manifests of partition folders."""
 
-    def __init__(self, root: str, key: str, bucket_width: int = 10_000, base: str | None = None):
+    def __init__(self, root: str, base: str | None = None):
         self.root = root.rstrip("/")
-        self.key = key
-        self.bucket_width = bucket_width
         self.base = base
 
-    def bucket(self) -> Column:
-        return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("long")
-
     def _manifest_names(self, spark: SparkSession) -> list[tuple[int, str]]:
         out = []
         for name in fs.list_names(spark, self.root):
@@ -49,7 +47,7 @@ class KeyedTable:
         return sorted(out)
 
     def manifest(self, spark: SparkSession) -> dict | None:
-        """The newest complete manifest, or None before the first upsert."""
+        """The newest complete manifest, or None before the first write."""
         for _, path in reversed(self._manifest_names(spark)):
             try:
                 return json.loads(fs.read_text(spark, path))
@@ -63,7 +61,7 @@ class KeyedTable:
     def read(self, spark: SparkSession, schema: T.StructType | None = None) -> DataFrame:
         current = self.manifest(spark)
         if current is not None:
-            paths = list(current["buckets"].values())
+            paths = list(current["parts"].values())
             if paths:
                 return spark.read.parquet(*paths)
             return empty_frame(spark, T.StructType.fromJson(current["schema"]))
@@ -73,27 +71,52 @@ class KeyedTable:
             raise FileNotFoundError(f"table {self.root} has no committed version")
         return empty_frame(spark, schema)
 
+    def partition_paths(self, spark: SparkSession) -> dict[str, str]:
+        """Partition value (as written in folder names) -> folder, for the current version."""
+        current = self.manifest(spark)
+        return dict(current["parts"]) if current else {}
+
+    def replace_partitions(self, df: DataFrame, partition: Column) -> str:
+        """Make ``df`` the whole content of the partitions it has rows in (by ``partition``).
+
+        Other partitions keep their folders.  Returns the new version's folder.
+        """
+        spark = df.sparkSession
+        parts = self.partition_paths(spark)
+        names = self._manifest_names(spark)
+        seq = names[-1][0] + 1 if names else 1
+        folder = f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
+        df.withColumn(_PART, partition.cast("string")).write.mode("errorifexists").partitionBy(_PART).parquet(folder)
+        for name in fs.list_names(spark, folder):
+            if name.startswith(f"{_PART}="):
+                parts[name.split("=", 1)[1]] = f"{folder}/{name}"
+        manifest = {"version": seq, "schema": json.loads(df.schema.json()), "parts": parts}
+        fs.create_text(spark, f"{self.root}/m{seq:010d}.json", json.dumps(manifest))
+        return folder
+
+
+class KeyedTable(PartitionedTable):
+    """Rows keyed by the numeric column ``key``, bucketed by ``bucket_width`` consecutive keys."""
+
+    def __init__(self, root: str, key: str, bucket_width: int = 10_000, base: str | None = None):
+        super().__init__(root, base)
+        self.key = key
+        self.bucket_width = bucket_width
+
+    def bucket(self) -> Column:
+        return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("long")
+
     def merge(self, rows: DataFrame, keys: list[str], schema: T.StructType) -> None:
         """Replace or insert ``rows`` (one per key, already in ``schema``) in the touched buckets."""
         spark = rows.sparkSession
-        current = self.manifest(spark)
-        touched = sorted(r[0] for r in rows.select(self.bucket().alias(_BUCKET)).distinct().collect())
-        if current is None:
+        parts = self.partition_paths(spark)
+        touched = sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
+        if self.manifest(spark) is None:
             old = self.read(spark, schema)
-            buckets: dict[str, str] = {}
         else:
-            buckets = dict(current["buckets"])
-            paths = [buckets[str(b)] for b in touched if str(b) in buckets]
+            paths = [parts[str(b)] for b in touched if str(b) in parts]
             old = spark.read.parquet(*paths) if paths else empty_frame(spark, schema)
         kept = old.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]).join(
             rows.select(*keys), keys, "left_anti"
         )
-        new = kept.unionByName(rows).withColumn(_BUCKET, self.bucket())
-        seq = (self._manifest_names(spark)[-1][0] + 1) if self._manifest_names(spark) else 1
-        folder = f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
-        new.write.mode("errorifexists").partitionBy(_BUCKET).parquet(folder)
-        for name in fs.list_names(spark, folder):
-            if name.startswith(f"{_BUCKET}="):
-                buckets[name.split("=", 1)[1]] = f"{folder}/{name}"
-        manifest = {"version": seq, "schema": json.loads(schema.json()), "buckets": buckets}
-        fs.create_text(spark, f"{self.root}/m{seq:010d}.json", json.dumps(manifest))
+        self.replace_partitions(kept.unionByName(rows), self.bucket())

@@ -265,11 +265,11 @@ def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     kv = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
     table = KeyedTable(str(tmp_path / "keyed"), "id", bucket_width=10)
     upsert(spark.createDataFrame([(1, "a"), (2, "b"), (25, "c")], kv), table, kv, ["id"])
-    first = table.manifest(spark)["buckets"]
+    first = table.partition_paths(spark)
     assert sorted(first) == ["0", "2"]
     batch = spark.createDataFrame([(2, "B"), (3, "new")], kv)
     upsert(batch, table, kv, ["id"])
-    second = table.manifest(spark)["buckets"]
+    second = table.partition_paths(spark)
     assert second["2"] == first["2"] and second["0"] != first["0"]
     want = [(1, "a"), (2, "B"), (3, "new"), (25, "c")]
     assert sorted(tuple(r) for r in table.read(spark).collect()) == want

@@ -187,24 +187,22 @@ def test_match_stream_with_restart_equals_one_load(spark, small, tmp_path):
 
 
 def test_touched_day_refresh_leaves_other_days_files_alone(spark, small, tmp_path):
-    import os
+    from feedmart.sinks.keyed import PartitionedTable
 
     raw = spark.read.parquet(f"{small}/raw_trades.parquet")
     codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
     store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
-    daily = str(tmp_path / "daily")
+    daily = PartitionedTable(str(tmp_path / "daily"))
     L.build_daily_table(store.read(spark), daily)
-
-    def files():
-        return {d: sorted(os.listdir(os.path.join(daily, d))) for d in os.listdir(daily) if d.startswith("trade_date=")}
-
-    before = files()
+    before = daily.partition_paths(spark)
     result = L.load_trades(raw.where(F.col("load_id") == raw.agg(F.max("load_id")).first()[0]), codes, store)
-    touched = {f"trade_date={d}" for d in L.refresh_touched_days(store.read(spark), result.rows, daily)}
-    after = files()
+    touched = {str(d) for d in L.refresh_touched_days(store.read(spark), result.rows, daily)}
+    after = daily.partition_paths(spark)
     assert touched and set(before) - touched
     for day in set(before) - touched:
         assert after[day] == before[day]
+    for day in touched & set(before):
+        assert after[day] != before[day]
     assert sorted(L.read_daily_table(spark, daily).collect()) == sorted(S.daily_trade_stats(store.read(spark)).collect())
 
 
