@@ -32,16 +32,6 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(status.getPath()) for status in statuses) if statuses else []
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create (or replace) a small text file, used for commit markers."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that must not exist yet; creating it is the commit of what it names."""
     fs, jpath = _fs_and_path(spark, path)
