@@ -9,6 +9,7 @@ The package is organised by role:
 * ``plans``      composite dataflows (trade cleaning, summaries, loads, replication)
 * ``streaming``  the same loads driven by Structured Streaming
 * ``jobs``       ready-to-run entry points that read a folder of Parquet tables
+* ``cli``        a command-line runner for those jobs
 """
 
 __version__ = "0.1.0"
