@@ -3,7 +3,7 @@
 The package is organised by role:
 
 * ``functions``  column expressions (timestamp normalisation, number coercion)
-* ``operators``  DataFrame -> DataFrame building blocks (flatten, rename, join, windows)
+* ``operators``  DataFrame -> DataFrame building blocks (flatten, rename, lookup join, dense numbering)
 * ``sources``    readers for landed feed pages, lookups, stored tables and live feeds
 * ``sinks``      table writers (append, overwrite, keyed upsert, create-table-as)
 * ``plans``      composite dataflows (trade cleaning, summaries, loads, replication)

@@ -275,3 +275,25 @@ def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     assert sorted(tuple(r) for r in table.read(spark).collect()) == want
     upsert(batch, table, kv, ["id"])
     assert sorted(tuple(r) for r in table.read(spark).collect()) == want
+
+
+def test_instants_do_not_depend_on_the_session_time_zone(spark):
+    from feedmart.functions.timestamps import parse_iso_date, parse_utc_instant
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        df = _one_column(spark, ["2026-01-28T22:00:00Z", "2026-01-28T22:00:00", "2026-03-09T00:20:58+01:00", None])
+        got = [r[0] for r in df.select(F.unix_seconds(parse_utc_instant("v"))).collect()]
+        times = [dt.datetime(2026, 1, 28, 22, tzinfo=dt.timezone.utc)] * 2 + [
+            dt.datetime(2026, 3, 8, 23, 20, 58, tzinfo=dt.timezone.utc)
+        ]
+        assert got == [int(t.timestamp()) for t in times] + [None]
+        normalized = _one_column(spark, ["2026-03-06T02:00:00.5+02:00"]).select(ns_utc_text("v")).first()[0]
+        assert normalized == "2026-03-06T00:00:00.500000000Z"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    with pytest.raises(Exception, match="unparseable"):
+        _one_column(spark, ["yesterday"]).select(parse_utc_instant("v")).collect()
+    with pytest.raises(Exception, match="unparseable"):
+        _one_column(spark, ["2026-13-45"]).select(parse_iso_date("v")).collect()
