@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedmart.plans.match_loads import load_matches
+from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.tables import VersionedTable
 
 
@@ -21,10 +22,11 @@ def start_match_stream(
     landing: str,
     schema,
     competitions: DataFrame | None,
-    store: VersionedTable,
+    store: KeyedTable | VersionedTable,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the match-load stream over the landing folder (or file) ``landing``."""
     reader = spark.readStream.schema(schema)
@@ -36,5 +38,5 @@ def start_match_stream(
         load_matches(batch, competitions, store)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()

@@ -157,11 +157,14 @@ def start_trade_stream(
     start: str = DEFAULT_TRADE_START,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    interval: str = "1 minute",
 ) -> StreamingQuery:
     """Start the trade-load stream over the landing folder (or file) ``landing``.
 
     ``available_now`` processes what has landed and stops; otherwise the query
-    keeps running and picks up new landings every trigger.
+    keeps running and picks up new landings every ``interval``.  Set
+    ``max_files_per_trigger`` to 1 when each landing is one file to load exactly
+    one landing per trigger.
     """
     reader = spark.readStream.schema(RAW_TRADES)
     if max_files_per_trigger:
@@ -172,7 +175,7 @@ def start_trade_stream(
         load_landings(batch, codes, store, summaries, start)
 
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
     return writer.start()
 
 
