@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -291,3 +292,28 @@ def test_load_result_accounts_for_every_fetched_row(spark, small, tmp_path):
     ).first()
     assert (result.fetched, result.after_mark, result.unknown_exchange, result.written) == tuple(counts)
     assert result.written == result.after_mark - result.unknown_exchange
+
+
+def test_one_landing_per_trigger(spark, small, tmp_path):
+    raw = spark.read.parquet(f"{small}/raw_trades.parquet")
+    codes = spark.read.parquet(f"{small}/exchange_codes.parquet")
+    loads = sorted(r[0] for r in raw.select("load_id").distinct().collect())
+    cuts = [loads[0], loads[len(loads) // 3], loads[2 * len(loads) // 3], loads[-1] + 1]
+    written = tmp_path / "written"
+    for n, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        raw.where((F.col("load_id") >= low) & (F.col("load_id") < high)).coalesce(1).write.parquet(str(written / f"{n}"))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for n in range(3):
+        (path,) = (written / f"{n}").glob("*.parquet")
+        (landing / f"landing-{n}.parquet").write_bytes(path.read_bytes())
+        time.sleep(1.1)  # distinct modification times, so files are picked up in landing order
+    store = TradeStore(str(tmp_path / "store"), base=f"{small}/stored_trades.parquet")
+    start_trade_stream(
+        spark, str(landing), codes, store, str(tmp_path / "checkpoint"), max_files_per_trigger=1
+    ).awaitTermination()
+    assert len(store.segments(spark)) == 3
+    want = brute_force_loads(
+        raw.toPandas(), codes.toPandas(), spark.read.parquet(f"{small}/stored_trades.parquet").toPandas()
+    )
+    assert sorted(tuple(r) for r in appended_rows(spark, store).collect()) == sorted(want)
