@@ -86,6 +86,12 @@ def union_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shaping.union_batches(records, from_pages)
 
 
+def repeated_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol: landed records repeated within a landing and records that landed again later."""
+    (raw,) = open_tables(spark, tables_dir, "raw_trades")
+    return C.repeated_trade_report(raw)
+
+
 _KNOWN = "x IN (SELECT exchange_code FROM exchange_codes)"
 
 NORMALIZE_NS_TIMESTAMP_SQL = f"SELECT t, {normalized_time_sql('t')} AS timestamp FROM raw_trades"
@@ -132,3 +138,19 @@ UNION ALL
 SELECT symbol, tr.c, tr.i, tr.p, tr.s, tr.t, tr.x, tr.z, tr.u
 FROM (SELECT symbol, unnest(trades) AS tr FROM trade_pages)
 """
+
+REPEATED_TRADE_REPORT_SQL = """
+WITH per_record AS (
+    SELECT symbol, i, t, x, p, s,
+           count(*) - count(DISTINCT load_id) AS extra,
+           count(DISTINCT load_id) AS landings
+    FROM raw_trades
+    GROUP BY ALL
+)
+SELECT symbol,
+       count(*) AS distinct_records,
+       CAST(sum(extra) AS BIGINT) AS repeated_in_landing,
+       CAST(sum(landings - 1) AS BIGINT) AS landed_again
+FROM per_record
+GROUP BY symbol
+"""

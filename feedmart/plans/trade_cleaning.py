@@ -68,3 +68,24 @@ def clean_trades(raw: DataFrame, codes: DataFrame, keep: tuple[str, ...] = (), o
 def sort_by_time(cleaned: DataFrame, name: str = "pos") -> DataFrame:
     """Number cleaned trades 1..n in time order, exposing the position as column ``name``."""
     return number_rows(cleaned, [F.col(c) for c in TIME_ORDER], name=name)
+
+
+def repeated_trade_report(raw: DataFrame) -> DataFrame:
+    """Per symbol: landed records repeated within a landing and records that landed again later.
+
+    Trades are never deduplicated (the feed's id is not stable and equal trades are
+    real), so this only reports.  A record is its (i, t, x, p, s).
+    ``repeated_in_landing``: extra copies of a record within one landing.
+    ``landed_again``: landings after the first that carry a record.  Both come from
+    map-side-combined aggregates, so a symbol holding most records stays spread.
+    """
+    record = ["symbol", "i", "t", "x", "p", "s"]
+    per_landing = raw.groupBy(*record, "load_id").agg(F.count(F.lit(1)).alias("__copies"))
+    per_record = per_landing.groupBy(*record).agg(
+        F.sum(F.col("__copies") - 1).alias("__extra"), F.count(F.lit(1)).alias("__landings")
+    )
+    return per_record.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.sum("__extra").cast("long").alias("repeated_in_landing"),
+        F.sum(F.col("__landings") - 1).cast("long").alias("landed_again"),
+    )

@@ -65,6 +65,7 @@ CASES = {
     "sort_by_time": (cleaning_jobs.sort_by_time, cleaning_jobs.SORT_BY_TIME_SQL),
     "unknown_exchange_trades": (cleaning_jobs.unknown_exchange_trades, cleaning_jobs.UNKNOWN_EXCHANGE_TRADES_SQL),
     "union_batches": (cleaning_jobs.union_batches, cleaning_jobs.UNION_BATCHES_SQL),
+    "repeated_trade_report": (cleaning_jobs.repeated_trade_report, cleaning_jobs.REPEATED_TRADE_REPORT_SQL),
     "scan_trades": (page_jobs.scan_trades, page_jobs.SCAN_TRADES_SQL),
     "split_date_range": (page_jobs.split_date_range, page_jobs.SPLIT_DATE_RANGE_SQL),
     "page_chain_report": (page_jobs.page_chain_report, page_jobs.PAGE_CHAIN_REPORT_SQL),
