@@ -105,6 +105,17 @@ def replay_fetch(folder: str, partition_key: str, items: str) -> Fetch:
     return fetch
 
 
+def _paced(fetch: Fetch, pause: float) -> Fetch:
+    """``fetch`` that waits ``pause`` seconds after each call."""
+
+    def paced(params: dict) -> dict:
+        page = fetch(params)
+        time.sleep(pause)
+        return page
+
+    return paced
+
+
 def _headers(options: dict) -> dict[str, str]:
     """Request headers whose values come from the executor environment variables named in ``headers``."""
     return {header: os.environ[variable] for header, variable in json.loads(options.get("headers", "{}")).items()}
@@ -125,7 +136,8 @@ def utc_days(start: str, end: str) -> list[tuple[str, str]]:
 class TradeFeedDataSource(DataSource):
     """Options: ``symbols`` (comma separated), ``start``, ``end`` - or ``symbol_days``, an
     explicit comma-separated list of ``SYMBOL_yyyy-MM-dd`` (for backfills of given days) -
-    and either ``url`` with ``headers`` or ``replay`` (a folder of landed responses)."""
+    ``pause_seconds`` between page calls, and either ``url`` with ``headers`` or
+    ``replay`` (a folder of landed responses)."""
 
     @classmethod
     def name(cls) -> str:
@@ -160,6 +172,9 @@ class TradeFeedReader(DataSourceReader):
             fetch = replay_fetch(self.options["replay"], f"{symbol}_{lo[:10]}", "trades")
         else:
             fetch = http_fetch(f"{self.options['url'].rstrip('/')}/{symbol}/trades", _headers(self.options))
+        pause = float(self.options.get("pause_seconds", 0))
+        if pause:
+            fetch = _paced(fetch, pause)
         params = {"start": lo, "end": hi, "limit": int(self.options.get("limit", 10000))}
         for trade in page_through(fetch, params, "trades"):
             yield (symbol, *[trade.get(f) for f in TRADE_FIELDS])

@@ -101,3 +101,14 @@ def test_landed_json_responses(spark, tmp_path):
     row = clean_matches(raw).first()
     assert (row.id, row.matchday, row.hometeam_id, row.hometeam_name, row.score_fulltime_home) == (9, 3, 1766, "Équipe", 2)
     assert (row.season_winner_id, row.score_penalties_home) == ("5", None)
+
+
+def test_paced_fetch_waits_after_each_call():
+    import time
+
+    from feedmart.sources.feeds import _paced
+
+    pages = _pages()
+    start = time.perf_counter()
+    got = [t["i"] for t in page_through(_paced(lambda q: pages[q.get("page_token")], 0.05), {}, "trades")]
+    assert got == [1, 2, 3] and time.perf_counter() - start >= 0.15
