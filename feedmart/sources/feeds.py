@@ -105,7 +105,7 @@ def replay_fetch(folder: str, partition_key: str, items: str) -> Fetch:
     return fetch
 
 
-def _paced(fetch: Fetch, pause: float) -> Fetch:
+def paced_fetch(fetch: Fetch, pause: float) -> Fetch:
     """``fetch`` that waits ``pause`` seconds after each call."""
 
     def paced(params: dict) -> dict:
@@ -174,7 +174,7 @@ class TradeFeedReader(DataSourceReader):
             fetch = http_fetch(f"{self.options['url'].rstrip('/')}/{symbol}/trades", _headers(self.options))
         pause = float(self.options.get("pause_seconds", 0))
         if pause:
-            fetch = _paced(fetch, pause)
+            fetch = paced_fetch(fetch, pause)
         params = {"start": lo, "end": hi, "limit": int(self.options.get("limit", 10000))}
         for trade in page_through(fetch, params, "trades"):
             yield (symbol, *[trade.get(f) for f in TRADE_FIELDS])

@@ -106,9 +106,9 @@ def test_landed_json_responses(spark, tmp_path):
 def test_paced_fetch_waits_after_each_call():
     import time
 
-    from feedmart.sources.feeds import _paced
+    from feedmart.sources.feeds import paced_fetch
 
     pages = _pages()
     start = time.perf_counter()
-    got = [t["i"] for t in page_through(_paced(lambda q: pages[q.get("page_token")], 0.05), {}, "trades")]
+    got = [t["i"] for t in page_through(paced_fetch(lambda q: pages[q.get("page_token")], 0.05), {}, "trades")]
     assert got == [1, 2, 3] and time.perf_counter() - start >= 0.15
