@@ -71,6 +71,11 @@ def align_to_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.fit_to_store(M.clean_matches(_raw(spark, tables_dir)))
 
 
+def match_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per match and fetch: status and full-time score, and when the match first showed FINISHED."""
+    return M.match_status_history(_raw(spark, tables_dir))
+
+
 def scan_competitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The competition list as returned."""
     (competitions,) = open_tables(spark, tables_dir, "competitions")
@@ -222,3 +227,16 @@ COMPETITION_IDS_SQL = "SELECT id FROM competitions"
 SCAN_TABLE_SQL = "SELECT * FROM stored_matches"
 
 SCAN_SQL_SQL = MATCHES_PER_COMPETITION
+
+MATCH_STATUS_HISTORY_SQL = f"""
+WITH per_fetch AS (
+    SELECT id, fetched_at, min(status) AS status,
+           min({_whole_sql(_FLAT["score_fullTime_home"], "score_fullTime_home")}) AS score_fulltime_home,
+           min({_whole_sql(_FLAT["score_fullTime_away"], "score_fullTime_away")}) AS score_fulltime_away
+    FROM raw_matches
+    GROUP BY id, fetched_at
+)
+SELECT id, fetched_at, status, score_fulltime_home, score_fulltime_away,
+       min(fetched_at) FILTER (WHERE status = 'FINISHED') OVER (PARTITION BY id) AS first_finished_at
+FROM per_fetch
+"""

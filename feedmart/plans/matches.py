@@ -89,3 +89,22 @@ def match_batch(raw: DataFrame, competitions: DataFrame | None = None) -> DataFr
     """The batch a match load upserts: listed competitions only, latest record per id, store layout."""
     selected = raw if competitions is None else matches_of_listed_competitions(raw, competitions)
     return fit_to_store(clean_matches(latest_per_match(selected)))
+
+
+def match_status_history(raw: DataFrame) -> DataFrame:
+    """Per match and fetch: status and full-time score, and when the match first showed FINISHED.
+
+    Copies of one fetch (same id and ``fetched_at``) count once.  Both steps are
+    aggregates combined map-side, so a match fetched very often stays cheap.
+    """
+    per_fetch = raw.groupBy("id", "fetched_at").agg(
+        F.min("status").alias("status"),
+        F.min(whole_number(F.col("score.fullTime.home"), "score.fullTime.home")).alias("score_fulltime_home"),
+        F.min(whole_number(F.col("score.fullTime.away"), "score.fullTime.away")).alias("score_fulltime_away"),
+    )
+    finished = per_fetch.groupBy("id").agg(
+        F.min(F.when(F.col("status") == "FINISHED", F.col("fetched_at"))).alias("first_finished_at")
+    )
+    return per_fetch.join(finished, "id").select(
+        "id", "fetched_at", "status", "score_fulltime_home", "score_fulltime_away", "first_finished_at"
+    )

@@ -77,6 +77,7 @@ CASES = {
     "parse_date": (match_jobs.parse_date, match_jobs.PARSE_DATE_SQL),
     "clean_matches": (match_jobs.clean_matches, match_jobs.CLEAN_MATCHES_SQL),
     "align_to_schema": (match_jobs.align_to_schema, match_jobs.ALIGN_TO_SCHEMA_SQL),
+    "match_status_history": (match_jobs.match_status_history, match_jobs.MATCH_STATUS_HISTORY_SQL),
     "scan_competitions": (match_jobs.scan_competitions, match_jobs.SCAN_COMPETITIONS_SQL),
     "competition_ids": (match_jobs.competition_ids, match_jobs.COMPETITION_IDS_SQL),
     "scan_table": (match_jobs.scan_table, match_jobs.SCAN_TABLE_SQL),
