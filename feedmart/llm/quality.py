@@ -66,21 +66,22 @@ def metadata_view(source: str | None, lang: str | None, text: str) -> list[float
 
 @dataclass
 class Logistic:
-    """A logistic regression on standardized features and their squares."""
+    """A logistic regression on standardized features and, if asked for, their squares."""
 
     center: np.ndarray
     spread: np.ndarray
     weights: np.ndarray
+    squares: bool
 
     @staticmethod
-    def _expanded(rows: np.ndarray) -> np.ndarray:
-        return np.c_[rows, np.minimum(rows**2, 9), np.ones(len(rows))]
+    def _expanded(rows: np.ndarray, squares: bool) -> np.ndarray:
+        return np.c_[rows, np.minimum(rows**2, 9) if squares else rows[:, :0], np.ones(len(rows))]
 
     @classmethod
-    def fit(cls, rows: np.ndarray, wanted: np.ndarray, penalty: float = 1.0, steps: int = 25) -> Logistic:
+    def fit(cls, rows: np.ndarray, wanted: np.ndarray, squares: bool = True, penalty: float = 1.0, steps: int = 25) -> Logistic:
         """Newton's method; both classes weigh the same."""
         center, spread = rows.mean(axis=0), rows.std(axis=0) + 1e-3
-        x = cls._expanded(np.clip((rows - center) / spread, -6, 6))
+        x = cls._expanded(np.clip((rows - center) / spread, -6, 6), squares)
         share = wanted.mean()
         each = np.where(wanted > 0, 0.5 / max(share, 1e-6), 0.5 / max(1 - share, 1e-6))
         weights = np.zeros(x.shape[1])
@@ -89,11 +90,11 @@ class Logistic:
             slope = x.T @ (each * (p - wanted)) + penalty * weights
             curve = (x * (each * np.maximum(p * (1 - p), 1e-6))[:, None]).T @ x + penalty * np.eye(len(weights))
             weights = weights - np.linalg.solve(curve, slope)
-        return cls(center, spread, weights)
+        return cls(center, spread, weights, squares)
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Log odds."""
-        return np.clip(self._expanded(np.clip((rows - self.center) / self.spread, -6, 6)) @ self.weights, -30, 30)
+        return np.clip(self._expanded(np.clip((rows - self.center) / self.spread, -6, 6), self.squares) @ self.weights, -30, 30)
 
 
 def _probability(odds: np.ndarray) -> np.ndarray:
@@ -136,9 +137,9 @@ def co_train(
             free[chosen] = False
         models = [Logistic.fit(*k) for k in known]
     odds = [m.score(v[aside]) for m, v in zip(models, views, strict=True)]
-    calibration = tuple(Logistic.fit(o[:, None], labels[aside].astype(float)) for o in odds)
+    calibration = tuple(Logistic.fit(o[:, None], labels[aside].astype(float), squares=False, penalty=0.1) for o in odds)
     calibrated = np.stack([c.score(o[:, None]) for c, o in zip(calibration, odds, strict=True)], axis=1)
-    return CoTrained(*models, calibration, Logistic.fit(calibrated, labels[aside].astype(float)))
+    return CoTrained(*models, calibration, Logistic.fit(calibrated, labels[aside].astype(float), squares=False, penalty=0.1))
 
 
 def _views(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
