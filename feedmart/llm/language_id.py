@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import text_slices
+from feedmart.llm.texts import sampled_rows, text_slices
 
 WINDOW = 64
 UNITS = 8
@@ -154,18 +154,13 @@ def train(texts: list[str], languages: list[str], steps: int = 400, seed: int =
     return network
 
 
-def training_sample(docs: DataFrame, most_rows: int = 2_000, excerpt_chars: int = 256) -> tuple[list[str], list[str]]:
-    """Excerpts and languages of at most ``most_rows`` labelled rows, chosen by a hash of their id."""
-    chosen = F.xxhash64("doc_id", F.lit(1))
-    start = F.pmod(chosen, F.greatest(F.char_length("text") - excerpt_chars, F.lit(1))) + 1
-    rows = (
-        docs.where("text is not null and lang is not null and text != ''")
-        .orderBy(chosen, "text")
-        .select(F.substring("text", start.cast("int"), F.lit(excerpt_chars)).alias("text"), "lang")
-        .limit(most_rows)
-        .collect()
-    )
-    return [r["text"] for r in rows], [r["lang"] for r in rows]
+def training_sample(docs: DataFrame, about_rows: int = 2_000, excerpt_chars: int = 256) -> tuple[list[str], list[str]]:
+    """Excerpts and languages of about ``about_rows`` labelled rows, chosen by a hash of their id."""
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - excerpt_chars, F.lit(1))) + 1
+    excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars)).alias("text")
+    rows = sampled_rows(docs.where("lang is not null"), about_rows, seed=1).where("text != ''").select(excerpt, "lang").collect()
+    rows = sorted((r["text"], r["lang"]) for r in rows)
+    return [text for text, _ in rows], [lang for _, lang in rows]
 
 
 def language_of(text: Column, network: ByteNetwork) -> Column:

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.texts import sampled_rows
+
 TABLE_SLOTS = 16
 REPEATED_MARKS = re.compile(r"[^\w\s]{2,}")
 PIECE_BYTES = 1 << 20
@@ -152,11 +154,11 @@ def _columns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("string"), "text", "source", "lang")
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000) -> CoTrained | None:
-    """Fit on at most ``most_rows`` labelled and as many unlabelled rows, chosen by a hash of their id.
+def fit_quality(docs: DataFrame, labels: DataFrame, about_rows: int = 4_000) -> CoTrained | None:
+    """Fit on about ``about_rows`` labelled and as many unlabelled rows, chosen by a hash of their id.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); null labels and ids are left out.  None
-    without labelled rows of both kinds in either part of the sample.
+    with fewer than four labelled rows of either kind.
     """
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -165,15 +167,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 4_000) -> C
                 content, metadata = _views(batch)
                 yield pd.DataFrame({"quality": batch["quality"], "content": list(content), "metadata": list(metadata)})
 
-    chosen = F.xxhash64("doc_id", F.lit(2))
     labelled = labels.where("doc_id is not null and quality is not null").select("doc_id", F.col("quality").cast("double"))
-    sample = labelled.orderBy(chosen, "quality").limit(most_rows)
     others = docs.where("doc_id is not null").select("doc_id").join(labelled.select("doc_id"), "doc_id", "left_anti")
-    others = others.orderBy(chosen).limit(most_rows).withColumn("quality", F.lit(None).cast("double"))
-    rows = docs.join(F.broadcast(sample.union(others)), "doc_id")  # at most twice most_rows ids
+    sample = sampled_rows(labelled, about_rows, seed=2).union(
+        sampled_rows(others, about_rows, seed=3).withColumn("quality", F.lit(None).cast("double"))
+    )
+    rows = docs.join(F.broadcast(sample), "doc_id")  # about twice about_rows ids
     schema = "quality double, content array<double>, metadata array<double>"
     found = rows.select(F.col("doc_id").cast("string"), "text", "source", "lang", "quality").mapInPandas(extract, schema).toPandas()
-    found = found.sort_values(["quality"], kind="stable")
+    found = found.iloc[np.lexsort((found["content"].map(tuple).map(hash), found["quality"].fillna(2)))]
     views = lambda part: tuple(np.array(part[v].tolist()).reshape(len(part), -1) for v in ("content", "metadata"))
     known = found[found["quality"].notna()]
     # Sorted by label, then dealt out in turn, so that both kinds are in the part kept aside.

@@ -9,7 +9,8 @@ Suffixes are dealt out by the hash of their first bytes and arrive in document o
 part a new batch is sorted into a suffix array and scanned against the levels already there;
 then it becomes a level itself, and levels of equal size merge.  A suffix whose whole
 surroundings are known is a repeat.  One that is known in other surroundings is looked at
-again stretch by stretch: the stretches' own hashes go through a second family.
+again stretch by stretch: its surroundings are sent, in pieces, to where equal ones
+meet, and the hashes of the stretches in them go through a second family.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from hashlib import sha256
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,12 +29,22 @@ from feedmart.session import checkpoint_root
 
 LENGTH = 100
 GRAM = 24
+TOGETHER = 16
 SLICE_BYTES = 2_000_000
 PLACE_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
 
+def pack_marks(first: np.ndarray, before: np.ndarray | int, count: np.ndarray | int) -> np.ndarray:
+    """Stretches that follow each other as one number: the first one's start, how far before the suffix it is, how many."""
+    return first << 14 | before << 7 | count
+
+
+def unpack_marks(marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return marks >> 14, marks >> 7 & 127, marks & 127
+
+
 class RollingHash:
     """Hashes of any stretches of ``data``, equal for equal bytes wherever they lie."""
 
@@ -47,12 +59,12 @@ class RollingHash:
         return (mixed ^ (mixed >> np.uint64(29))) * BASE
 
 
-def sampled_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(text, first stretch, number of stretches, hash of the suffix's start, hash of its surroundings)."""
+def sampled_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(text, marks, hash of the suffix's start, hash of its surroundings) of every sampled suffix."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     data = np.frombuffer(b"".join(texts), np.uint8)
     if not len(data) or lengths.max() < LENGTH:
-        return (np.array([], np.int64),) * 5
+        return (np.array([], np.int64),) * 4
     hashed, starts = RollingHash(data), np.cumsum(lengths) - lengths
     at = np.arange(len(data) - GRAM + 1)
     lowest = hashed(at, at + GRAM) >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS)
@@ -76,7 +88,8 @@ def sampled_suffixes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     new = np.flatnonzero(np.r_[True, (suffix[1:] != suffix[:-1]) | (text[1:] != text[:-1])])
     count = np.diff(np.r_[new, len(suffix)])
     begin = stretch[new]
-    return text[new], first[new], count, hashed(suffix[new], suffix[new] + GRAM), hashed(begin, begin + count - 1 + LENGTH)
+    marks = pack_marks(first[new], suffix[new] - begin, count)
+    return text[new], marks, hashed(suffix[new], suffix[new] + GRAM), hashed(begin, begin + count - 1 + LENGTH)
 
 
 class SuffixFamily:
@@ -132,9 +145,9 @@ def _bytes_of(texts: list[str]) -> list[bytes]:
 
 def _sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for ids, texts in text_slices(batches, SLICE_BYTES):
-        text, first, count, key, whole = sampled_suffixes(_bytes_of(texts))
+        text, marks, key, whole = sampled_suffixes(_bytes_of(texts))
         yield pd.DataFrame(
-            {"key": key.view(np.int64), "whole": whole.view(np.int64), "doc": np.array(ids, np.int64)[text], "at": first << 7 | count}
+            {"key": key.view(np.int64), "whole": whole.view(np.int64), "doc": np.array(ids, np.int64)[text], "at": marks}
         )
 
 
@@ -147,26 +160,47 @@ def _scan_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc": found[:, 0], "at": found[:, 1], "sure": np.arange(len(found)) < repeated.sum()})
 
 
-def _stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def surroundings(data: bytes, marks: np.ndarray) -> tuple[list[int], np.ndarray, list[bytes]]:
+    """(key, marks, bytes) of at most ``TOGETHER`` stretches each, cut at fixed distances from the suffix.
+
+    The key hashes what all stretches at these distances have in common, so equal ones meet, and
+    what follows or precedes a frequent passage doesn't gather in one place.
+    """
+    first, before, count = unpack_marks(marks)
+    step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    mark, distance = np.repeat(np.arange(len(marks)), count), np.repeat(before, count) - step
+    new = np.flatnonzero(np.r_[True, (mark[1:] != mark[:-1]) | (distance[1:] // TOGETHER != distance[:-1] // TOGETHER)])
+    start, many = (np.repeat(first, count) + step)[new], np.diff(np.r_[new, len(mark)])
+    common = start + distance[new] % TOGETHER  # where the last possible stretch at these distances starts
+    keys = [xxhash.xxh64_intdigest(data[a : a + LENGTH - TOGETHER + 1]) - (1 << 63) for a in common.tolist()]
+    ends = (start + many - 1 + LENGTH).tolist()
+    return keys, pack_marks(start, 0, many), [data[a:b] for a, b in zip(start.tolist(), ends, strict=True)]
+
+
+def _send_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc, text, marks in zip(batch["doc"], batch["text"], batch["marks"], strict=True):
-            data, marks = np.frombuffer(text.encode(), np.uint8), np.asarray(marks, np.int64)
-            first, count = marks >> 7, marks & 127
-            at = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            yield pd.DataFrame({"key": RollingHash(data)(at, at + LENGTH).view(np.int64), "doc": doc, "at": at})
+            keys, parts, around = surroundings(text.encode(), np.asarray(marks, np.int64))
+            yield pd.DataFrame({"key": keys, "doc": doc, "at": parts, "around": around})
 
 
 def _scan_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     family = SuffixFamily()
     for batch in batches:
-        key = batch["key"].to_numpy()
+        start, _, count = unpack_marks(batch["at"].to_numpy())
+        lengths = count - 1 + LENGTH
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        at = np.repeat(np.cumsum(lengths) - lengths, count) + step
+        hashed = RollingHash(np.frombuffer(b"".join(batch["around"]), np.uint8))
+        key = hashed(at, at + LENGTH)
         repeated, _ = family.scan(key, key, np.zeros((len(key), 0), np.int64))
-        yield pd.DataFrame({"doc": batch["doc"].to_numpy()[repeated], "at": batch["at"].to_numpy()[repeated] << 7 | 1})
+        first = np.repeat(start, count) + step
+        yield pd.DataFrame({"doc": np.repeat(batch["doc"].to_numpy(), count)[repeated], "at": pack_marks(first[repeated], 0, 1)})
 
 
 def _covered(marks: np.ndarray) -> np.ndarray:
     """Maximal runs (start, end) covered by the stretches in ``marks``."""
-    first, count = np.sort(marks) >> 7, np.sort(marks) & 127
+    first, _, count = unpack_marks(np.sort(marks))
     end = np.maximum.accumulate(first + count - 1 + LENGTH)
     new = np.flatnonzero(np.r_[True, first[1:] > end[:-1]])
     return np.stack([first[new], end[np.r_[new[1:] - 1, len(end) - 1]]], axis=1)
@@ -200,17 +234,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     docs = with_own_number(docs.select("doc_id", "text"), "doc")
-    texts = docs.where("octet_length(text) >= " + str(LENGTH)).select("doc", "text")
+    docs = docs.where("doc is not null")  # it never is; both joins below then share one shuffle of the texts
+    texts = docs.where(f"octet_length(text) >= {LENGTH}").select(F.col("doc").alias("doc_id"), "text")
 
-    sampled = texts.withColumnRenamed("doc", "doc_id").mapInPandas(_sample, "key long, whole long, doc long, at long")
+    sampled = texts.mapInPandas(_sample, "key long, whole long, doc long, at long")
     marks = (
         sampled.repartition("key").sortWithinPartitions("doc", "at")
         .mapInPandas(_scan_suffixes, "doc long, at long, sure boolean").checkpoint()
     )
-    by_doc = lambda m: m.groupBy("doc").agg(F.collect_list("at").alias("marks"))
-    unsure = texts.join(by_doc(marks.where("not sure")), "doc").mapInPandas(_stretches, "key long, doc long, at long")
-    more = unsure.repartition("key").sortWithinPartitions("doc", "at").mapInPandas(_scan_stretches, "doc long, at long")
-    found = by_doc(marks.where("sure").select("doc", "at").union(more))
+    unsure = marks.where("not sure").groupBy("doc").agg(F.collect_list("at").alias("marks"))
+    around = docs.join(unsure, "doc").select("doc_id", "doc", "text", "marks")
+    around = around.mapInPandas(_send_surroundings, "key long, doc long, at long, around binary")
+    more = around.repartition("key").sortWithinPartitions("doc", "at").mapInPandas(_scan_stretches, "doc long, at long")
+    found = marks.where("sure").select("doc", "at").union(more).groupBy("doc").agg(F.collect_list("at").alias("marks"))
     return (
         docs.join(found, "doc", "left").select(F.col("doc_id").cast("string"), "text", "marks")
         .mapInPandas(_without_repeats, "doc_id string, n_bytes long, n_removed long, n_spans long, kept binary")

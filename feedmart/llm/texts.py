@@ -41,3 +41,9 @@ def with_own_number(docs: DataFrame, name: str) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     in_order = docs.orderBy(F.col("doc_id").asc_nulls_last(), "text")
     return in_order.withColumn(name, F.monotonically_increasing_id()).checkpoint()
+
+
+def sampled_rows(rows: DataFrame, about: int, seed: int) -> DataFrame:
+    """About ``about`` of the rows (all, if there are fewer), chosen by a hash of their doc_id."""
+    count = rows.count()
+    return rows if count <= about else rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(count)) < about)
