@@ -106,18 +106,22 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _is_secret(value: str) -> bool:
+    return MARKER not in value and guess_cost(value) >= SECRET_COST
+
+
 def find_secrets(text: str) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all spans in order of start, then of ``KINDS``; ends are exclusive."""
     found = []
     lower = text.lower()
     if any(w in lower for w in CONTEXT_WORDS):
         found += [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(m.start(1), "guess", m.end(1)) for m in CONTEXT.finditer(text) if guess_cost(m[1]) >= SECRET_COST]
+        found += [(m.start(1), "guess", m.end(1)) for m in CONTEXT.finditer(text) if _is_secret(m[1])]
     if "AKIA" in text:
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
     if "://" in text:
-        found += [(m.start(1), "guess", m.end(1)) for m in USER_PART.finditer(text) if guess_cost(m[1]) >= SECRET_COST]
+        found += [(m.start(1), "guess", m.end(1)) for m in USER_PART.finditer(text) if _is_secret(m[1])]
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
