@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedmart.llm.texts import use_small_batches
+
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE
@@ -141,6 +143,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     A null text is empty; rows that repeat are scanned each; other columns are ignored.
     """
 
+    use_small_batches(docs.sparkSession)
+
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             spans = [[{"start": s, "kind": k, "end": e} for s, k, e in find_secrets(t or "")] for t in batch["text"]]
@@ -160,6 +164,8 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     Null texts stay null, and rows without secrets stay as they are.
     """
 
+    use_small_batches(docs.sparkSession)
+
     @F.pandas_udf("string")
     def without_secrets(texts: pd.Series) -> pd.Series:
         return texts.map(redact, na_action="ignore")

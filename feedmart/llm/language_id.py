@@ -17,11 +17,11 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import sampled_rows, text_slices
+from feedmart.llm.texts import sampled_rows, text_slices, use_small_batches
 
 WINDOW = 64
 UNITS = 8
-BATCH_WINDOWS = 4_096
+BATCH_WINDOWS = 2_048
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
@@ -185,10 +185,12 @@ def language_of(text: Column, network: ByteNetwork) -> Column:
 
 def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     """(doc_id, lang_pred, score) for every row; only the text has an influence."""
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", language_of(F.col("text"), network).alias("found")).select("doc_id", "found.*")
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float = 0.4) -> DataFrame:
     """The rows of ``docs`` whose language the network can tell; it fills in ``lang`` where that is null."""
+    use_small_batches(docs.sparkSession)
     found = docs.withColumn("__found", language_of(F.col("text"), network)).where(F.col("__found.score") >= least_score)
     return found.withColumn("lang", F.coalesce("lang", F.col("__found.lang_pred"))).drop("__found")

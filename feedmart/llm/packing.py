@@ -33,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import text_slices
+from feedmart.llm.texts import text_slices, use_small_batches
 from feedmart.session import checkpoint_root
 
 END_ID = 1
@@ -64,7 +64,7 @@ class WordEncoder:
     encoded whole.
     """
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known, self.most_words = Tokenizer.from_file(path), {}, most_words
@@ -278,6 +278,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, k
     piece's ids as little-endian unsigned 32-bit numbers.
     """
     checkpoint_root(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     pieces = tokenized_pieces(docs, tokenizer_path, capacity, keep_ids).checkpoint()
     made = pieces.groupBy("length", "task").agg(F.count(F.lit(1)).alias("made"))
     before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import sampled_rows
+from feedmart.llm.texts import sampled_rows, use_small_batches
 
 TABLE_SLOTS = 16
 REPEATED_MARKS = re.compile(r"[^\w\s]{2,}")
@@ -191,6 +191,8 @@ def score_quality(docs: DataFrame, model: CoTrained | None, threshold: float = 0
     null and it is kept.
     """
 
+    use_small_batches(docs.sparkSession)
+
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):

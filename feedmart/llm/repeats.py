@@ -24,13 +24,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import text_slices, with_own_number
+from feedmart.llm.texts import text_slices, use_small_batches, with_own_number
 from feedmart.session import checkpoint_root
 
 LENGTH = 100
 GRAM = 24
 TOGETHER = 16
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 300_000
 PLACE_BITS = 24
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
@@ -233,6 +233,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the order of their texts, null ids last.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     docs = with_own_number(docs.select("doc_id", "text"), "doc")
     docs = docs.where("doc is not null")  # it never is; both joins below then share one shuffle of the texts
     texts = docs.where(f"octet_length(text) >= {LENGTH}").select(F.col("doc").alias("doc_id"), "text")

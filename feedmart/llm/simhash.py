@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.components import connected_components
-from feedmart.llm.texts import with_own_number
+from feedmart.llm.texts import use_small_batches, with_own_number
 from feedmart.session import checkpoint_root
 
 SEED = 42
@@ -153,6 +153,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
     null where no row has an id.  Other columns are ignored.
     """
     checkpoint_root(docs.sparkSession)
+    use_small_batches(docs.sparkSession)
     marked = fingerprints(docs, shingle_words).checkpoint()
     distinct = marked.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
     roots = connected_components(near_links(distinct, max_bits))

@@ -6,12 +6,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart.session import checkpoint_root
 
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+BATCH_BYTES = "8m"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python tasks in batches of a few megabytes, so that workers stay small."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def text_slices(batches: Iterator[pd.DataFrame], most_chars: int = SLICE_CHARS) -> Iterator[tuple[list, list[str]]]:
