@@ -146,18 +146,25 @@ def _bytes_of(texts: list[str]) -> list[bytes]:
 def _sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for ids, texts in text_slices(batches, SLICE_BYTES):
         text, marks, key, whole = sampled_suffixes(_bytes_of(texts))
-        yield pd.DataFrame(
-            {"key": key.view(np.int64), "whole": whole.view(np.int64), "doc": np.array(ids, np.int64)[text], "at": marks}
-        )
+        doc = np.array(ids, np.int64)[text]
+        order = np.lexsort((marks, doc))
+        doc, marks, key, whole = doc[order], marks[order], key[order], whole[order]
+        known = np.ones(len(whole), bool)
+        known[np.unique(whole, return_index=True)[1]] = False
+        # What repeats in this slice is settled here and only passes through, spread over all parts;
+        # so a passage that fills many texts sends one suffix of each kind from a slice.
+        key = np.where(known, (doc.astype(np.uint64) ^ marks.astype(np.uint64)) * BASE, key)
+        yield pd.DataFrame({"key": key.view(np.int64), "whole": whole.view(np.int64), "doc": doc, "at": marks, "known": known})
 
 
 def _scan_suffixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     family = SuffixFamily()
     for batch in batches:
-        place = batch[["doc", "at"]].to_numpy()
-        repeated, shared = family.scan(batch["key"].to_numpy(), batch["whole"].to_numpy(), place)
-        found = np.concatenate([place[repeated], shared])
-        yield pd.DataFrame({"doc": found[:, 0], "at": found[:, 1], "sure": np.arange(len(found)) < repeated.sum()})
+        place, open_ = batch[["doc", "at"]].to_numpy(), ~batch["known"].to_numpy(bool)
+        repeated, shared = family.scan(batch["key"].to_numpy()[open_], batch["whole"].to_numpy()[open_], place[open_])
+        sure = np.concatenate([place[~open_], place[open_][repeated]])
+        found = np.concatenate([sure, shared])
+        yield pd.DataFrame({"doc": found[:, 0], "at": found[:, 1], "sure": np.arange(len(found)) < len(sure)})
 
 
 def surroundings(data: bytes, marks: np.ndarray) -> tuple[list[int], np.ndarray, list[bytes]]:
@@ -238,7 +245,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc is not null")  # it never is; both joins below then share one shuffle of the texts
     texts = docs.where(f"octet_length(text) >= {LENGTH}").select(F.col("doc").alias("doc_id"), "text")
 
-    sampled = texts.mapInPandas(_sample, "key long, whole long, doc long, at long")
+    sampled = texts.mapInPandas(_sample, "key long, whole long, doc long, at long, known boolean")
     marks = (
         sampled.repartition("key").sortWithinPartitions("doc", "at")
         .mapInPandas(_scan_suffixes, "doc long, at long, sure boolean").checkpoint()
