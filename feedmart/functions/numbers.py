@@ -41,10 +41,10 @@ def exact_mean(value: Column | str, scale: int = 6) -> Column:
     Summing decimals makes the result independent of how rows are split across
     partitions, so reruns and repartitioned plans give bit-identical means.  Values
     with more than ``scale`` fraction digits are rounded before summing.  A group
-    holding NaN or an infinity falls back to the floating mean.
+    holding NaN, an infinity or a value too large for the decimal falls back to the floating mean.
     """
     value = _col(value)
     decimal = T.DecimalType(38 - 10, scale)
-    not_finite = F.max(F.when(F.isnan(value) | (F.abs(value) == float("inf")), 1).otherwise(0))
+    inexact = F.max(F.when(value.isNotNull() & value.try_cast(decimal).isNull(), 1).otherwise(0))
     exact = F.sum(value.try_cast(decimal)).cast("double") / F.count(value)
-    return F.when(not_finite == 1, F.avg(value)).otherwise(exact)
+    return F.when(inexact == 1, F.avg(value)).otherwise(exact)

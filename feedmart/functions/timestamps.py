@@ -83,8 +83,8 @@ def ns_text_from_epoch_nanos(nanos: Column | str) -> Column:
     """Format epoch nanoseconds as normalized UTC text with nine fraction digits."""
     nanos = _col(nanos)
     fraction = F.pmod(nanos, F.lit(NANOS_PER_SECOND))
-    seconds = (nanos - fraction).cast("long") / F.lit(NANOS_PER_SECOND)
-    whole = epoch_seconds_to_ntz(seconds.cast("long"))
+    # Whole numbers only: a double would be off by a second for distant years.
+    whole = epoch_seconds_to_ntz(F.call_function("div", (nanos - fraction).cast("long"), F.lit(NANOS_PER_SECOND).cast("long")))
     return F.concat(
         F.date_format(whole, _SECONDS_FORMAT),
         F.lit("."),
@@ -114,8 +114,11 @@ def parse_utc_instant(text: Column | str, label: str = "timestamp") -> Column:
     Text without a zone suffix is read as UTC, whatever the session time zone.
     """
     text = _col(text)
-    zoned = F.when(text.rlike(r"(?i)(z|[+-]\d{2}(:?\d{2})?)$"), text).otherwise(
-        F.when(text.rlike(r"\d{2}:\d{2}"), F.concat(text, F.lit("Z"))).otherwise(text)
+    zoned = (
+        F.when(text.rlike(r"(?i):\d{2}([.]\d*)?\s*(z|[+-]\d{2}(:?\d{2})?)$"), text)
+        .when(text.rlike(r"\d{2}:\d{2}"), F.concat(text, F.lit("Z")))
+        .when(text.rlike(r"^\s*\d{4}-\d{2}-\d{2}\s*$"), F.concat(F.trim(text), F.lit("T00:00:00Z")))
+        .otherwise(text)
     )
     parsed = zoned.try_cast("timestamp")
     return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(

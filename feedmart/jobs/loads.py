@@ -88,7 +88,7 @@ def trades_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     store = trade_store(spark, tables_dir, "trades-load")
     result = L.load_trades(raw, codes, store)
-    L.refresh_trade_summaries(spark, store, f"{store.root}-summaries")
+    L.follow_store(spark, store, f"{store.root}-summaries")
     if result.rows is None:
         return spark.createDataFrame([], TRADE_STORE)
     return result.rows
@@ -99,7 +99,7 @@ def trades_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
     store = TradeStore(f"{new_work_dir(spark, 'trades-full-load')}/trades")
     L.load_trades(raw, codes, store)
-    L.refresh_trade_summaries(spark, store, f"{store.root}-summaries")
+    L.follow_store(spark, store, f"{store.root}-summaries")
     return store.read(spark)
 
 
@@ -189,7 +189,7 @@ def run_configured_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def load_trades() -> int:
         result = L.load_trades(raw_trades, codes, trades)
-        L.refresh_trade_summaries(spark, trades, f"{trades.root}-summaries")
+        L.follow_store(spark, trades, f"{trades.root}-summaries")
         return result.written
 
     return run_jobs(

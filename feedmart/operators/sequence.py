@@ -4,17 +4,18 @@
 Instead the rows are range-partitioned on the ordering, sorted within each
 partition and checkpointed, so the split and the order are fixed even if an
 executor is lost.  One small aggregate counts the rows of each partition; the
-running totals of those counts (one number per partition) become the offsets.
+running totals of those counts become the offsets, joined as a small table.
+Unless a number of partitions is given, Spark sizes them by the data.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.operators.lookup import checked_broadcast
 from feedmart.session import checkpoint_root
 
 # monotonically_increasing_id() puts the partition index above bit 33.
@@ -34,18 +35,14 @@ def number_rows(
     order among themselves.  The result is checkpointed to the session's
     checkpoint folder.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
-    tagged = ranged.withColumns(
-        {"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()}
-    )
-    counts = dict(tagged.groupBy("__part").count().collect())
-    if not counts:
-        return ranged.withColumn(name, F.lit(None).cast("long")).select(name, *df.columns)
-    sizes = [counts.get(p, 0) for p in range(max(counts) + 1)]
-    offsets = [start + before for before in accumulate([0] + sizes[:-1])]
-    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("__part") + 1)
+    checkpoint_root(df.sparkSession)
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), *order)
+    ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
+    tagged = ranged.withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))  # one row per partition
+    offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     within = F.col("__row") - F.shiftleft(F.col("__part").cast("long"), _ROW_BITS)
-    return tagged.withColumn(name, offset + within + F.lit(1)).select(name, *[f"`{c}`" for c in df.columns])
+    numbered = tagged.join(checked_broadcast(offsets), "__part")
+    number = F.col("__offset") + within + F.lit(start + 1)
+    return numbered.withColumn(name, number.cast("long")).select(name, *[f"`{c}`" for c in df.columns])

@@ -271,7 +271,27 @@ def refresh_trade_summaries(
     three tables read back, by name.
     """
     maintain_partials(spark, store, location, keys, incremental)
-    return refresh_derived_tables(spark, trade_summary_tables(keys), location)
+    return refresh_derived_tables(spark, trade_summary_tables(keys), location, _covered(spark, store, keys))
+
+
+def _covered(spark: SparkSession, store: TradeStore, keys: Sequence[str]) -> dict:
+    """What a summary built now covers: the store's last segment and the grouping keys."""
+    segments = store.segments(spark)
+    return {"covered": segments[-1][0] if segments else 0, "keys": list(keys)}
+
+
+def follow_store(spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = ()) -> bool:
+    """Rebuild the summaries if loads appended trades that one of them lacks; say whether that was so.
+
+    Every summary records the last segment it covers, so a load that stopped after its
+    append, or halfway through the summaries, is made up for by the next one.
+    """
+    now = _covered(spark, store, keys)
+    tables = [VersionedTable(f"{location.rstrip('/')}/{name}") for name in SUMMARY_TABLES]
+    if not now["covered"] or all(table.current_meta(spark) == now for table in tables):
+        return False
+    refresh_trade_summaries(spark, store, location, keys)
+    return True
 
 
 def _day_ranges(days: list) -> list[tuple[str, str]]:

@@ -55,11 +55,6 @@ def _measures(price_scale: int):
     ]
 
 
-def with_time_buckets(trades: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Add ``trade_date`` (DATE) and ``trade_hour`` (TIMESTAMP_NTZ) of normalized UTC text."""
-    return trades.withColumns({"trade_date": trade_date(ts), "trade_hour": trade_hour(ts)})
-
-
 def daily_trade_stats(store: DataFrame, keys: Sequence[str] = (), price_scale: int = 6) -> DataFrame:
     """Per UTC day (and ``keys``): trade count, total size, plain mean, min and max price."""
     keys = list(keys)
@@ -95,7 +90,7 @@ def hour_exchange_partials(store: DataFrame, keys: Sequence[str] = (), price_sca
     """Per hour and exchange (and ``keys``): the additive parts of every summary measure.
 
     Counts, sums (price summed exactly as a decimal, and as a double for groups
-    with NaN or infinities), minimum and maximum combine exactly across hours, so
+    with NaN, infinities or values too large for it), minimum and maximum combine exactly across hours, so
     the daily and hourly tables can both be derived from this one aggregate and
     the trade store is scanned once per refresh.
     """
@@ -108,7 +103,7 @@ def hour_exchange_partials(store: DataFrame, keys: Sequence[str] = (), price_sca
         F.sum(price.try_cast(decimal)).alias("__price_sum"),
         F.sum(price).alias("__price_float_sum"),
         F.count(price).alias("__price_count"),
-        F.max(F.when(F.isnan(price) | (F.abs(price) == float("inf")), 1).otherwise(0)).alias("__not_finite"),
+        F.max(F.when(price.isNotNull() & price.try_cast(decimal).isNull(), 1).otherwise(0)).alias("__not_finite"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
     )

@@ -31,14 +31,17 @@ def _run(spark: SparkSession, query: Query) -> DataFrame:
     return spark.sql(query) if isinstance(query, str) else query(spark)
 
 
-def create_table_as(spark: SparkSession, name: str, query: Query, location: str) -> DataFrame:
+def create_table_as(
+    spark: SparkSession, name: str, query: Query, location: str, meta: dict | None = None
+) -> DataFrame:
     """Replace the table ``name`` stored under ``location`` with the query result; return it read back.
 
     The query is planned and run before the new version becomes current, so a
-    failing query leaves the old table readable under the same view name.
+    failing query leaves the old table readable under the same view name.  ``meta`` is
+    stored with the version.
     """
     table = VersionedTable(f"{location.rstrip('/')}/{name}")
-    table.replace(_run(spark, query))
+    table.replace(_run(spark, query), meta=meta)
     current = table.read(spark)
     current.createOrReplaceTempView(name)
     return current
@@ -59,11 +62,11 @@ def refresh_order(tables: Iterable[Derived]) -> list[str]:
 
 
 def refresh_derived_tables(
-    spark: SparkSession, tables: Iterable[Derived], location: str
+    spark: SparkSession, tables: Iterable[Derived], location: str, meta: dict | None = None
 ) -> Mapping[str, DataFrame]:
     """Rebuild every derived table in dependency order; return each one read back."""
     by_name = {t.name: t for t in tables}
     out: dict[str, DataFrame] = {}
     for name in refresh_order(by_name.values()):
-        out[name] = create_table_as(spark, name, by_name[name].query, location)
+        out[name] = create_table_as(spark, name, by_name[name].query, location, meta)
     return out

@@ -86,7 +86,8 @@ class PartitionedTable:
         names = self._manifest_names(spark)
         seq = names[-1][0] + 1 if names else 1
         folder = f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
-        df.withColumn(_PART, partition.cast("string")).write.mode("errorifexists").partitionBy(_PART).parquet(folder)
+        grouped = df.withColumn(_PART, partition.cast("string")).repartition(_PART)  # else each task writes a file for each value
+        grouped.write.mode("errorifexists").partitionBy(_PART).parquet(folder)
         for name in fs.list_names(spark, folder):
             if name.startswith(f"{_PART}="):
                 parts[name.split("=", 1)[1]] = f"{folder}/{name}"

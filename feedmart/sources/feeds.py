@@ -18,8 +18,10 @@ so no secret ever travels in the options or the plan.
 from __future__ import annotations
 
 import datetime as dt
+import io
 import json
 import os
+import re
 import tempfile
 import time
 import urllib.parse
@@ -27,6 +29,8 @@ import urllib.request
 import zipfile
 from collections.abc import Callable, Iterator
 
+import pyarrow.fs as pafs
+from pyspark.sql import DataFrame
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 Fetch = Callable[[dict], dict]
@@ -35,26 +39,24 @@ TRADE_ROW = "symbol string, c array<string>, i bigint, p double, s bigint, t str
 TRADE_FIELDS = ["c", "i", "p", "s", "t", "x", "z", "u"]
 
 
-def page_through(fetch: Fetch, params: dict, items: str, max_pages: int = 100_000) -> Iterator[dict]:
+def page_through(fetch: Fetch, params: dict, items: str) -> Iterator[dict]:
     """Yield the elements of ``items`` of every page, following ``next_page_token``.
 
     A page whose list is null or empty adds nothing but paging continues; paging
-    stops when the token is null or empty, or names a page already read (a
-    cycle would otherwise repeat forever).
+    stops when the token is null or empty.  A token that comes back a second time
+    would repeat pages forever and is an error.
     """
     token = None
     seen: set[str] = set()
-    for _ in range(max_pages):
-        query = dict(params)
-        if token:
-            query["page_token"] = token
-        page = fetch(query)
+    while True:
+        page = fetch({**params, "page_token": token} if token else dict(params))
         yield from page.get(items) or []
         token = page.get("next_page_token")
-        if not token or token in seen:
+        if not token:
             return
+        if token in seen:
+            raise RuntimeError(f"page token {token} came back for {params}")
         seen.add(token)
-    raise RuntimeError(f"more than {max_pages} pages for {params}")
 
 
 def http_fetch(url: str, headers: dict[str, str], timeout: float = 60.0) -> Fetch:
@@ -70,39 +72,48 @@ def http_fetch(url: str, headers: dict[str, str], timeout: float = 60.0) -> Fetc
     return fetch
 
 
-def replay_fetch(folder: str, partition_key: str, items: str) -> Fetch:
-    """A transport that reads landed responses instead of calling the service.
+def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a path or URI (``file:``, ``hdfs:``, ``s3:`` ...) and the path in it."""
+    return pafs.FileSystem.from_uri(folder if ":" in folder.split("/")[0] else os.path.abspath(folder))
 
-    Responses lie as Spark writes them with ``partitionBy("partition")``:
-    ``<folder>/partition=<key>/part-*`` holding JSON lines ``{"token": <page
-    token or "first">, "response": {...}}``.  The partition's files are indexed
-    once (token -> file and byte offset) and each page is read when requested,
-    so memory holds one page at a time.  A response that never landed reads as
-    an empty last page.  The folder must be readable through the executors' file
-    system.
-    """
-    where = os.path.join(folder, f"partition={partition_key}")
-    index: dict[str, tuple[str, int]] = {}
-    if os.path.isdir(where):
-        for name in sorted(n for n in os.listdir(where) if n.startswith("part-")):
-            path = os.path.join(where, name)
-            with open(path, "rb") as handle:
-                offset = handle.tell()
-                for line in iter(handle.readline, b""):
-                    if line.strip():
-                        index.setdefault(json.loads(line)["token"], (path, offset))
-                    offset = handle.tell()
 
-    def fetch(params: dict) -> dict:
-        token = params.get("page_token") or "first"
-        if token not in index:
-            return {items: [], "next_page_token": None}
-        path, offset = index[token]
-        with open(path, "rb") as handle:
-            handle.seek(offset)
-            return json.loads(handle.readline())["response"]
+def replay_fetches(folder: str, partition_key: str, items: str) -> list[Fetch]:
+    """A transport for each landed request of a partition, reading its responses instead of calling the service.
 
-    return fetch
+    Responses lie as Spark writes them with ``partitionBy("partition")``:
+    ``<folder>/partition=<key>/part-*`` holding JSON lines ``{"request": <id>, "token":
+    <page token or "first">, "response": {...}}``.  Without ``request``, all lines belong
+    to one.  The files are indexed once and each page is read when requested, so
+    memory holds one page at a time.  A token whose page never landed reads as an
+    empty last page; a missing folder or first page is an error.
+    """
+    files, root = _file_system(folder)
+    where = f"{root}/partition={partition_key}"
+    index: dict[str, dict[str, tuple[str, int]]] = {}
+    for path in sorted(i.path for i in files.get_file_info(pafs.FileSelector(where)) if i.base_name.startswith("part-")):
+        with io.BufferedReader(files.open_input_file(path)) as handle:
+            offset = 0
+            for line in handle:
+                if line.strip():
+                    landed = json.loads(line)
+                    index.setdefault(str(landed.get("request", "")), {}).setdefault(landed["token"], (path, offset))
+                offset += len(line)
+
+    def of_request(pages: dict[str, tuple[str, int]]) -> Fetch:
+        def fetch(params: dict) -> dict:
+            token = params.get("page_token") or "first"
+            if token not in pages:
+                return {items: [], "next_page_token": None}
+            path, offset = pages[token]
+            with io.BufferedReader(files.open_input_file(path)) as handle:
+                handle.seek(offset)
+                return json.loads(handle.readline())["response"]
+
+        return fetch
+
+    if not index or any("first" not in pages for pages in index.values()):
+        raise FileNotFoundError(f"no first page landed for a request under {where}")
+    return [of_request(index[request]) for request in sorted(index)]
 
 
 def paced_fetch(fetch: Fetch, pause: float) -> Fetch:
@@ -121,23 +132,34 @@ def _headers(options: dict) -> dict[str, str]:
     return {header: os.environ[variable] for header, variable in json.loads(options.get("headers", "{}")).items()}
 
 
-def utc_days(start: str, end: str) -> list[tuple[str, str]]:
-    """[start, end) cut into UTC day ranges, as RFC 3339 text; none when end <= start."""
-    lo = dt.datetime.fromisoformat(start.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
-    hi = dt.datetime.fromisoformat(end.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
-    out = []
-    while lo < hi:
-        nxt = min(lo + dt.timedelta(days=1), hi)
-        out.append((lo.strftime("%Y-%m-%dT%H:%M:%SZ"), nxt.strftime("%Y-%m-%dT%H:%M:%SZ")))
-        lo = nxt
-    return out
+def utc_days(start: str, end: str | None = None) -> list[tuple[str, str | None]]:
+    """[start, end) cut at UTC midnights; the given bounds keep their text and so every digit.
+
+    Without ``end`` the ranges reach into the current day and the last one is open.
+    """
+    instant = lambda text: dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
+    lo, hi = instant(start), instant(end) if end else dt.datetime.now(dt.timezone.utc)
+    if end and (hi < lo or start == end):
+        return []
+    days = range(1, (hi.date() - lo.date()).days + 1)
+    cuts = [f"{lo.date() + dt.timedelta(days=n)}T00:00:00Z" for n in days]
+    if end and cuts and instant(cuts[-1]) == hi and not re.search(r"[.]\d*[1-9]", end):
+        cuts.pop()  # the range ends at midnight sharp
+    bounds = [start, *cuts, end]
+    return list(zip(bounds[:-1], bounds[1:], strict=True))
+
+
+def starts_option(next_starts: DataFrame) -> str:
+    """The ``starts`` option from one row per symbol: ``symbol`` and ``next_start``."""
+    return json.dumps({r["symbol"]: r["next_start"] for r in next_starts.collect()})
 
 
 class TradeFeedDataSource(DataSource):
-    """Options: ``symbols`` (comma separated), ``start``, ``end`` - or ``symbol_days``, an
-    explicit comma-separated list of ``SYMBOL_yyyy-MM-dd`` (for backfills of given days) -
-    ``pause_seconds`` between page calls, and either ``url`` with ``headers`` or
-    ``replay`` (a folder of landed responses)."""
+    """Options: ``symbols`` (comma separated) and ``start``, and ``starts``: a JSON object with
+    own starts of some symbols, such as the nanosecond after their latest stored trade.  Without
+    ``end`` everything up to now is read.  ``pause_seconds`` waits between page calls.  Pages
+    come from ``url`` with ``headers``, or from ``replay``, a folder of landed responses; replay
+    without symbols reads the whole folder."""
 
     @classmethod
     def name(cls) -> str:
@@ -155,29 +177,26 @@ class TradeFeedReader(DataSourceReader):
         self.options = options
 
     def partitions(self) -> list[InputPartition]:
-        if self.options.get("symbol_days"):
-            out = []
-            for item in sorted({s.strip() for s in self.options["symbol_days"].split(",") if s.strip()}):
-                symbol, day = item.rsplit("_", 1)
-                (lo, hi), = utc_days(f"{day}T00:00:00Z", f"{(dt.date.fromisoformat(day) + dt.timedelta(days=1)).isoformat()}T00:00:00Z")
-                out.append(InputPartition((symbol, lo, hi)))
-            return out
-        symbols = [s.strip() for s in self.options["symbols"].split(",") if s.strip()]
-        days = utc_days(self.options["start"], self.options["end"])
-        return [InputPartition((symbol, lo, hi)) for symbol in symbols for lo, hi in days]
+        starts = json.loads(self.options.get("starts", "{}"))
+        symbols = [x.strip() for x in self.options.get("symbols", "").split(",") if x.strip()]
+        if "replay" in self.options and not symbols and not starts:
+            files, root = _file_system(self.options["replay"])
+            keys = sorted(i.base_name.removeprefix("partition=") for i in files.get_file_info(pafs.FileSelector(root)) if "partition=" in i.base_name)
+            return [InputPartition((*key.rsplit("_", 1), None)) for key in keys]
+        own = {symbol: self.options.get("start") for symbol in symbols} | starts
+        return [InputPartition((symbol, lo, hi)) for symbol, start in own.items() for lo, hi in utc_days(start, self.options.get("end"))]
 
     def read(self, partition: InputPartition) -> Iterator[tuple]:
         symbol, lo, hi = partition.value
         if "replay" in self.options:
-            fetch = replay_fetch(self.options["replay"], f"{symbol}_{lo[:10]}", "trades")
+            fetches = replay_fetches(self.options["replay"], f"{symbol}_{lo[:10]}", "trades")
         else:
-            fetch = http_fetch(f"{self.options['url'].rstrip('/')}/{symbol}/trades", _headers(self.options))
+            fetches = [http_fetch(f"{self.options['url'].rstrip('/')}/{symbol}/trades", _headers(self.options))]
         pause = float(self.options.get("pause_seconds", 0))
-        if pause:
-            fetch = paced_fetch(fetch, pause)
-        params = {"start": lo, "end": hi, "limit": int(self.options.get("limit", 10000))}
-        for trade in page_through(fetch, params, "trades"):
-            yield (symbol, *[trade.get(f) for f in TRADE_FIELDS])
+        params = {"start": lo, "limit": int(self.options.get("limit", 10000))} | ({"end": hi} if hi else {})
+        for fetch in fetches:
+            for trade in page_through(paced_fetch(fetch, pause) if pause else fetch, params, "trades"):
+                yield (symbol, *[trade.get(f) for f in TRADE_FIELDS])
 
 
 class MatchFeedDataSource(DataSource):
@@ -212,7 +231,7 @@ class MatchFeedReader(DataSourceReader):
         pause = float(self.options.get("pause_seconds", 0))
         for competition in partition.value:
             if "replay" in self.options:
-                fetch = replay_fetch(self.options["replay"], str(competition), "matches")
+                (fetch,) = replay_fetches(self.options["replay"], str(competition), "matches")
             else:
                 fetch = http_fetch(
                     f"{self.options['url'].rstrip('/')}/competitions/{competition}/matches", _headers(self.options)

@@ -59,13 +59,14 @@ def flag_landings(
         .withColumn("__n", ns_utc_text("t"))
         .join(names, F.col("x") == F.col("__code"), "left")
         .withColumn("__known", F.col("__name").isNotNull())
+        .join(marks, "symbol", "left")
     )
     if persisted is not None:
         # Lost blocks are recomputed from the landed files.
         flagged = flagged.persist(StorageLevel.MEMORY_AND_DISK)
         persisted.append(flagged)
     per_landing = (
-        flagged.where(F.col("__known") & (F.col("__n") >= F.lit(start)))
+        flagged.where(F.col("__known") & (F.col("__stored").isNotNull() | (F.col("__n") >= F.lit(start))))
         .groupBy("symbol", *LOAD_ORDER)
         .agg(F.max("__n").alias("__latest"))
     )
@@ -75,7 +76,7 @@ def flag_landings(
     # holding most of a landing is never shuffled onto one task by this join.
     checkpoint_root(raw.sparkSession)
     per_landing = checked_broadcast(per_landing.checkpoint(eager=True))
-    with_marks = flagged.join(per_landing, ["symbol", *LOAD_ORDER], "left").join(marks, "symbol", "left")
+    with_marks = flagged.join(per_landing, ["symbol", *LOAD_ORDER], "left")
     return with_marks.withColumn("__mark", F.greatest(F.col("__stored"), F.col("__earlier")))
 
 
@@ -135,6 +136,8 @@ def load_landings(
     try:
         rows = landings_to_store_rows(raw, codes, marks, start, persisted)
         if rows.isEmpty():
+            if summaries:  # a replayed batch may have stopped before they were rebuilt
+                L.follow_store(spark, store, summaries)
             return 0
         order = [*LOAD_ORDER, *L.RECORD_ORDER]
         numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(marks))
@@ -143,7 +146,7 @@ def load_landings(
             frame.unpersist()
     segment = store.append(numbered.select(*L.STORE_COLUMNS))
     if summaries:
-        L.refresh_trade_summaries(spark, store, summaries)
+        L.follow_store(spark, store, summaries)
     return spark.read.parquet(segment).count()
 
 

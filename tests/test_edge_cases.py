@@ -102,19 +102,19 @@ def test_unknown_and_null_codes_drop_out(spark):
     assert rows == [Row(price=1.0, size=1, timestamp="2026-03-06T00:00:00.000000000Z", exchange="New York Stock Exchange")]
 
 
-def test_feed_example_trades_in_order(spark):
+def test_trades_come_in_time_order(spark):
     raw = spark.createDataFrame(
-        [([" ", "T", "I"], 52983678186037, 17.78, 1, "2026-03-06T00:01:05.974261529Z", "P", "A"),
-         ([" ", "9"], 52983811626570, 17.65, 0, "2026-03-06T00:00:00.003559894Z", "N", "A"),
-         ([" ", "M"], 52983811626571, 17.65, 26022, "2026-03-06T00:00:00.003562919Z", "N", "A")],
+        [(["@"], 11, 4.25, 300, "2031-07-09T14:02:33.5Z", "V", "C"),
+         ([], 12, 4.5, 7, "2031-07-09T14:02:33.000000020Z", "P", "C"),
+         (None, 13, 4.0, 0, "2031-07-09T14:02:33.00000001Z", "V", "B")],
         "c array<string>, i bigint, p double, s bigint, t string, x string, z string",
     )
     codes = spark.createDataFrame([("N", "New York Stock Exchange"), ("P", "NYSE Arca"), ("V", "IEX")], EXCHANGE_CODES)
     got = [tuple(r) for r in clean_trades(raw, codes).collect()]
     assert got == [
-        (17.65, 0, "2026-03-06T00:00:00.003559894Z", "New York Stock Exchange"),
-        (17.65, 26022, "2026-03-06T00:00:00.003562919Z", "New York Stock Exchange"),
-        (17.78, 1, "2026-03-06T00:01:05.974261529Z", "NYSE Arca"),
+        (4.0, 0, "2031-07-09T14:02:33.000000010Z", "IEX"),
+        (4.5, 7, "2031-07-09T14:02:33.000000020Z", "NYSE Arca"),
+        (4.25, 300, "2031-07-09T14:02:33.500000000Z", "IEX"),
     ]
 
 
