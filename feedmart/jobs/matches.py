@@ -28,6 +28,12 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw
 
 
+def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """League tables of every competition and season in the match store."""
+    (matches,) = open_tables(spark, tables_dir, "stored_matches")
+    return M.league_table(matches)
+
+
 def flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match records with one column per nested leaf, named by path."""
     return shaping.flatten_json(_raw(spark, tables_dir))
@@ -240,3 +246,29 @@ SELECT id, fetched_at, status, score_fulltime_home, score_fulltime_away,
        min(fetched_at) FILTER (WHERE status = 'FINISHED') OVER (PARTITION BY id) AS first_finished_at
 FROM per_fetch
 """
+
+LEAGUE_TABLE_SQL = """
+WITH counted AS (
+    SELECT * FROM stored_matches
+    WHERE status = 'FINISHED' AND stage = 'REGULAR_SEASON' AND competition_id IS NOT NULL AND season_id IS NOT NULL
+      AND hometeam_id + awayteam_id + score_fulltime_home + score_fulltime_away IS NOT NULL
+),
+sides AS (
+    SELECT competition_id, season_id, hometeam_id AS team_id, hometeam_name AS team_name,
+           score_fulltime_home AS own, score_fulltime_away AS other FROM counted
+    UNION ALL
+    SELECT competition_id, season_id, awayteam_id, awayteam_name, score_fulltime_away, score_fulltime_home FROM counted
+),
+teams AS (
+    SELECT competition_id, season_id, team_id, max(team_name) AS team_name, count(*) AS played,
+           count(*) FILTER (own > other) AS won, count(*) FILTER (own = other) AS drawn, count(*) FILTER (own < other) AS lost,
+           CAST(sum(own) AS BIGINT) AS goals_for, CAST(sum(other) AS BIGINT) AS goals_against
+    FROM sides GROUP BY ALL
+)
+SELECT competition_id, season_id,
+       rank() OVER (PARTITION BY competition_id, season_id
+                    ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC) AS position,
+       team_id, team_name, played, won, drawn, lost, goals_for, goals_against,
+       goals_for - goals_against AS goal_difference, 3 * won + drawn AS points
+FROM teams
+"""

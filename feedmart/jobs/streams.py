@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.jobs.loads import FLAGGED_FETCH_SQL, MATCHES_LOAD_SQL, match_store, trade_store
-from feedmart.jobs.sqlparts import date_sql, mean_sql
+from feedmart.jobs.sqlparts import date_sql, mean_sql, normalized_time_sql
 from feedmart.jobs.trade_summaries import hourly_sql
 from feedmart.jobs.tables import open_tables
-from feedmart.schemas import DEFAULT_TRADE_START
+from feedmart.schemas import DEFAULT_TRADE_START, TRADE_STORE
+from feedmart.plans.backfill import backfill_late_trades
 from feedmart.plans.trade_store import TradeStore
 from feedmart.sinks.tables import VersionedTable
 from feedmart.streaming.matches import start_match_stream
@@ -50,6 +51,14 @@ def stream_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     return appended_rows(spark, store)
 
 
+def late_trades_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The late trades that the store still lacks after the trade stream, appended to it."""
+    store, summaries = _run_trade_stream(spark, tables_dir, "late-trades")
+    raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
+    appended = backfill_late_trades(spark, raw, codes, store, summaries)
+    return spark.createDataFrame([], TRADE_STORE) if appended is None else appended
+
+
 def _summary(spark: SparkSession, summaries: str, name: str) -> DataFrame:
     return VersionedTable(f"{summaries}/{name}").read(spark)
 
@@ -161,3 +170,26 @@ def late_trade_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and landing, trades dropped for arriving at or before the mark, and how late they were."""
     raw, store, codes = open_tables(spark, tables_dir, "raw_trades", "stored_trades", "exchange_codes")
     return trade_streaming.late_trade_report(raw, codes, store_marks(store))
+
+LATE_TRADES_BACKFILL_SQL = f"""
+WITH store AS MATERIALIZED ({_STORE_AFTER_STREAM}),
+marks AS (SELECT symbol, max(timestamp) AS latest FROM store GROUP BY symbol),
+landed AS (
+    SELECT r.symbol, {normalized_time_sql('r.t')} AS timestamp, e.exchange_name AS exchange, r.p AS price, r.s AS size, r.load_id
+    FROM raw_trades r JOIN exchange_codes e ON r.x = e.exchange_code
+),
+wanted AS (
+    SELECT symbol, timestamp, exchange, price, size, max(n) AS n
+    FROM (SELECT symbol, timestamp, exchange, price, size, load_id, count(*) AS n FROM landed GROUP BY ALL)
+    GROUP BY ALL
+),
+held AS (SELECT symbol, timestamp, exchange, price, size, count(*) AS n FROM store GROUP BY ALL),
+lacking AS (
+    SELECT w.* EXCLUDE (n), unnest(range(w.n - coalesce(h.n, 0)))
+    FROM wanted w JOIN marks m USING (symbol) LEFT JOIN held h USING (symbol, timestamp, exchange, price, size)
+    WHERE w.timestamp BETWEEN '{DEFAULT_TRADE_START}' AND m.latest
+)
+SELECT (SELECT max(record_id) FROM store) + row_number() OVER (ORDER BY timestamp, symbol, exchange, price, size) AS record_id,
+       symbol, timestamp, exchange, price, size
+FROM lacking
+"""

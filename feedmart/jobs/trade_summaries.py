@@ -24,6 +24,11 @@ def daily_trade_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.daily_trade_stats(_store(spark, tables_dir))
 
 
+def minute_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price bars per symbol and minute, for charts and backtests."""
+    return S.minute_price_bars(_store(spark, tables_dir))
+
+
 def daily_trade_stats_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day: count, volume, mean, min and max price."""
     return S.daily_trade_stats(_store(spark, tables_dir), keys=["symbol"])
@@ -243,3 +248,11 @@ SELECT trade_hour, exchange, rolling_3hour_volume_by_exchange FROM ({HOURLY_EXCH
 ROLLING_VOLUME_ALL_EXCHANGES_CLOCK_SQL = f"""
 SELECT trade_hour, exchange, rolling_3hour_volume_all_exchanges FROM ({HOURLY_EXCHANGE_METRICS_CLOCK_SQL})
 """
+
+MINUTE_PRICE_BARS_SQL = """
+SELECT symbol, strptime(substr(timestamp, 1, 16), '%Y-%m-%dT%H:%M') AS trade_minute,
+       first(price ORDER BY timestamp, record_id) AS open_price, max(price) AS high_price, min(price) AS low_price,
+       last(price ORDER BY timestamp, record_id) AS close_price,
+       count(*) AS trade_count, CAST(sum(size) AS BIGINT) AS total_volume, sum(price * size) / nullif(sum(size), 0) AS vwap
+FROM stored_trades GROUP BY 1, 2
+"""

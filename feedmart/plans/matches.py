@@ -1,6 +1,6 @@
 """Cleaning football matches from nested feed records to the flat, typed store layout.
 
-All steps are projections except :func:`latest_per_match`, which is one
+All steps are projections except keeping each match's latest record, one
 aggregate keyed by match id.  It uses ``max_by`` so each task first keeps the
 latest record per id it has seen (map-side combine); even a match repeated in
 every fetch never sends more than one row per task through the shuffle.
@@ -8,10 +8,10 @@ every fetch never sends more than one row per task through the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedmart.functions.numbers import nan_to_null, whole_number
+from feedmart.functions.numbers import whole_number
 from feedmart.functions.timestamps import parse_iso_date, parse_utc_instant
 from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.shaping import (
@@ -21,6 +21,7 @@ from feedmart.operators.shaping import (
     lowercase_columns,
     map_columns,
 )
+from feedmart.plans.trade_cleaning import nan_to_null_floats
 from feedmart.schemas import (
     MATCH_DATE_FIELDS,
     MATCH_DROPPED_FIELDS,
@@ -28,6 +29,7 @@ from feedmart.schemas import (
     MATCH_STORE,
     MATCH_TIMESTAMP_FIELDS,
 )
+from feedmart.sinks.writes import latest_per_key
 
 
 def coerce_nullable_int(flat: DataFrame, names=MATCH_INTEGER_FIELDS) -> DataFrame:
@@ -45,30 +47,17 @@ def parse_dates(flat: DataFrame, names=MATCH_DATE_FIELDS) -> DataFrame:
     return map_columns(flat, names, lambda c, n: parse_iso_date(c, n))
 
 
-def nan_to_null_all(df: DataFrame) -> DataFrame:
-    """Null in place of NaN in every floating column."""
-    floating = [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
-    return map_columns(df, floating, lambda c, _: nan_to_null(c))
-
-
 def clean_matches(raw: DataFrame) -> DataFrame:
     """Nested match records to flat, typed, lower-case columns without crests, flags, odds or referees."""
     flat = drop_columns(flatten_json(raw), MATCH_DROPPED_FIELDS)
     typed = parse_dates(parse_utc_timestamps(coerce_nullable_int(flat)))
-    return lowercase_columns(nan_to_null_all(typed))
-
+    return lowercase_columns(nan_to_null_floats(typed))
 
 def fit_to_store(cleaned: DataFrame) -> DataFrame:
     """Cleaned matches fitted to the 39 stored columns, their order and types."""
     return align_to_schema(cleaned, MATCH_STORE)
 
 
-def latest_per_match(raw: DataFrame, key: str = "id", order: str = "fetched_at") -> DataFrame:
-    """One record per ``key``: the one with the greatest ``order``; equal ones are copies."""
-    payload = F.struct(*[F.col(f"`{c}`") for c in raw.columns])
-    return raw.groupBy(key).agg(F.max_by(payload, F.col(order)).alias("__latest")).select("__latest.*")
-
-
 def listed_competition_ids(competitions: DataFrame) -> DataFrame:
     """The non-null competition ids of the competition list, once each."""
     return competitions.where(F.col("id").isNotNull()).select(F.col("id").cast("long").alias("__competition")).distinct()
@@ -88,7 +77,7 @@ def matches_of_listed_competitions(raw: DataFrame, competitions: DataFrame) -> D
 def match_batch(raw: DataFrame, competitions: DataFrame | None = None) -> DataFrame:
     """The batch a match load upserts: listed competitions only, latest record per id, store layout."""
     selected = raw if competitions is None else matches_of_listed_competitions(raw, competitions)
-    return fit_to_store(clean_matches(latest_per_match(selected)))
+    return fit_to_store(clean_matches(latest_per_key(selected, ["id"], "fetched_at")))
 
 
 def match_status_history(raw: DataFrame) -> DataFrame:
@@ -108,3 +97,36 @@ def match_status_history(raw: DataFrame) -> DataFrame:
     return per_fetch.join(finished, "id").select(
         "id", "fetched_at", "status", "score_fulltime_home", "score_fulltime_away", "first_finished_at"
     )
+
+
+def league_table(matches: DataFrame) -> DataFrame:
+    """Per competition, season and team: record, goals, points and position over finished league matches.
+
+    Three points per win, one per draw.  Teams equal in points, goal difference and goals share
+    a position.  Matches without teams, season or goals don't count.
+    """
+    needed = ["competition_id", "season_id", "hometeam_id", "awayteam_id", "score_fulltime_home", "score_fulltime_away"]
+    side = lambda own, other: F.struct(
+        F.col(f"{own}team_id").alias("team_id"),
+        F.col(f"{own}team_name").alias("team_name"),
+        F.col(f"score_fulltime_{own}").cast("long").alias("own"),
+        F.col(f"score_fulltime_{other}").cast("long").alias("other"),
+    )
+    counted = matches.where("status = 'FINISHED' and stage = 'REGULAR_SEASON'").dropna(subset=needed)
+    sides = counted.select("competition_id", "season_id", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    teams = sides.groupBy("competition_id", "season_id", "team_id").agg(
+        F.max("team_name").alias("team_name"),
+        F.count(F.lit(1)).alias("played"),
+        F.count_if(F.col("own") > F.col("other")).alias("won"),
+        F.count_if(F.col("own") == F.col("other")).alias("drawn"),
+        F.count_if(F.col("own") < F.col("other")).alias("lost"),
+        F.sum("own").alias("goals_for"),
+        F.sum("other").alias("goals_against"),
+    )
+    teams = teams.withColumn("goal_difference", F.col("goals_for") - F.col("goals_against"))
+    teams = teams.withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    ahead = Window.partitionBy("competition_id", "season_id").orderBy(*[F.desc(c) for c in ("points", "goal_difference", "goals_for")])
+    return teams.withColumn("position", F.rank().over(ahead).cast("long")).select(
+        "competition_id", "season_id", "position", "team_id", "team_name", "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "goal_difference", "points",
+    )

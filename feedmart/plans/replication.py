@@ -21,16 +21,14 @@ def replicate_full(source: DataFrame, target: KeyedTable | VersionedTable, keys:
     return upsert(source, target, source.schema, keys)
 
 
-def replicate_incremental(
-    source: DataFrame, target: KeyedTable | VersionedTable, keys: Sequence[str], column: str
-) -> int:
+def replicate_incremental(source: DataFrame, target: KeyedTable, keys: Sequence[str], column: str) -> int:
     """Upsert only source rows whose ``column`` exceeds the target's maximum of it.
 
-    The target's maximum is read first; a missing (or empty) target copies everything.
+    Each copy notes the new maximum with the target, so the next one needn't look for it in the
+    target's rows.  A missing (or empty) target copies everything.
     """
-    spark = source.sparkSession
-    if not target.exists(spark):
-        return replicate_full(source, target, keys)
-    mark = target.read(spark).agg(F.max(column)).first()[0]
-    batch = source if mark is None else source.where(F.col(column) > F.lit(mark))
-    return upsert(batch, target, source.schema, keys)
+    spark, batch = source.sparkSession, source
+    if target.exists(spark):
+        mark = target.highest(spark, column)
+        batch = source if mark is None else source.where(F.col(column) > F.lit(mark))
+    return upsert(batch, target, source.schema, keys, highest_of=column)

@@ -62,6 +62,26 @@ def daily_trade_stats(store: DataFrame, keys: Sequence[str] = (), price_scale: i
     return daily.select(*keys, *DAILY_COLUMNS)
 
 
+def minute_price_bars(store: DataFrame) -> DataFrame:
+    """Per symbol and UTC minute with trades: opening, highest, lowest, closing and volume-weighted price.
+
+    Trades with equal times are ordered by record_id.  Every measure combines map-side, so a
+    hot symbol sends one row per minute and task.
+    """
+    order = F.struct("timestamp", "record_id")
+    minute = F.concat(F.substring("timestamp", 1, 16), F.lit(":00")).try_cast("timestamp_ntz")
+    volume = F.sum("size").cast("long")
+    return store.groupBy("symbol", minute.alias("trade_minute")).agg(
+        F.min_by("price", order).alias("open_price"),
+        F.max("price").alias("high_price"),
+        F.min("price").alias("low_price"),
+        F.max_by("price", order).alias("close_price"),
+        F.count(F.lit(1)).alias("trade_count"),
+        volume.alias("total_volume"),
+        (F.sum(F.col("price") * F.col("size")) / F.nullif(volume, F.lit(0).cast("long"))).alias("vwap"),
+    )
+
+
 def hourly_groups(store: DataFrame, keys: Sequence[str] = (), price_scale: int = 6) -> DataFrame:
     """Per UTC hour, exchange (and ``keys``): trade count, volume and price measures."""
     keys = list(keys)

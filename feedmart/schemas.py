@@ -37,15 +37,6 @@ TRADE_PAGE = T.StructType(
     ]
 )
 
-# The response envelope of one trade-feed call.
-TRADE_RESPONSE = T.StructType(
-    [
-        T.StructField("trades", T.ArrayType(RAW_TRADE)),
-        T.StructField("next_page_token", T.StringType()),
-        T.StructField("symbol", T.StringType()),
-    ]
-)
-
 # Landed trade records: the feed fields plus the symbol and the landing they arrived in.
 RAW_TRADES = T.StructType(
     [

@@ -11,8 +11,7 @@ A version becomes current when its manifest is created; the folders are written
 before that, so a stop at any point leaves the previous version intact.
 
 :class:`KeyedTable` keeps rows keyed by a numeric column in buckets of
-consecutive keys (``floor(key / bucket_width)``); an upsert rewrites only the
-buckets its batch touches.  Keys that grow over time (match ids, record ids)
+consecutive keys; an upsert rewrites only the buckets its batch touches.  Keys that grow over time (match ids, record ids)
 put updates into few recent buckets.  The first upsert into a table with a
 ``base`` (a plain Parquet table) writes all of the base's buckets once.
 """
@@ -30,6 +29,9 @@ from feedmart import fs
 from feedmart.sinks.tables import empty_frame
 
 _PART = "__part"
+ROWS_PER_BUCKET = 1_000_000
+# Values noted in manifests keep microseconds.
+_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class PartitionedTable:
@@ -76,10 +78,11 @@ class PartitionedTable:
         current = self.manifest(spark)
         return dict(current["parts"]) if current else {}
 
-    def replace_partitions(self, df: DataFrame, partition: Column) -> str:
+    def replace_partitions(self, df: DataFrame, partition: Column, notes: dict | None = None) -> str:
         """Make ``df`` the whole content of the partitions it has rows in (by ``partition``).
 
-        Other partitions keep their folders.  Returns the new version's folder.
+        Other partitions keep their folders.  ``notes`` go into the new version's manifest.
+        Returns the new version's folder.
         """
         spark = df.sparkSession
         parts = self.partition_paths(spark)
@@ -91,33 +94,60 @@ class PartitionedTable:
         for name in fs.list_names(spark, folder):
             if name.startswith(f"{_PART}="):
                 parts[name.split("=", 1)[1]] = f"{folder}/{name}"
-        manifest = {"version": seq, "schema": json.loads(df.schema.json()), "parts": parts}
+        manifest = {"version": seq, "schema": json.loads(df.schema.json()), "parts": parts} | (notes or {})
         fs.create_text(spark, f"{self.root}/m{seq:010d}.json", json.dumps(manifest))
         return folder
 
 
 class KeyedTable(PartitionedTable):
-    """Rows keyed by the numeric column ``key``, bucketed by ``bucket_width`` consecutive keys."""
+    """Rows keyed by the numeric column ``key``, in buckets of consecutive keys.
 
-    def __init__(self, root: str, key: str, bucket_width: int = 10_000, base: str | None = None):
+    Unless ``bucket_width`` says how many keys a bucket spans, the first write chooses it so
+    that a bucket holds about ``ROWS_PER_BUCKET`` rows.  The width then stays with the table.
+    """
+
+    def __init__(self, root: str, key: str, bucket_width: int | None = None, base: str | None = None):
         super().__init__(root, base)
         self.key = key
         self.bucket_width = bucket_width
 
-    def bucket(self) -> Column:
-        return F.floor(F.col(self.key) / F.lit(self.bucket_width)).cast("long")
+    def _fitting_width(self, *frames: DataFrame) -> int:
+        found = [f.agg(F.count(F.lit(1)), F.min(self.key), F.max(self.key)).first() for f in frames]
+        found = [(n, int(low), int(high)) for n, low, high in found if low is not None]
+        span = max(high for _, _, high in found) - min(low for _, low, _ in found) + 1
+        return min(max(1, span * ROWS_PER_BUCKET // sum(n for n, _, _ in found)), 1 << 62)
+
+    def highest(self, spark: SparkSession, column: str) -> object:
+        """The greatest value of ``column``: as noted with the current version, else from all rows."""
+        noted = (self.manifest(spark) or {}).get("highest", {}).get(column)
+        if noted is None:
+            return self.read(spark).agg(F.max(column)).first()[0]
+        return spark.range(1).select(F.from_json(F.lit(noted["value"]), noted["schema"], _JSON)["highest"]).first()[0]
 
-    def merge(self, rows: DataFrame, keys: list[str], schema: T.StructType) -> None:
-        """Replace or insert ``rows`` (one per key, already in ``schema``) in the touched buckets."""
+    def merge(self, rows: DataFrame, keys: list[str], schema: T.StructType, highest_of: str | None = None) -> None:
+        """Replace or insert ``rows`` (one per key, already in ``schema``) in the touched buckets.
+
+        ``highest_of`` names a column in which no stored row exceeds all of ``rows``; its
+        greatest value is noted with the new version.
+        """
         spark = rows.sparkSession
-        parts = self.partition_paths(spark)
-        touched = sorted(r[0] for r in rows.select(self.bucket()).distinct().collect())
-        if self.manifest(spark) is None:
+        current = self.manifest(spark)
+        if current is None:
             old = self.read(spark, schema)
+            width = self.bucket_width or self._fitting_width(old, rows)
         else:
-            paths = [parts[str(b)] for b in touched if str(b) in parts]
+            width = current["bucket_width"]
+        bucket = F.floor(F.col(self.key) / F.lit(width)).cast("long")
+        if current is not None:
+            touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
+            paths = [current["parts"][b] for b in touched if b in current["parts"]]
             old = spark.read.parquet(*paths) if paths else empty_frame(spark, schema)
         kept = old.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]).join(
             rows.select(*keys), keys, "left_anti"
         )
-        self.replace_partitions(kept.unionByName(rows), self.bucket())
+        notes: dict = {"bucket_width": width}
+        if highest_of:
+            top = rows.agg(F.max(highest_of).alias("highest"))
+            value = top.select(F.to_json(F.struct("highest"), _JSON)).first()[0]
+            notes["highest"] = {highest_of: {"value": value, "schema": f"highest {top.schema['highest'].dataType.simpleString()}"}}
+        self.replace_partitions(kept.unionByName(rows), bucket, notes)

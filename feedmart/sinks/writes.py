@@ -73,6 +73,7 @@ def upsert(
     schema: T.StructType,
     keys: Sequence[str],
     order: str | None = None,
+    highest_of: str | None = None,
 ) -> int:
     """Insert new keys, replace every other column of existing keys, leave other rows alone.
 
@@ -81,7 +82,8 @@ def upsert(
     writes nothing (not even a missing target).  A missing target is created from
     ``schema``.  Upserting the same batch twice gives the same table as once.
     A :class:`KeyedTable` target rewrites only the key buckets the batch touches;
-    a :class:`VersionedTable` target is rewritten whole.
+    a :class:`VersionedTable` target is rewritten whole.  For ``highest_of`` see
+    :meth:`KeyedTable.merge`.
     Returns the number of distinct keys upserted.
     """
     spark = batch.sparkSession
@@ -98,7 +100,7 @@ def upsert(
     if order is None and has_repeated_key(rows, keys):
         raise RejectedBatch(f"batch repeats a key in {keys} and no ordering column was given")
     if isinstance(target, KeyedTable):
-        target.merge(rows, keys, schema)
+        target.merge(rows, keys, schema, highest_of)
         return rows.count()
     current = target.read(spark, schema)
     current = align_to_schema(current, schema)

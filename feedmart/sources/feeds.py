@@ -1,7 +1,7 @@
 """Live feed readers as Spark Python data sources.
 
 ``trade_feed`` reads trades of the paged market-data service with one input
-partition per (symbol, UTC day), so paging runs on executors in parallel; the
+partition per (symbol, UTC day), or per symbol if no end is given, so paging runs on executors in parallel; the
 partition's symbol is attached to every row.  ``match_feed`` reads the matches
 of each competition with one partition per competition and an optional pause
 between calls per partition (the service's quota is shared, so keep the number
@@ -135,15 +135,17 @@ def _headers(options: dict) -> dict[str, str]:
 def utc_days(start: str, end: str | None = None) -> list[tuple[str, str | None]]:
     """[start, end) cut at UTC midnights; the given bounds keep their text and so every digit.
 
-    Without ``end`` the ranges reach into the current day and the last one is open.
+    Without ``end`` there is one open range, up to now.
     """
+    if not end:
+        return [(start, None)]
     instant = lambda text: dt.datetime.fromisoformat(text.replace("Z", "+00:00")).astimezone(dt.timezone.utc)
-    lo, hi = instant(start), instant(end) if end else dt.datetime.now(dt.timezone.utc)
-    if end and (hi < lo or start == end):
+    lo, hi = instant(start), instant(end)
+    if hi < lo or start == end:
         return []
     days = range(1, (hi.date() - lo.date()).days + 1)
     cuts = [f"{lo.date() + dt.timedelta(days=n)}T00:00:00Z" for n in days]
-    if end and cuts and instant(cuts[-1]) == hi and not re.search(r"[.]\d*[1-9]", end):
+    if cuts and instant(cuts[-1]) == hi and not re.search(r"[.]\d*[1-9]", end):
         cuts.pop()  # the range ends at midnight sharp
     bounds = [start, *cuts, end]
     return list(zip(bounds[:-1], bounds[1:], strict=True))

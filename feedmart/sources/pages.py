@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.functions.timestamps import parse_utc_instant
+from feedmart.operators.lookup import checked_broadcast
 from feedmart.session import checkpoint_root
 
 PAGE_KEY = ["request_id", "page_no"]
@@ -44,7 +45,7 @@ def page_hops(pages: DataFrame) -> DataFrame:
     return src.join(dst, ["request_id", "token"]).select("request_id", "src", "dst").distinct()
 
 
-def reached_pages(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
+def reached_pages(pages: DataFrame) -> DataFrame:
     """(request_id, page_no) of every page reached from a first page (one with a null token)."""
     checkpoint_root(pages.sparkSession)
     reached = (
@@ -52,9 +53,7 @@ def reached_pages(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
     hops = page_hops(pages).checkpoint(eager=True)
     size = reached.count()
-    for _ in range(max_rounds):
-        if hops.isEmpty():
-            return reached
+    while not hops.isEmpty():
         step = reached.join(
             hops.withColumnRenamed("src", "page_no"), ["request_id", "page_no"]
         ).select("request_id", F.col("dst").alias("page_no"))
@@ -71,18 +70,23 @@ def reached_pages(pages: DataFrame, max_rounds: int = 64) -> DataFrame:
             .distinct()
             .checkpoint(eager=True)
         )
-    raise RuntimeError(f"page chains did not close within {max_rounds} doubling rounds")
+    return reached
 
 
 def scan_trades(pages: DataFrame) -> DataFrame:
     """Trades of the landed pages reached by following tokens, one row per trade element.
 
     A page landed twice is read once; a reached page with null or empty ``trades``
-    adds nothing but paging continues past it.
+    adds nothing but paging continues past it.  Most pages landed once and are reached, so
+    they stay where they are; only the few that landed again are shuffled with their trades.
     """
-    reached = reached_pages(pages)
-    once = pages.dropDuplicates(PAGE_KEY)
-    kept = once.join(reached, PAGE_KEY, "left_semi")
+    pages = pages.dropna(subset=PAGE_KEY)
+    landed = pages.groupBy(*PAGE_KEY).agg(F.count(F.lit(1)).alias("copies"))
+    reached = reached_pages(pages).withColumn("reached", F.lit(True))
+    others = landed.join(reached, PAGE_KEY, "left").where("reached is null or copies > 1").checkpoint()
+    repeated = others.where("reached").select(*PAGE_KEY)
+    kept = pages.join(checked_broadcast(others.select(*PAGE_KEY)), PAGE_KEY, "left_anti")
+    kept = kept.unionByName(pages.join(checked_broadcast(repeated), PAGE_KEY, "left_semi").dropDuplicates(PAGE_KEY))
     return kept.select("request_id", "page_no", "symbol", F.inline("trades"))
 
 

@@ -13,6 +13,9 @@ from feedmart.jobs import trade_summaries as summary_jobs
 from tests.compare import assert_same_rows
 
 CASES = {
+    "minute_price_bars": (summary_jobs.minute_price_bars, summary_jobs.MINUTE_PRICE_BARS_SQL),
+    "league_table": (match_jobs.league_table, match_jobs.LEAGUE_TABLE_SQL),
+    "late_trades_backfill": (stream_jobs.late_trades_backfill, stream_jobs.LATE_TRADES_BACKFILL_SQL),
     "daily_trade_stats": (summary_jobs.daily_trade_stats, summary_jobs.DAILY_TRADE_STATS_SQL),
     "daily_trade_stats_by_symbol": (
         summary_jobs.daily_trade_stats_by_symbol,

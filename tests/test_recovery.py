@@ -12,9 +12,11 @@ from feedmart.functions.numbers import exact_mean
 from feedmart.functions.timestamps import next_nanosecond, parse_utc_instant
 from feedmart.operators.sequence import number_rows
 from feedmart.plans import trade_loads
+from feedmart.plans.replication import replicate_incremental
 from feedmart.plans.trade_store import TradeStore
 from feedmart.schemas import EXCHANGE_CODES, RAW_TRADES, TRADE_STORE
 from feedmart.sinks.keyed import KeyedTable
+from feedmart.sinks.writes import upsert
 from feedmart.streaming.trades import load_landings
 
 
@@ -97,3 +99,24 @@ def test_numbers_and_times_at_their_limits(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert {r.s for r in seconds} == {1772409600}
+
+
+def test_repeated_copies_find_their_mark_without_reading_rows(spark, tmp_path, monkeypatch):
+    day = lambda n: dt.datetime(2026, 3, n, 1, 2, 3, 456789)
+    source = spark.createDataFrame([(i, day(i)) for i in range(1, 9)], "k long, at timestamp")
+    table = KeyedTable(str(tmp_path / "copy"), "k")
+    assert replicate_incremental(source.where("k < 5"), table, ["k"], "at") == 4
+    monkeypatch.setattr(KeyedTable, "read", lambda *_: pytest.fail("read the target"))
+    assert table.highest(spark, "at") == day(4)
+    assert replicate_incremental(source.where("k < 5"), table, ["k"], "at") == 0
+    assert replicate_incremental(source, table, ["k"], "at") == 4
+    assert table.highest(spark, "at") == day(8)
+
+
+def test_bucket_width_is_chosen_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedmart.sinks.keyed.ROWS_PER_BUCKET", 100)
+    table, rows = KeyedTable(str(tmp_path / "wide"), "k"), spark.range(0, 3_000, 3).withColumnRenamed("id", "k")
+    for batch in (rows, rows.where("k < 10"), spark.range(3_000, 3_001).withColumnRenamed("id", "k")):
+        upsert(batch, table, batch.schema, ["k"])
+        assert table.manifest(spark)["bucket_width"] == 299
+    assert len(table.partition_paths(spark)) == 11 and table.read(spark).count() == 1_001

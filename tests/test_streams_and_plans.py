@@ -264,7 +264,8 @@ def test_folded_marks_equal_the_store_aggregate(spark, small, tmp_path):
 
 def test_hot_keys_never_meet_in_a_shuffle_join(spark, small):
     """Joins keyed by symbol or competition broadcast their small side; the per-id dedupe combines map-side."""
-    from feedmart.plans.matches import latest_per_match, matches_of_listed_competitions
+    from feedmart.plans.matches import matches_of_listed_competitions
+    from feedmart.sinks.writes import latest_per_key
     from feedmart.plans.trade_loads import store_marks
     from feedmart.streaming.trades import landings_to_store_rows
 
@@ -279,7 +280,7 @@ def test_hot_keys_never_meet_in_a_shuffle_join(spark, small):
         plan = _plan(df)
         assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
         assert "BroadcastHashJoin" in plan
-    assert "partial_max_by" in _plan(latest_per_match(matches))
+    assert "partial_max_by" in _plan(latest_per_key(matches, ["id"], "fetched_at"))
 
 
 def test_load_result_accounts_for_every_fetched_row(spark, small, tmp_path):
