@@ -44,7 +44,7 @@ UNUSUAL_SPACE = re.compile(r"[\x0b\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200d\u20
 
 
 # Latin letters that normalization keeps, then marks that the tokenizer splits from letters as one run.
-LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", r"[!#$%&()*+,./:;<=>?@\[\]^_{|}~-]*"
+LETTERS, MARKS = "[A-Za-zÀ-ÖØ-öø-ÿ]+", "!#$%&()*+,./:;<=>?@[]^_{|}~-"
 PROBES = ("Word", "Été,", "STRASSE!!", "über...", "a&&&")
 
 
@@ -80,24 +80,24 @@ class WordEncoder:
     def _parts(self, parts: pa.Array) -> list[bytes]:
         """The ids of runs of lower-case letters or of marks, each different one looked up once."""
         coded, known, tokenize = parts.dictionary_encode(), self.known, self.tokenizer.model.tokenize
-        different = coded.dictionary.to_pylist()
-        for part in different:
-            if part not in known:
-                shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
-                known[part] = array("I", [t.id for t in tokenize(shown)]).tobytes() if part else b""
-        ids = [known[part] for part in different]
-        return [ids[i] for i in coded.indices.to_pylist()]
+        different = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = list(map(known.get, different))
+        for i in [i for i, found in enumerate(ids) if found is None]:
+            part = different[i]
+            shown = part if part.isascii() else part.encode().decode("latin-1").translate(self.characters)
+            ids[i] = known[part] = array("I", [t.id for t in tokenize(shown)]).tobytes() if part else b""
+        return [ids[i] for i in coded.indices.to_numpy().tolist()]
 
     def _words(self, words: pa.Array) -> list[bytes]:
         if len(self.known) > self.most_words:
             self.known = {}
         if not self.plain:
             return self._encode(words.to_pylist())
-        plain = pc.match_substring_regex(words, f"^{LETTERS}{MARKS}$")
+        plain = pc.match_substring_regex(words, f"^{LETTERS}[{re.escape(MARKS)}]*$")
         words_of = pc.if_else(plain, words, "")
-        letters = self._parts(pc.utf8_lower(pc.replace_substring_regex(words_of, f"{MARKS}$", "")))
+        letters = self._parts(pc.utf8_lower(pc.ascii_rtrim(words_of, MARKS)))
         marks = self._parts(pc.replace_substring_regex(words_of, f"^{LETTERS}", ""))
-        found = [a + b for a, b in zip(letters, marks, strict=True)]
+        found = [a + b if b else a for a, b in zip(letters, marks, strict=True)]
         others = np.flatnonzero(~plain.to_numpy(zero_copy_only=False))
         for i, ids in zip(others.tolist(), self._encode(words.take(pa.array(others)).to_pylist()), strict=True):
             found[i] = ids
