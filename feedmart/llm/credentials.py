@@ -4,15 +4,16 @@ Three forms are fixed: assignments to a credential name, access key ids and long
 Beyond them, values that stand in a credential context (after ``password is``, ``auth:`` and
 the like, or in a URL's user part) are secrets if they are hard to guess.  The cost of
 guessing is the cheapest way to write the value as a row of words, dates, repeats, keyboard
-walks and characters tried one by one, found by dynamic programming.
+walks and characters tried one by one, found by dynamic programming.  Words are ranked by how
+often the documents use them, so that ``the password is incorrect`` holds no secret.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from datetime import date
-from functools import lru_cache
 from hashlib import sha256
 from math import log10
 
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.texts import use_small_batches
+from feedmart.session import checkpoint_root
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(
@@ -43,8 +45,11 @@ COMMON_WORDS = (
     "letmein dragon monkey sunshine princess football baseball superman batman shadow hello love "
     "summer winter spring autumn monday friday january march june july october december "
     "key api auth access private public your my the this that here value string name none null true false "
-    "placeholder insert replace dummy sample demo foo bar baz temp change company server database dev prod"
+    "placeholder insert replace dummy sample demo foo bar baz temp change company server database dev prod "
+    "incorrect invalid wrong required missing expired correct valid unknown empty optional encrypted stored hidden"
 ).split()
+DICTIONARY_WORDS = 50_000  # about so many of the documents' most frequent words are known besides
+WORD = re.compile(r"\b[^\W\d_]{2,32}\b")
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 YEARS = range(1900, 2100)
 DATE_FORMS = tuple(re.compile(p) for p in (r"(\d{4})([-/._]?)(\d\d)\2(\d\d)", r"(\d\d)([-/._]?)(\d\d)\2(\d{4})"))
@@ -59,7 +64,7 @@ def _steps() -> set[str]:
 
 
 WORD_RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
-LONGEST_WORD = max(map(len, COMMON_WORDS))
+LONGEST_WORD = 32
 STEPS = _steps()
 
 
@@ -81,10 +86,11 @@ def _is_date(part: str) -> bool:
     return False
 
 
-@lru_cache(maxsize=10_000)
-def guess_cost(value: str) -> float:
+def guess_cost(value: str, ranks: dict[str, int] = WORD_RANKS) -> float:
     """log10 of the guesses that the cheapest segmentation of ``value`` takes."""
-    lower, best = value.lower() if value.isascii() else value, [0.0]
+    lower, best = value.lower(), [0.0]
+    if len(lower) != len(value):  # a few letters become two
+        lower = value
     same = walk = 0  # where the run of one character, and the keyboard walk, that end here began
     for end in range(1, len(value) + 1):
         c = value[end - 1]
@@ -98,7 +104,7 @@ def guess_cost(value: str) -> float:
         if end - walk >= 3:
             options.append(best[walk] + SEGMENT_COST + log10(len(STEPS) / 2) + log10(end - walk))
         for start in range(max(0, end - LONGEST_WORD), end - 1):
-            if rank := WORD_RANKS.get(lower[start:end]):
+            if rank := ranks.get(lower[start:end]):
                 cased = 0.0 if value[start:end] == lower[start:end] else log10(2) + 0.3
                 options.append(best[start] + SEGMENT_COST + log10(rank + 1) + cased)
         for length in (8, 10):
@@ -108,29 +114,78 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
-def _is_secret(value: str) -> bool:
-    return MARKER not in value and guess_cost(value) >= SECRET_COST
+def _is_secret(value: str, ranks: dict[str, int]) -> bool:
+    return MARKER not in value and guess_cost(value, ranks) >= SECRET_COST
 
 
-def find_secrets(text: str) -> list[tuple[int, str, int]]:
+def _context_values(text: str) -> Iterator[tuple[int, int]]:
+    """(start, end) of what stands in a credential context."""
+    lower = text.lower()
+    if any(w in lower for w in CONTEXT_WORDS):
+        yield from (m.span(1) for m in CONTEXT.finditer(text))
+    if "://" in text:
+        yield from (m.span(1) for m in USER_PART.finditer(text))
+
+
+def _count_words(texts: Iterable[str]) -> Counter[str]:
+    """Uses of words in lower case; a text's words that it also gives as a credential don't count there."""
+    pieces, found = Counter(), Counter()
+    for text in texts:
+        lower = text.lower()
+        if given := {w for start, end in _context_values(text) for w in WORD.findall(text[start:end].lower())}:
+            found.update(w for w in WORD.findall(lower) if w not in given)
+        else:
+            pieces.update(lower.split())
+    for piece, uses in pieces.items():
+        for word in WORD.findall(piece):
+            found[word] += uses
+    return found
+
+
+def word_ranks(docs: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
+    """Ranks of about the ``most`` most frequent words of all texts, and of ``COMMON_WORDS``.
+
+    Of the words that are as frequent as the last, a hash chooses, so the driver gets no more rows than it needs.
+    """
+    use_small_batches(docs.sparkSession)
+    checkpoint_root(docs.sparkSession)
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if found := _count_words(batch["text"].dropna()):
+                yield pd.DataFrame({"word": list(found), "uses": list(found.values())})
+
+    counted = docs.select("text").mapInPandas(count, "word string, uses long")
+    words = counted.groupBy("word").agg(F.sum("uses").alias("uses")).checkpoint()
+    least, share, room = 0, 1.0, most
+    for uses, alike in sorted(words.groupBy("uses").count().collect(), reverse=True):
+        if alike > room:
+            least, share = uses, room / alike
+            break
+        room -= alike
+    chosen = F.pmod(F.xxhash64("word"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
+    top = words.where((F.col("uses") > least) | ((F.col("uses") == least) & chosen)).collect()
+    ranks = {word: rank for rank, (word, _) in enumerate(sorted(top, key=lambda r: (-r["uses"], r["word"])), 1)}
+    return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANKS.items()}
+
+
+def find_secrets(text: str, ranks: dict[str, int] = WORD_RANKS) -> list[tuple[int, str, int]]:
     """(start, kind, end) of all spans in order of start, then of ``KINDS``; ends are exclusive."""
     found = []
     lower = text.lower()
     if any(w in lower for w in CONTEXT_WORDS):
         found += [(m.start(), "assign", m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
-        found += [(m.start(1), "guess", m.end(1)) for m in CONTEXT.finditer(text) if _is_secret(m[1])]
     if "AKIA" in text:
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    if "://" in text:
-        found += [(m.start(1), "guess", m.end(1)) for m in USER_PART.finditer(text) if _is_secret(m[1])]
+    found += [(start, "guess", end) for start, end in _context_values(text) if _is_secret(text[start:end], ranks)]
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
-def redact(text: str) -> str:
+def redact(text: str, ranks: dict[str, int] = WORD_RANKS) -> str:
     """``text`` with every run of overlapping spans replaced by a marker."""
     parts, at = [], 0
-    for start, _, end in find_secrets(text):
+    for start, _, end in find_secrets(text, ranks):
         if start >= at:
             parts += [text[at:start], MARKER]
         at = max(at, end)
@@ -143,11 +198,11 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     A null text is empty; rows that repeat are scanned each; other columns are ignored.
     """
 
-    use_small_batches(docs.sparkSession)
+    ranks = word_ranks(docs)
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            spans = [[{"start": s, "kind": k, "end": e} for s, k, e in find_secrets(t or "")] for t in batch["text"]]
+            spans = [[{"start": s, "kind": k, "end": e} for s, k, e in find_secrets(t or "", ranks)] for t in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "spans": spans})
 
     schema = "doc_id string, spans array<struct<start: int, kind: string, end: int>>"
@@ -164,11 +219,11 @@ def redact_documents(docs: DataFrame) -> DataFrame:
     Null texts stay null, and rows without secrets stay as they are.
     """
 
-    use_small_batches(docs.sparkSession)
+    ranks = word_ranks(docs)
 
     @F.pandas_udf("string")
     def without_secrets(texts: pd.Series) -> pd.Series:
-        return texts.map(redact, na_action="ignore")
+        return texts.map(lambda text: redact(text, ranks), na_action="ignore")
 
     redacted = docs.withColumn("text", without_secrets("text"))
     if "n_chars" not in docs.columns:
