@@ -30,9 +30,11 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
+# A name may go on (SECRET_KEY, tokenValue), but not to an author, a passenger, a secretary or a tokenizer.
 CONTEXT = re.compile(
-    r"""(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|bearer|auth|(?:api|access|private)[_-]?key)["']?"""
-    r"""(?:\x20*(?:=>|:=|[:=])\x20*|\x20(?:is|was)\x20)["']?([^\s"'<>,;()]{6,})""",
+    r"""(?:(?:(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar)|token(?!i[sz])|credential|bearer|auth(?:ori[sz]|entic)ation"""
+    r"""|(?:api|access|private)[_-]?key)[a-z0-9_-]{0,64}|(?:pass|auth)(?:[0-9_-][a-z0-9_-]{0,64})?)["']?"""
+    r"""(?:\x20*(?:=>|:=|[:=])\x20*|\x20(?:is|was)\x20)["']?(?:(?:basic|bearer|token)\x20+)?|bearer\x20+)["']?([^\s"'<>,;()]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
 USER_PART = re.compile(r"://[^\s:/@]+:([^\s:/@]{6,})@")
@@ -119,10 +121,12 @@ def _is_secret(value: str, ranks: dict[str, int]) -> bool:
 
 
 def _context_values(text: str) -> Iterator[tuple[int, int]]:
-    """(start, end) of what stands in a credential context."""
-    lower = text.lower()
+    """(start, end) of what stands in a credential context; a short value may be the name of the next."""
+    lower, at = text.lower(), 0
     if any(w in lower for w in CONTEXT_WORDS):
-        yield from (m.span(1) for m in CONTEXT.finditer(text))
+        while found := CONTEXT.search(text, at):
+            yield found.span(1)
+            at = found.start(1) if len(found[1]) <= 64 else found.end(1)
     if "://" in text:
         yield from (m.span(1) for m in USER_PART.finditer(text))
 
@@ -178,7 +182,11 @@ def find_secrets(text: str, ranks: dict[str, int] = WORD_RANKS) -> list[tuple[in
     if "AKIA" in text:
         found += [(m.start(), "access", m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
-    found += [(start, "guess", end) for start, end in _context_values(text) if _is_secret(text[start:end], ranks)]
+    past = 0
+    for start, end in sorted(_context_values(text)):
+        if start >= past and _is_secret(text[start:end], ranks):
+            found.append((start, "guess", end))
+            past = end
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[1]), s[2]))
 
 
