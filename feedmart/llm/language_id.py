@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedmart.llm.texts import sampled_rows, text_slices, use_small_batches
+from feedmart.llm.texts import text_slices, use_small_batches
 
 WINDOW = 64
 UNITS = 8
@@ -154,11 +154,14 @@ def train(texts: list[str], languages: list[str], steps: int = 400, seed: int =
     return network
 
 
-def training_sample(docs: DataFrame, about_rows: int = 2_000, excerpt_chars: int = 256) -> tuple[list[str], list[str]]:
-    """Excerpts and languages of about ``about_rows`` labelled rows, chosen by a hash of their id."""
+def training_sample(docs: DataFrame, rows_each: int = 500, excerpt_chars: int = 256) -> tuple[list[str], list[str]]:
+    """Excerpts and languages of about ``rows_each`` labelled rows of each language (all, if there are fewer), chosen by a hash of their id."""
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - excerpt_chars, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars)).alias("text")
-    rows = sampled_rows(docs.where("lang is not null"), about_rows, seed=1).where("text != ''").select(excerpt, "lang").collect()
+    labelled = docs.where("lang is not null and text != ''").select("doc_id", "text", "lang")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    chosen = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rows")) < rows_each
+    rows = labelled.join(F.broadcast(counts), "lang").where((F.col("rows") <= rows_each) | chosen).select(excerpt, "lang").collect()
     rows = sorted((r["text"], r["lang"]) for r in rows)
     return [text for text, _ in rows], [lang for _, lang in rows]
 
@@ -190,7 +193,12 @@ def identify_languages(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, network: ByteNetwork, least_score: float = 0.4) -> DataFrame:
-    """The rows of ``docs`` whose language the network can tell; it fills in ``lang`` where that is null."""
+    """The rows of ``docs`` whose language the network can tell; it fills in ``lang`` where that is null.
+
+    If the network knows no language, all texts with a letter stay as they are.
+    """
+    if not network.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     use_small_batches(docs.sparkSession)
     found = docs.withColumn("__found", language_of(F.col("text"), network)).where(F.col("__found.score") >= least_score)
     return found.withColumn("lang", F.coalesce("lang", F.col("__found.lang_pred"))).drop("__found")
