@@ -6,7 +6,8 @@ Only the number of pieces of each length matters for the plan, and there are at
 * long pieces are sorted and cut into groups of equal cardinality; each counts as long as
   its group's longest, which leaves a handful of sizes;
 * the fullest configurations of these sizes are used as often as the groups allow, and the
-  actual pieces take the places of the rounded ones;
+  actual pieces take the places of the rounded ones; where that leaves room for another long
+  piece, the longest that fits is added;
 * short pieces then go, longest first, where they fit best.
 
 The plan is a list of runs: pieces number ``first_rank`` to ``first_rank + count`` of one length
@@ -206,42 +207,42 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Run]:
     long = {n: c for n, c in counts.items() if n > capacity // LONG_PART and c}
     groups = equal_groups(long, GROUPS)
     rounded = {i: g[0][0] for i, g in enumerate(groups)}
-    left = {i: sum(c for _, c in g) for i, g in enumerate(groups)}
-    while any(left.values()):
-        available: dict[int, int] = defaultdict(int)
-        for i, n in left.items():
-            if n:
-                available[rounded[i]] += n
-        chosen = fullest_configuration(available, capacity)
-        places = []  # the groups that fill the configuration; groups rounded alike share it
-        for size, n in chosen.items():
-            for i in [i for i in left if rounded[i] == size and left[i]]:
-                part = min(n, left[i])
-                places, n = places + [i] * part, n - part
-        repeats = min(left[i] // places.count(i) for i in set(places))
-        queues = []
+    places: list[int] = []  # the groups that fill the configuration; groups rounded alike share it
+    while any(groups):
+        left = {i: sum(c for _, c in g) for i, g in enumerate(groups)}
+        if not places or any(places.count(i) > left[i] for i in places):
+            available: dict[int, int] = defaultdict(int)
+            for i, n in left.items():
+                if n:
+                    available[rounded[i]] += n
+            places = []
+            for size, n in fullest_configuration(available, capacity).items():
+                for i in [i for i in left if rounded[i] == size and left[i]]:
+                    part = min(n, left[i])
+                    places, n = places + [i] * part, n - part
+        used: dict[tuple[int, int], int] = defaultdict(int)  # by group and length: pieces in each sequence
+        offset = 0
         for i in places:
-            queue, need = [], repeats
-            while need:
-                length, count = groups[i][0]
-                part = min(need, count)
-                queue.append([length, part])
-                need, groups[i][0][1] = need - part, count - part
-                if part == count:
-                    groups[i].pop(0)
-            queues.append(queue)
-            left[i] -= repeats
-        done = 0
-        while done < repeats:  # a stretch in which each place holds one length
-            part, offset = min(q[0][1] for q in queues), 0
-            for queue in queues:
-                take(queue[0][0], part, sequences + done, offset)
-                offset += queue[0][0]
-                queue[0][1] -= part
-                if not queue[0][1]:
-                    queue.pop(0)
-            open_runs[capacity - offset].append((sequences + done, part))
-            done += part
+            length = next(n for n, c in groups[i] if c > used[i, n])
+            used[i, length] += 1
+            offset += length
+        while capacity - offset > capacity // LONG_PART:  # rounding left room: the longest piece that fits takes it
+            room = capacity - offset
+            fitting = ((i, n) for i, g in enumerate(groups) if g and g[-1][0] <= room for n, c in g if n <= room and c > used[i, n])
+            if not (best := next(fitting, None)):
+                break
+            used[best] += 1
+            offset += best[1]
+        pieces = {(i, n): c for i in {i for i, _ in used} for n, c in groups[i]}
+        repeats = min(pieces[k] // n for k, n in used.items() if n)
+        at = 0
+        for (i, length), n in used.items():
+            for _ in range(n):
+                take(length, repeats, sequences, at)
+                at += length
+            if n:
+                groups[i] = [[m, c - n * repeats * (m == length)] for m, c in groups[i] if m != length or c > n * repeats]
+        open_runs[capacity - offset].append((sequences, repeats))
         sequences += repeats
 
     rooms = sorted(r for r in open_runs if r)
