@@ -1,4 +1,4 @@
-"""Removing passages that occur earlier in the corpus, with a logarithmic family of suffix arrays.
+"""Removing passages that occur earlier in the corpus, with a logarithmic family of sorted arrays of hashed suffixes.
 
 A passage is ``LENGTH`` bytes long.  Of all suffixes only sampled ones are indexed: in every
 stretch of ``LENGTH`` bytes the suffix whose first ``GRAM`` bytes hash lowest.  Equal stretches
@@ -6,7 +6,7 @@ sample the same suffix, so no repeat is missed.  Each sampled suffix comes with
 that sampled it, which follow each other.
 
 Suffixes are dealt out by the hash of their first bytes and arrive in document order.  In each
-part a new batch is sorted into a suffix array and scanned against the levels already there;
+part a new batch is sorted by these hashes and scanned against the levels already there;
 then it becomes a level itself, and levels of equal size merge.  A suffix whose whole
 surroundings are known is a repeat.  One that is known in other surroundings is looked at
 again stretch by stretch: its surroundings are sent, in pieces, to where equal ones
