@@ -20,6 +20,7 @@ from feedmart.llm.repeats import remove_repeats
 from feedmart.llm.simhash import near_duplicates
 from feedmart.llm.source_mix import mix_sources
 from feedmart.llm.text_tree import fingerprint_documents
+from feedmart.llm.token_counts import count_tokens
 from feedmart.llm.url_rules import judge_urls
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -116,6 +117,11 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, tables_dir, "documents"), tokenizer_path())
 
 
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens each document has, and whether that is over 2048."""
+    return count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near-duplicates it is in."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))
