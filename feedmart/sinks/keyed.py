@@ -10,26 +10,32 @@ folder unchanged, so untouched partitions are never rewritten or removed.
 A version becomes current when its manifest is created; the folders are written
 before that, so a stop at any point leaves the previous version intact.
 
-:class:`KeyedTable` keeps rows keyed by a numeric column in buckets of
-consecutive keys; an upsert rewrites only the buckets its batch touches.  Keys that grow over time (match ids, record ids)
-put updates into few recent buckets.  The first upsert into a table with a
-``base`` (a plain Parquet table) writes all of the base's buckets once.
+:class:`KeyedTable` keeps rows keyed by a numeric column in buckets, each a
+range of keys; an upsert rewrites only the buckets its batch touches.  Keys that
+grow over time (match ids, record ids) put updates into few recent buckets.  A
+bucket that a batch would fill too far is cut into ranges with equally many rows,
+so one task can write any bucket however the keys are spread.  The first upsert
+into a table with a ``base`` (a plain Parquet table) writes all of the base's
+buckets once.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedmart import fs
+from feedmart.functions.ranges import range_start
 from feedmart.sinks.tables import empty_frame
 
 _PART = "__part"
-ROWS_PER_BUCKET = 1_000_000
+ROWS_PER_BUCKET = 1_000_000  # where buckets are cut
+MOST_ROWS_PER_BUCKET = 2 * ROWS_PER_BUCKET  # from which a bucket is cut
 # Values noted in manifests keep microseconds.
 _JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -78,14 +84,16 @@ class PartitionedTable:
         current = self.manifest(spark)
         return dict(current["parts"]) if current else {}
 
-    def replace_partitions(self, df: DataFrame, partition: Column, notes: dict | None = None) -> str:
+    def replace_partitions(self, df: DataFrame, partition: Column, notes: dict | None = None, emptied: Sequence[str] = ()) -> str:
         """Make ``df`` the whole content of the partitions it has rows in (by ``partition``).
 
-        Other partitions keep their folders.  ``notes`` go into the new version's manifest.
+        Other partitions keep their folders, but for those in ``emptied``, whose rows are all in
+        ``df``.  The manifest also notes how many rows each partition has, and ``notes``.
         Returns the new version's folder.
         """
         spark = df.sparkSession
-        parts = self.partition_paths(spark)
+        current = self.manifest(spark) or {"parts": {}, "rows": {}}
+        parts, sizes = ({k: v for k, v in current[of].items() if k not in emptied} for of in ("parts", "rows"))
         names = self._manifest_names(spark)
         seq = names[-1][0] + 1 if names else 1
         folder = f"{self.root}/v{seq:010d}-{uuid.uuid4().hex[:8]}"
@@ -94,28 +102,31 @@ class PartitionedTable:
         for name in fs.list_names(spark, folder):
             if name.startswith(f"{_PART}="):
                 parts[name.split("=", 1)[1]] = f"{folder}/{name}"
-        manifest = {"version": seq, "schema": json.loads(df.schema.json()), "parts": parts} | (notes or {})
+        written = spark.read.schema(f"{_PART} string").parquet(folder).groupBy(_PART).count()  # from the files' footers
+        sizes |= dict(map(tuple, written.collect()))
+        manifest = {"version": seq, "schema": json.loads(df.schema.json()), "parts": parts, "rows": sizes} | (notes or {})
         fs.create_text(spark, f"{self.root}/m{seq:010d}.json", json.dumps(manifest))
         return folder
 
 
 class KeyedTable(PartitionedTable):
-    """Rows keyed by the numeric column ``key``, in buckets of consecutive keys.
+    """Rows keyed by the numeric column ``key``, in buckets named by their first key.
 
-    Unless ``bucket_width`` says how many keys a bucket spans, the first write chooses it so
-    that a bucket holds about ``ROWS_PER_BUCKET`` rows.  The width then stays with the table.
+    A bucket reaches up to the next one's first key, and the first one has no lower end.
     """
 
-    def __init__(self, root: str, key: str, bucket_width: int | None = None, base: str | None = None):
+    def __init__(self, root: str, key: str, base: str | None = None):
         super().__init__(root, base)
         self.key = key
-        self.bucket_width = bucket_width
 
-    def _fitting_width(self, *frames: DataFrame) -> int:
-        found = [f.agg(F.count(F.lit(1)), F.min(self.key), F.max(self.key)).first() for f in frames]
-        found = [(n, int(low), int(high)) for n, low, high in found if low is not None]
-        span = max(high for _, _, high in found) - min(low for _, low, _ in found) + 1
-        return min(max(1, span * ROWS_PER_BUCKET // sum(n for n, _, _ in found)), 1 << 62)
+    def _cuts(self, keys: DataFrame) -> list[int]:
+        """First keys of ranges with about ``ROWS_PER_BUCKET`` rows each, found by a range shuffle of the keys."""
+        size = keys.agg(F.count(F.lit(1)).alias("rows"), F.min(self.key).alias("first")).first()
+        parts = round(size["rows"] / ROWS_PER_BUCKET)
+        if parts < 2:
+            return [int(size["first"])]
+        ranged = keys.repartitionByRange(parts, self.key).groupBy(F.spark_partition_id()).agg(F.min(self.key))
+        return [int(first) for _, first in ranged.collect()]  # one number per bucket
 
     def highest(self, spark: SparkSession, column: str) -> object:
         """The greatest value of ``column``: as noted with the current version, else from all rows."""
@@ -130,24 +141,27 @@ class KeyedTable(PartitionedTable):
         ``highest_of`` names a column in which no stored row exceeds all of ``rows``; its
         greatest value is noted with the new version.
         """
-        spark = rows.sparkSession
+        spark, key = rows.sparkSession, F.col(self.key)
         current = self.manifest(spark)
         if current is None:
-            old = self.read(spark, schema)
-            width = self.bucket_width or self._fitting_width(old, rows)
+            old, touched = self.read(spark, schema), []
+            starts = self._cuts(old.select(self.key).union(rows.select(self.key)))
         else:
-            width = current["bucket_width"]
-        bucket = F.floor(F.col(self.key) / F.lit(width)).cast("long")
-        if current is not None:
-            touched = [str(r[0]) for r in rows.select(bucket).distinct().collect()]
-            paths = [current["parts"][b] for b in touched if b in current["parts"]]
-            old = spark.read.parquet(*paths) if paths else empty_frame(spark, schema)
+            starts = sorted(map(int, current["parts"]))
+            new = {str(start): n for start, n in rows.groupBy(range_start(key, starts)).count().collect()}
+            touched, old = list(new), spark.read.parquet(*[current["parts"][b] for b in new])
+            if suspects := [int(b) for b, n in new.items() if n + current["rows"][b] > MOST_ROWS_PER_BUCKET]:
+                stored_or_new = old.select(self.key).union(rows.select(self.key)).distinct()
+                crowded = stored_or_new.withColumn("start", range_start(key, starts)).where(F.col("start").isin(suspects))
+                too_large = crowded.groupBy("start").count().where(F.col("count") > MOST_ROWS_PER_BUCKET).collect()
+                if too_large:
+                    starts = sorted({*starts, *self._cuts(crowded.where(F.col("start").isin([r["start"] for r in too_large])))})
         kept = old.select(*[F.col(f"`{f.name}`").cast(f.dataType) for f in schema.fields]).join(
             rows.select(*keys), keys, "left_anti"
         )
-        notes: dict = {"bucket_width": width}
+        notes: dict = {}
         if highest_of:
             top = rows.agg(F.max(highest_of).alias("highest"))
             value = top.select(F.to_json(F.struct("highest"), _JSON)).first()[0]
             notes["highest"] = {highest_of: {"value": value, "schema": f"highest {top.schema['highest'].dataType.simpleString()}"}}
-        self.replace_partitions(kept.unionByName(rows), bucket, notes)
+        self.replace_partitions(kept.unionByName(rows), range_start(key, starts), notes, touched)

@@ -261,17 +261,18 @@ def test_failing_rebuild_leaves_old_table_readable(spark, tmp_path):
     assert sorted(r[0] for r in VersionedTable(f"{location}/numbers").read(spark).collect()) == [0, 1, 2]
 
 
-def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+def test_keyed_upsert_rewrites_only_touched_buckets(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("feedmart.sinks.keyed.ROWS_PER_BUCKET", 2)
     kv = T.StructType([T.StructField("id", T.LongType()), T.StructField("v", T.StringType())])
-    table = KeyedTable(str(tmp_path / "keyed"), "id", bucket_width=10)
-    upsert(spark.createDataFrame([(1, "a"), (2, "b"), (25, "c")], kv), table, kv, ["id"])
+    table = KeyedTable(str(tmp_path / "keyed"), "id")
+    upsert(spark.createDataFrame([(1, "a"), (2, "b"), (25, "c"), (26, "d")], kv), table, kv, ["id"])
     first = table.partition_paths(spark)
-    assert sorted(first) == ["0", "2"]
+    assert sorted(first) == ["1", "25"]
     batch = spark.createDataFrame([(2, "B"), (3, "new")], kv)
     upsert(batch, table, kv, ["id"])
     second = table.partition_paths(spark)
-    assert second["2"] == first["2"] and second["0"] != first["0"]
-    want = [(1, "a"), (2, "B"), (3, "new"), (25, "c")]
+    assert second["25"] == first["25"] and second["1"] != first["1"]
+    want = [(1, "a"), (2, "B"), (3, "new"), (25, "c"), (26, "d")]
     assert sorted(tuple(r) for r in table.read(spark).collect()) == want
     upsert(batch, table, kv, ["id"])
     assert sorted(tuple(r) for r in table.read(spark).collect()) == want

@@ -15,6 +15,7 @@ from feedmart.plans import trade_loads
 from feedmart.plans.replication import replicate_incremental
 from feedmart.plans.trade_store import TradeStore
 from feedmart.schemas import EXCHANGE_CODES, RAW_TRADES, TRADE_STORE
+from feedmart.sinks import keyed
 from feedmart.sinks.keyed import KeyedTable
 from feedmart.sinks.writes import upsert
 from feedmart.streaming.trades import load_landings
@@ -68,7 +69,7 @@ def test_nothing_is_written_when_nothing_is_kept(spark, tmp_path, codes):
     assert not os.path.exists(tmp_path / "sums") and not store.segments(spark)
 
 
-def test_small_loads_write_few_files(spark, tmp_path):
+def test_small_loads_write_few_files(spark, tmp_path, monkeypatch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "32")
     try:
@@ -77,7 +78,8 @@ def test_small_loads_write_few_files(spark, tmp_path):
         numbered.write.parquet(str(tmp_path / "numbered"))
         assert len([f for f in os.listdir(tmp_path / "numbered") if f.endswith(".parquet")]) <= 2
         assert [r.pos - r.k for r in numbered.collect()] == [10 - 2_000] * 3_000
-        table = KeyedTable(str(tmp_path / "keyed"), "k", bucket_width=1_000)
+        monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 1_000)
+        table = KeyedTable(str(tmp_path / "keyed"), "k")
         for _ in range(2):
             table.merge(rows.repartition(32), ["k"], rows.schema)
             folders = table.partition_paths(spark).values()
@@ -113,10 +115,29 @@ def test_repeated_copies_find_their_mark_without_reading_rows(spark, tmp_path, m
     assert table.highest(spark, "at") == day(8)
 
 
-def test_bucket_width_is_chosen_once(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("feedmart.sinks.keyed.ROWS_PER_BUCKET", 100)
-    table, rows = KeyedTable(str(tmp_path / "wide"), "k"), spark.range(0, 3_000, 3).withColumnRenamed("id", "k")
-    for batch in (rows, rows.where("k < 10"), spark.range(3_000, 3_001).withColumnRenamed("id", "k")):
+def rows_by_bucket(spark, table) -> dict[str, int]:
+    return {b: spark.read.parquet(p).count() for b, p in table.partition_paths(spark).items()}
+
+
+def test_buckets_are_cut_when_they_grow(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(keyed, "MOST_ROWS_PER_BUCKET", 200)
+    table = KeyedTable(str(tmp_path / "wide"), "k")
+    batches = [
+        "SELECT id * 1000000 AS k, 'few' AS v FROM range(20)",  # few keys, far apart
+        "SELECT id + 3000001, 'many' FROM range(1500)",  # then all between two of them
+        "SELECT -5 - id, 'below' FROM range(450)",
+        "SELECT id + 3000001, 'again' FROM range(40)",
+    ]
+    expected = {}
+    for batch in map(spark.sql, batches):
+        batch = batch.toDF("k", "v")
+        before = table.partition_paths(spark)
         upsert(batch, table, batch.schema, ["k"])
-        assert table.manifest(spark)["bucket_width"] == 299
-    assert len(table.partition_paths(spark)) == 11 and table.read(spark).count() == 1_001
+        expected |= dict(map(tuple, batch.collect()))
+        after = table.partition_paths(spark)
+        upsert(batch, table, batch.schema, ["k"])  # twice is as good as once
+        assert sorted(map(tuple, table.read(spark).collect())) == sorted(expected.items())
+        sizes = rows_by_bucket(spark, table)
+        assert max(sizes.values()) <= 200 and sizes == table.manifest(spark)["rows"]
+    assert 15 < len(after) < 30 and sum(before.get(b) != p for b, p in after.items()) <= 2
