@@ -14,8 +14,8 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from datetime import date
-from hashlib import sha256
 from math import log10
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -30,13 +30,22 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-# A name may go on (SECRET_KEY, tokenValue), but not to an author, a passenger, a secretary or a tokenizer.
+# Any name with a value after it; names are tried from their start, so long ones cost no more than they are long.
 CONTEXT = re.compile(
-    r"""(?:(?:(?:pass(?:word|wd|phrase|code)|pwd|secret(?!ar)|token(?!i[sz])|credential|bearer|auth(?:ori[sz]|entic)ation"""
-    r"""|(?:api|access|private)[_-]?key)[a-z0-9_-]{0,64}|(?:pass|auth)(?:[0-9_-][a-z0-9_-]{0,64})?)["']?"""
-    r"""(?:\x20*(?:=>|:=|[:=])\x20*|\x20(?:is|was)\x20)["']?(?:(?:basic|bearer|token)\x20+)?|bearer\x20+)["']?([^\s"'<>,;()]{6,})""",
+    r"""(?<![a-z0-9_-])(?:(?P<name>[a-z0-9_-]++)["']?(?:\x20*+(?:=>|:=|[:=])\x20*+|\x20(?:is|was)\x20)["']?(?:(?:basic|bearer|token)\x20++)?"""
+    r"""|bearer\x20++)["']?(?P<value>[^\s"'<>,;()]{6,})""",
     re.ASCII | re.IGNORECASE,
 )
+# Credentials, but no authors, passengers, secretaries or tokenizers.
+CREDENTIAL = re.compile(
+    r"pass(?:word|wd|phrase|code)|pwd|secret(?!ar)|token(?!i[sz])|credential|bearer|auth(?:ori[sz]|entic)ation"
+    r"|(?:api|access|private)[_-]?key|(?:pass|auth)(?![a-z])",
+    re.IGNORECASE,
+)
+# Addresses, file paths and dotted names are secret only if one of their parts is, and plain words are none.
+MANY_PARTS = re.compile(r"(?:[a-z][a-z0-9+.-]*://|www\.|~?/|\.\.?/|[a-z]:\\).*|[^\W\d]+(?:\.[^\W\d]+)+\W*|\d+(?:\.\d+)+", re.IGNORECASE)
+CALLED = re.compile(r"[^\W\d]\w*(?:\.\w+)*")  # a function's name in code
+PART_END, PLAIN_PART = re.compile(r"[^\w-]+"), re.compile(r"[A-Za-z]?[a-z_-]*|[A-Z_-]*")
 USER_PART = re.compile(r"://[^\s:/@]+:([^\s:/@]{6,})@")
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "credential", "bearer", "auth", "key")
 MARKER = "[REDACTED]"
@@ -51,7 +60,9 @@ COMMON_WORDS = (
     "incorrect invalid wrong required missing expired correct valid unknown empty optional encrypted stored hidden"
 ).split()
 DICTIONARY_WORDS = 50_000  # about so many of the documents' most frequent words are known besides
-WORD = re.compile(r"\b[^\W\d_]{2,32}\b")
+TEXT_GROUPS, SEVERAL = 16, 4  # texts are dealt to groups, and a word is known if so many of them use it
+WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]{2,32}(?![^\W\d_])")
+CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 KEYBOARD_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "abcdefghijklmnopqrstuvwxyz")
 YEARS = range(1900, 2100)
 DATE_FORMS = tuple(re.compile(p) for p in (r"(\d{4})([-/._]?)(\d\d)\2(\d\d)", r"(\d\d)([-/._]?)(\d\d)\2(\d{4})"))
@@ -117,7 +128,10 @@ def guess_cost(value: str, ranks: dict[str, int] = WORD_RANKS) -> float:
 
 
 def _is_secret(value: str, ranks: dict[str, int]) -> bool:
-    return MARKER not in value and guess_cost(value, ranks) >= SECRET_COST
+    parts = [value]
+    if MANY_PARTS.fullmatch(value):
+        parts = [p for p in PART_END.split(value) if not PLAIN_PART.fullmatch(p)]
+    return MARKER not in value and any(guess_cost(part, ranks) >= SECRET_COST for part in parts)
 
 
 def _context_values(text: str) -> Iterator[tuple[int, int]]:
@@ -125,23 +139,37 @@ def _context_values(text: str) -> Iterator[tuple[int, int]]:
     lower, at = text.lower(), 0
     if any(w in lower for w in CONTEXT_WORDS):
         while found := CONTEXT.search(text, at):
-            yield found.span(1)
-            at = found.start(1) if len(found[1]) <= 64 else found.end(1)
+            name, value = found["name"], found["value"]
+            if text[found.end() : found.end() + 1] == "(" and CALLED.fullmatch(value):
+                is_given = False
+            elif name:
+                is_given = bool(CREDENTIAL.search(name))
+            else:  # a plain bearer may be a person: what follows is then all letters
+                is_given = not value.strip(".:!?-").replace("-", "").isalpha()
+            if is_given:
+                yield found.span("value")
+                at = found.start("value") if len(value) <= 64 else found.end("value")
+            else:
+                at = found.start("value")
     if "://" in text:
         yield from (m.span(1) for m in USER_PART.finditer(text))
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text in lower case; names in code are split at underscores and capitals."""
+    return WORD.findall(CAPITAL.sub(" ", text).lower())
+
+
 def _count_words(texts: Iterable[str]) -> Counter[str]:
-    """Uses of words in lower case; a text's words that it also gives as a credential don't count there."""
+    """Uses of words; a text's words that it also gives as a credential don't count there."""
     pieces, found = Counter(), Counter()
     for text in texts:
-        lower = text.lower()
-        if given := {w for start, end in _context_values(text) for w in WORD.findall(text[start:end].lower())}:
-            found.update(w for w in WORD.findall(lower) if w not in given)
+        if given := {w for start, end in _context_values(text) for w in _words(text[start:end])}:
+            found.update(w for w in _words(text) if w not in given)
         else:
-            pieces.update(lower.split())
+            pieces.update(text.split())
     for piece, uses in pieces.items():
-        for word in WORD.findall(piece):
+        for word in _words(piece):
             found[word] += uses
     return found
 
@@ -149,26 +177,38 @@ def _count_words(texts: Iterable[str]) -> Counter[str]:
 def word_ranks(docs: DataFrame, most: int = DICTIONARY_WORDS) -> dict[str, int]:
     """Ranks of about the ``most`` most frequent words of all texts, and of ``COMMON_WORDS``.
 
-    Of the words that are as frequent as the last, a hash chooses, so the driver gets no more rows than it needs.
+    Only words in several different texts count, so that a password that leaks twice isn't one.
+    Texts are dealt to groups by a hash, which puts copies together, and groups are counted.  Of
+    the words that are about as frequent as the last, a hash chooses, so the driver gets no more
+    rows than it needs.
     """
     use_small_batches(docs.sparkSession)
     checkpoint_root(docs.sparkSession)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if found := _count_words(batch["text"].dropna()):
-                yield pd.DataFrame({"word": list(found), "uses": list(found.values())})
-
-    counted = docs.select("text").mapInPandas(count, "word string, uses long")
-    words = counted.groupBy("word").agg(F.sum("uses").alias("uses")).checkpoint()
-    least, share, room = 0, 1.0, most
-    for uses, alike in sorted(words.groupBy("uses").count().collect(), reverse=True):
+            groups: dict[int, list[str]] = {}
+            for text in batch["text"].dropna():
+                groups.setdefault(crc32(text.encode()) % TEXT_GROUPS, []).append(text)
+            uses, seen = Counter(), Counter()
+            for group, texts in groups.items():
+                found = _count_words(texts)
+                uses.update(found)
+                seen.update(dict.fromkeys(found, 1 << group))  # each group adds its bit once
+            if uses:
+                yield pd.DataFrame({"word": list(uses), "uses": list(uses.values()), "groups": [seen[w] for w in uses]})
+
+    counted = docs.select("text").mapInPandas(count, "word string, uses long, groups long")
+    words = counted.groupBy("word").agg(F.sum("uses").alias("uses"), F.bit_or("groups").alias("groups"))
+    words = words.where(F.bit_count("groups") >= SEVERAL).select("word", "uses", F.floor(8 * F.log2("uses")).alias("level")).checkpoint()
+    least, share, room = -1, 1.0, most
+    for level, alike in sorted(words.groupBy("level").count().collect(), reverse=True):  # at most 8 * 63 levels
         if alike > room:
-            least, share = uses, room / alike
+            least, share = level, room / alike
             break
         room -= alike
     chosen = F.pmod(F.xxhash64("word"), F.lit(1_000_000_000)) < int(share * 1_000_000_000)
-    top = words.where((F.col("uses") > least) | ((F.col("uses") == least) & chosen)).collect()
+    top = words.where((F.col("level") > least) | ((F.col("level") == least) & chosen)).select("word", "uses").collect()
     ranks = {word: rank for rank, (word, _) in enumerate(sorted(top, key=lambda r: (-r["uses"], r["word"])), 1)}
     return ranks | {word: min(rank, ranks.get(word, rank)) for word, rank in WORD_RANKS.items()}
 
@@ -217,10 +257,6 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(scan, schema).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
-def base_digest(spans: list[dict]) -> str:
-    return sha256(",".join(f"{s['kind']}:{s['start']}:{s['end']}" for s in spans).encode()).hexdigest()
-
-
 def redact_documents(docs: DataFrame) -> DataFrame:
     """``docs`` with secrets in ``text`` replaced by a marker and ``n_chars`` brought up to date where there is one.
 

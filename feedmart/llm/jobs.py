@@ -61,7 +61,11 @@ def tokenizer_path() -> str:
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of each kind of secret in every document, with all spans and a digest of those of fixed form."""
-    spans = secret_spans(read_table(spark, tables_dir, "documents"))
+    return secret_columns(secret_spans(read_table(spark, tables_dir, "documents")))
+
+
+def secret_columns(spans: DataFrame) -> DataFrame:
+    """One column per kind for what ``secret_spans`` found, and texts that name all places."""
     of_kind = lambda *kinds: F.filter("spans", lambda s: s["kind"].isin(*kinds))
     joined = lambda found: F.array_join(
         F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","
