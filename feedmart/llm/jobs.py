@@ -19,7 +19,6 @@ from feedmart.llm.quality import fit_quality, score_quality
 from feedmart.llm.repeats import remove_repeats
 from feedmart.llm.simhash import near_duplicates
 from feedmart.llm.source_mix import mix_sources
-from feedmart.llm.text_tree import fingerprint_documents
 from feedmart.llm.token_counts import count_tokens
 from feedmart.llm.url_rules import judge_urls
 
@@ -105,11 +104,6 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
-def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tree fingerprints of each document and an edited version, with how alike they and its neighbour are."""
-    return fingerprint_documents(read_table(spark, tables_dir, "documents"))
-
-
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five vectors with the highest inner product for every fiftieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")

@@ -1,59 +1,75 @@
-"""Document fingerprints as Merkle trees over paragraphs and sections.
+"""Document fingerprints as Merkle trees over paragraphs and sections, cut where the text itself says so.
 
-Leaves are paragraphs: lines, of which long ones are cut into a short opening piece and
-pieces of at most ``PIECE_CHARS`` characters, so that an edit inside a long line leaves its
-other pieces alone.  A section covers ``SECTION_LEAVES`` leaves in a row and hashes their
-hashes; the root hashes the sections.  Equal roots mean equal texts; where roots differ,
-the differing sections and leaves tell where.
+A paragraph, the tree's leaf, ends with a line, or inside one after certain rows of three letters; a
+section ends after a paragraph whose hash ends in zeros.  So an edit changes the paragraph and
+section it lies in, and the cuts after it stay where they were.  Only where the text never says so
+does a fixed length end one.  The root hashes the sections: equal roots mean equal texts, and where
+roots differ, sections and leaves that only one side has tell where.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE_CHARS = 48
-OPENING_CHARS = 8
-SECTION_LEAVES = 16
+# Every third letter or digit, then every third of the others, then one of the first half: once in about 30 characters.
+LEAF_END = r"[adgjmpsvyADGJMPSVY0369][beinruxBEINRUX258 ][a-jA-J0-5 ]|[\n。！？]"
+LEAVES = rf"[^\n]{{0,125}}?(?:{LEAF_END})|[^\n]{{1,128}}"
+SECTION_MASK, SECTION_LEAVES = 15, 128  # one leaf in sixteen ends a section, which has at most so many
 # Leaves keep six hex digits of their hash in the fingerprint, sections eight, the root 32.
-LEAF_MASK = 0xFFFFFF
-PIECES = rf"(?<![^\n])[^\n]{{1,{OPENING_CHARS}}}\n?|[^\n]{{1,{PIECE_CHARS}}}\n?|\n"
+DIGEST_MASK = 0xFFFFFF
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, though lambdas inside ``use`` refer to it for each element."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
 
-BUCKET_ROWS = 2_000
-MAX_BUCKETS = 8_192
+def _sections(leaves: Column) -> Column:
+    """The leaves' hashes in arrays, one for each section."""
+    start_of = lambda ends, i: F.coalesce(F.get(ends, i - 1), F.lit(0))
+    marked = F.transform(leaves, lambda x, i: F.when(x.bitwiseAND(F.lit(SECTION_MASK)) == 0, i + 1))
+    ends = F.array_distinct(F.concat(F.filter(marked, lambda end: end.isNotNull()), F.array(F.size(leaves))))
+    step = F.lit(SECTION_LEAVES)
+    between = lambda start, end: F.when(end - start > step, F.sequence(start + step, end - 1, step)).otherwise(F.array().cast("array<int>"))
+    limited = lambda ends: F.flatten(F.transform(ends, lambda end, i: F.concat(between(start_of(ends, i), end), F.array(end))))
+    slices = lambda ends: F.transform(ends, lambda end, i: F.slice(leaves, start_of(ends, i) + 1, end - start_of(ends, i)))
+    return F.filter(_let(_let(ends, limited), slices), lambda part: F.size(part) > 0)
 
 
 def leaf_hashes(text: Column) -> Column:
     """64-bit hashes of the leaves of ``text``, in order."""
-    return F.transform(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), lambda piece: F.xxhash64(piece))
+    return F.transform(F.regexp_extract_all(text, F.lit(LEAVES), F.lit(0)), lambda leaf: F.xxhash64(leaf))
 
 
 def leaf_digests(leaves: Column) -> Column:
-    return F.transform(leaves, lambda h: h.bitwiseAND(F.lit(LEAF_MASK)).cast("int"))
+    return F.transform(leaves, lambda h: h.bitwiseAND(F.lit(DIGEST_MASK)).cast("int"))
 
 
 def tree_fingerprint(leaves: Column) -> Column:
-    """``root:sections:leaves`` in hex, the last two joined without separators."""
-    starts = F.when(F.size(leaves) > 0, F.sequence(F.lit(1), F.size(leaves), F.lit(SECTION_LEAVES)))
-    sections = F.transform(
-        F.coalesce(starts, F.array().cast("array<int>")),
-        lambda at: F.md5(F.array_join(F.slice(leaves, at, F.lit(SECTION_LEAVES)).cast("array<string>"), ",").cast("binary")),
-    )
+    """``root:sections:leaves`` in hex, the last two joined without separators.
+
+    ``leaves`` is a column that holds the leaves' hashes.
+    """
+    hashed = lambda section: F.md5(F.array_join(section.cast("array<string>"), ",").cast("binary"))
+    sections = F.transform(_sections(leaves), hashed)
     short_leaves = F.transform(leaf_digests(leaves), lambda h: F.lpad(F.lower(F.hex(h)), 6, "0"))
-    return F.concat_ws(
+    joined = lambda of: F.concat_ws(
         ":",
-        F.substring(F.sha2(F.array_join(sections, ""), 256), 1, 32),
-        F.array_join(F.transform(sections, lambda s: F.substring(s, 1, 8)), ""),
+        F.substring(F.sha2(F.array_join(of, ""), 256), 1, 32),
+        F.array_join(F.transform(of, lambda s: F.substring(s, 1, 8)), ""),
         F.array_join(short_leaves, ""),
     )
+    return _let(sections, joined)
 
 
 def differing_sections(fingerprint: Column, other: Column) -> Column:
-    """Positions (from 0) of the sections in which two fingerprints differ."""
+    """Positions (from 0) of the sections of ``fingerprint`` that ``other`` doesn't have."""
     sections = lambda f: F.regexp_extract_all(F.split_part(f, F.lit(":"), F.lit(2)), F.lit("[0-9a-f]{8}"), F.lit(0))
-    pairs = F.arrays_zip(sections(fingerprint).alias("a"), sections(other).alias("b"))
-    marked = F.transform(pairs, lambda p, i: F.when(~p["a"].eqNullSafe(p["b"]), i))
-    return F.filter(marked, lambda i: i.isNotNull())
+    changed = lambda known: F.transform(sections(fingerprint), lambda s, i: F.when(~F.array_contains(known, s), i))
+    return F.filter(_let(sections(other), changed), lambda i: i.isNotNull())
 
 
 def likeness(digests: Column, other: Column) -> Column:
@@ -62,80 +78,13 @@ def likeness(digests: Column, other: Column) -> Column:
     return F.when(both == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(digests, other)) / F.greatest(both, F.lit(1)))
 
 
-def _bucket_starts(docs: DataFrame) -> list[int]:
-    """Ids at which buckets of about ``BUCKET_ROWS`` rows begin, the smallest id first."""
-    buckets = min(MAX_BUCKETS, max(1, docs.count() // BUCKET_ROWS))
-    cuts = [i / buckets for i in range(buckets)]
-    found = docs.agg(
-        F.min("doc_id").alias("least"), F.percentile_approx("doc_id", cuts, F.lit(max(10_000, 4 * buckets))).alias("cuts")
-    ).first()
-    return sorted({found.least, *(found.cuts or [])} - {None})
-
-
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """(doc_id, text, next_text): each document with the following one's text, by ascending doc_id.
-
-    The last document is followed by the first.  Null ids come last; rows with the same id
-    follow each other by text.  Documents are dealt out to buckets of neighbouring ids, and
-    each bucket also gets the first document of the next one.
-    """
-    docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    starts = _bucket_starts(docs.select("doc_id"))
-    if not starts:
-        starts = [0]
-    bounds, last = F.array(*[F.lit(s) for s in starts]).cast("array<bigint>"), len(starts) - 1
-    # Binary search by halving steps: the last bound that isn't above the id.
-    halvings = F.array(*[F.lit(1 << i) for i in reversed(range(len(starts).bit_length()))])
-    advance = lambda at, step: F.when(
-        (at + step <= last) & (F.get(bounds, F.least(at + step, F.lit(last))) <= F.col("doc_id")), at + step
-    ).otherwise(at)
-    bucket = F.when(F.col("doc_id").isNull(), last).otherwise(F.aggregate(halvings, F.lit(0), advance))
-    first_of_bucket = F.get(bounds, F.col("bucket")) == F.col("doc_id")
-    guest = F.when(first_of_bucket & (F.col("bucket") == 0), F.struct(F.lit(last).alias("bucket"), F.lit(2).alias("turn")))
-    guest = guest.when(first_of_bucket, F.struct((F.col("bucket") - 1).alias("bucket"), F.lit(1).alias("turn")))
-    if len(starts) == 1:
-        # Without any id, every row may be the first one.
-        guest = F.when(first_of_bucket | F.col("doc_id").isNull(), F.struct(F.lit(0).alias("bucket"), F.lit(2).alias("turn")))
-    seats = F.filter(F.array(F.struct(F.col("bucket"), F.lit(0).alias("turn")), guest), lambda s: s.isNotNull())
-    order = Window.partitionBy("seat.bucket").orderBy("seat.turn", F.col("doc_id").asc_nulls_last(), "text")
-    return (
-        docs.withColumn("bucket", bucket)
-        .withColumn("seat", F.explode(seats))
-        .withColumn("next_text", F.lead("text").over(order))
-        .where("seat.turn = 0")
-        .select("doc_id", "text", "next_text")
-    )
-
-
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Fingerprints of every document and of an edited version of it.
+    """(doc_id, n_chars, fingerprint) for every row of ``docs``.
 
-    The edited text replaces the last half of the code points (rounded down) by the first as
-    many of the next document, or by all of it if it is shorter.  ``near_edited`` and
-    ``near_next`` compare the document's leaves with those of the edited text and of the next
-    document.  A null text counts as empty; columns other than doc_id and text are ignored.
+    A null text counts as empty.  Rows that repeat an id or have none get a fingerprint each, an
+    empty table gives no rows, and other columns are ignored.  A very long text is hashed whole, in
+    about ten times its size of memory.
     """
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    kept = F.substring("text", F.lit(1), (F.col("n_chars") - half).cast("int"))
-    return (
-        with_next_text(docs)
-        .withColumn("n_chars", F.char_length("text").cast("long"))
-        .withColumn("edited", F.concat(kept, F.substring("next_text", F.lit(1), half)))
-        .select(
-            "doc_id",
-            "n_chars",
-            F.sha2("edited", 256).alias("edited_sha256"),
-            leaf_hashes(F.col("text")).alias("leaves"),
-            leaf_hashes(F.col("edited")).alias("edited_leaves"),
-            leaf_digests(leaf_hashes(F.col("next_text"))).alias("next_digests"),
-        )
-        .select(
-            "doc_id",
-            "n_chars",
-            "edited_sha256",
-            tree_fingerprint(F.col("leaves")).alias("fingerprint"),
-            tree_fingerprint(F.col("edited_leaves")).alias("edited_fingerprint"),
-            likeness(leaf_digests(F.col("leaves")), leaf_digests(F.col("edited_leaves"))).alias("near_edited"),
-            likeness(leaf_digests(F.col("leaves")), F.col("next_digests")).alias("near_next"),
-        )
-    )
+    text = F.coalesce("text", F.lit(""))
+    hashed = docs.select("doc_id", F.char_length(text).cast("long").alias("n_chars"), leaf_hashes(text).alias("leaves"))
+    return hashed.select("doc_id", "n_chars", tree_fingerprint(F.col("leaves")).alias("fingerprint"))
