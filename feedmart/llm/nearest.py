@@ -2,50 +2,37 @@
 
 An inner product orders vectors like a distance once every stored vector gets one more
 coordinate that brings all to the same length: d(q, x)^2 = |q|^2 + M^2 - 2 q.x, where M is the
-longest length and queries have 0 there.  In this metric the vectors are dealt out to routing
-objects (the tree's first level) and, inside each node, to pages of near vectors.  Pages keep
-a pivot, a covering radius and the pivot's distance to the routing object.  A block of
-queries visits a node's pages from the nearest on; the stored distances rule out, by the
-triangle inequality, most distances to pivots, and covering radii rule out whole pages.
+longest length and queries have 0 there.  In this metric the vectors are dealt out to the nearest
+of some routing objects, which themselves hang on fewer ones when there are many.  A node keeps
+its covering radius, and inside it lie pages of near vectors with a pivot, a covering radius and
+the pivot's distance to the routing object.
+
+A query first searches the node next to it.  Its results there say how near another node must
+come to hold better ones, and by the triangle inequality only nodes that may are searched
+then.  There it visits pages from the nearest on; the stored distances rule out most distances
+to pivots, and covering radii rule out whole pages.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.llm.texts import use_small_batches
+from feedmart.llm.vector_blocks import Scan, is_finite, scan_blocks, whole_matrix
 from feedmart.session import checkpoint_root
 
-NODE_ROWS = 4_096
+NODE_ROWS, MOST_NODE_ROWS = 4_096, 65_536  # in a node of a small and of a large table
+FEW_NODES, MOST_NODES = 256, 65_536  # so many routing objects on a level, and in all
 PAGE_ROWS = 128
-MOST_ROUTES = 256
 QUERY_BLOCK = 1_024
-
-
-def whole_vectors(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
-    """(id, packed): floor(scale * x) of each component as float64 bytes, for vectors of finite numbers only."""
-
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            packed = [np.floor(np.asarray(v, np.float64) * scale).tobytes() for v in batch["vector"]]
-            yield pd.DataFrame({"id": batch["id"], "packed": packed})
-
-    x = F.col(vector_column)
-    usable = x.isNotNull() & F.col(id_column).isNotNull() & F.forall(
-        x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < F.lit(float("inf")))
-    )
-    rows = vectors.where(F.coalesce(usable, F.lit(False))).select(F.col(id_column).cast("long").alias("id"), x.alias("vector"))
-    return rows.mapInPandas(pack, "id long, packed binary")
-
-
-def _matrix(packed: pd.Series | list, width: int) -> np.ndarray:
-    """Rows of equal width; shorter vectors end in zeros."""
-    return np.frombuffer(b"".join(p.ljust(8 * width, b"\0") for p in packed), np.float64).reshape(-1, width)
+NODE_QUERIES = 50_000  # that one task takes for a node; more are shared out over copies of it
+PART_BITS = COPY_BITS = 16
 
 
 def _lifted(rows: np.ndarray, longest: float) -> np.ndarray:
@@ -98,17 +85,68 @@ def search_node(pages: list[dict], route: np.ndarray, queries: np.ndarray, query
     return scores, found
 
 
-def _search_group(node: pd.DataFrame, asked: pd.DataFrame, routes: np.ndarray, width: int, longest: float, k: int) -> pd.DataFrame:
-    found = []
-    if len(node) and len(asked):
-        route = routes[int(node["route"].iloc[0])]
-        pages = list(_pages(_lifted(_matrix(node["packed"], width), longest), node["id"].to_numpy(), route))
-        for packed, ids, floors in zip(asked["queries"], asked["ids"], asked["floors"], strict=True):
-            queries, ids = np.frombuffer(packed, np.float64).reshape(-1, width), np.asarray(ids)
-            scores, best = search_node(pages, route, queries, ids, np.asarray(floors, np.float64), k)
+@dataclass
+class Tree:
+    """The routing objects; ``above`` gives each one's parent, one of the first ``FEW_NODES``."""
+
+    routes: np.ndarray
+    longest: float
+
+    def __post_init__(self) -> None:
+        self.parents = self.routes[:FEW_NODES]
+        self.above = _distances(self.routes, self.parents).argmin(axis=1)
+        self.above[: len(self.parents)] = np.arange(len(self.parents))
+
+    def nearest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(routing object, distance) that each row descends to."""
+        parent = _distances(rows, self.parents).argmin(axis=1)
+        route, distance = np.zeros(len(rows), np.int64), np.zeros(len(rows))
+        for p in np.unique(parent):
+            mine, children = np.flatnonzero(parent == p), np.flatnonzero(self.above == p)
+            to_children = _distances(rows[mine], self.routes[children])
+            best = to_children.argmin(axis=1)
+            route[mine], distance[mine] = children[best], to_children[np.arange(len(mine)), best]
+        return route, distance
+
+    def to_routes(self, queries: np.ndarray) -> np.ndarray:
+        return _distances(np.c_[queries, np.zeros(len(queries))], self.routes)
+
+    def within_reach(self, queries: np.ndarray, distances: np.ndarray, floors: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(query, routing object) for each node that may hold a score of at least the query's floor.
+
+        ``distances`` lead from queries to routing objects; nodes without rows have radius -1.
+        """
+        squared = (queries**2).sum(axis=1) + self.longest
+        reach = np.sqrt(np.maximum(squared - 2 * floors, 0)) + 1e-6 * np.sqrt(squared) + 1e-6
+        return np.nonzero((distances <= reach[:, None] + radii) & (radii >= 0))
+
+
+def _open_node(tree: Tree, width: int, scale: int, k: int, rows: pa.Table) -> Scan:
+    route = tree.routes[rows["route"][0].as_py()]
+    pages = list(_pages(_lifted(whole_matrix(rows["vector"], width, scale), tree.longest), rows["id"].to_numpy(), route))
+
+    def scan(asked: pa.Table) -> pa.Table:
+        found = []
+        for at in range(0, len(asked), QUERY_BLOCK):
+            part = asked.slice(at, QUERY_BLOCK)
+            ids = part["id"].to_numpy()
+            scores, best = search_node(pages, route, whole_matrix(part["vector"], width, scale), ids, part["floor"].to_numpy(), k)
             real = np.isfinite(scores)
-            found.append(pd.DataFrame({"query_id": np.repeat(ids, k)[real.ravel()], "vec_id": best[real], "score": scores[real]}))
-    return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            found.append(pa.table({"query_id": np.repeat(ids, k)[real.ravel()], "vec_id": best[real], "score": scores[real].astype(np.int64)}))
+        return pa.concat_tables(found)
+
+    return scan
+
+
+def _shared_out(nodes: DataFrame, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both with a column ``block``: nodes that many queries ask are copied, so that no block gets many more than ``NODE_QUERIES``."""
+    busy = asked.groupBy("node").count().where(F.col("count") > NODE_QUERIES)
+    busy = busy.select("node", F.ceil(F.col("count") / NODE_QUERIES).alias("copies")).checkpoint()
+    block = lambda copy: (F.shiftleft("node", COPY_BITS) + copy).alias("block")
+    copies = F.coalesce("copies", F.lit(1))
+    nodes = nodes.join(busy, "node", "left").withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies - 1)))
+    asked = asked.join(busy, "node", "left").withColumn("copy", F.pmod(F.xxhash64("id"), copies))
+    return nodes.select("id", "vector", "route", block(F.col("copy"))), asked.select("id", "vector", "floor", block(F.col("copy")))
 
 
 def top_products(
@@ -119,57 +157,75 @@ def top_products(
     Components count as floor(scale * x); sums must stay below 2^53 to be exact.  A query never
     finds rows with its own id; equal scores go to the smaller id.  Null vectors and ids, and
     vectors with null or non-finite components take no part.  Shorter vectors end in zeros.
-    Rows that repeat an id are candidates each but ask once.
+    Rows that repeat an id are candidates each, but only the one with the smallest vector asks.
+    Empty tables give no rows, and other columns are ignored.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
-    stored = whole_vectors(vectors, id_column, vector_column, scale).checkpoint()
-    asked = whole_vectors(queries, id_column, vector_column, scale).dropDuplicates(["id"])
-    empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-
-    def lengths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    use_small_batches(spark)
+
+    def usable(rows: DataFrame) -> DataFrame:
+        complete = F.col(id_column).isNotNull() & is_finite(F.col(vector_column))
+        return rows.where(complete).select(F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector"))
+
+    stored, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    squared = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(F.floor(x.cast("double") * scale).cast("double"), F.lit(2.0)))
+    size = stored.agg(F.count(F.lit(1)).alias("rows"), F.max(F.size("vector")).alias("width"), F.max(squared).alias("longest")).first()
+    if not size["rows"]:
+        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    width, longest = max(size["width"], 1), size["longest"]
+    count = min(MOST_NODES, max(min(FEW_NODES, size["rows"] // NODE_ROWS), size["rows"] // MOST_NODE_ROWS) + 1)
+    sample = stored.where(F.pmod(F.xxhash64("id", "vector"), F.lit(size["rows"])) < 2 * count + 8).select("vector").toArrow()
+    sample = _lifted(whole_matrix(sample["vector"], width, scale), longest)
+    different = np.random.default_rng(1).permutation(np.unique(sample, axis=0))[:count]
+    tree = Tree(different if len(different) else np.zeros((1, width + 1)), longest)
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.frombuffer(p, np.float64) for p in batch["packed"]]
-            yield pd.DataFrame({"width": [len(r) for r in rows], "squared": [float(r @ r) for r in rows]})
-
-    size = stored.mapInPandas(lengths, "width long, squared double").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("width").alias("width"), F.max("squared").alias("longest")
-    ).first()
-    if not size.rows or not size.width:
-        return empty
-    width, longest = int(size.width), float(size.longest)
-    most = min(MOST_ROUTES, -(-size.rows // NODE_ROWS) * 2)
-    routes = stored.orderBy(F.xxhash64("id"), "packed").limit(most).collect()  # at most MOST_ROUTES vectors
-    route_ids, flat = np.array([r["id"] for r in routes]), _matrix([r["packed"] for r in routes], width)
-    lifted = _lifted(flat, longest)
-
-    def to_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            near = _distances(_lifted(_matrix(batch["packed"], width), longest), lifted) if len(batch) else np.zeros((0, 1))
-            yield batch.assign(route=near.argmin(axis=1).astype(np.int32))
-
-    def to_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for at in range(0, len(batch), QUERY_BLOCK):
-                part = batch.iloc[at : at + QUERY_BLOCK]
-                rows, ids = _matrix(part["packed"], width), part["id"].to_numpy()
-                known = rows @ flat.T
-                known[ids[:, None] == route_ids] = -np.inf
-                floors = np.sort(known, axis=1)[:, -k] if known.shape[1] >= k else np.full(len(ids), -np.inf)
-                yield pd.DataFrame({"queries": [rows.tobytes()], "ids": [ids], "floors": [np.maximum(floors, -1e300)]})
-
-    routed = stored.mapInPandas(to_nodes, "id long, packed binary, route int").checkpoint()
-    parts = {r["route"]: -(-r["n"] // NODE_ROWS) for r in routed.groupBy("route").agg(F.count(F.lit(1)).alias("n")).collect()}
-    first = dict(zip(sorted(parts), np.cumsum([0, *(parts[r] for r in sorted(parts))]).tolist(), strict=False))
-    by_route = lambda values: F.element_at(F.create_map(*[F.lit(x) for kv in values.items() for x in kv]), F.col("route"))
-    nodes = routed.withColumn("node", by_route(first) + F.pmod(F.xxhash64("id", "packed"), by_route(parts)))
-    blocks = asked.mapInPandas(to_blocks, "queries binary, ids array<long>, floors array<double>")
-    blocks = blocks.withColumn("node", F.explode(F.sequence(F.lit(0), F.lit(sum(parts.values()) - 1).cast("long"))))
-    search = partial(_search_group, routes=lifted, width=width, longest=longest, k=k)
-    found = nodes.groupBy("node").cogroup(blocks.groupBy("node")).applyInPandas(
-        lambda node, asked_blocks: search(node, asked_blocks), "query_id long, vec_id long, score double"
-    )
+            rows = whole_matrix(pa.chunked_array([batch["vector"]]), width, scale)
+            nearest, distance = tree.nearest(_lifted(rows, longest))
+            yield pa.RecordBatch.from_arrays([batch["id"], batch["vector"], pa.array(nearest), pa.array(distance)], ["id", "vector", "route", "distance"])
+
+    vector_type = stored.schema["vector"].dataType.simpleString()
+    routed = stored.mapInArrow(route, f"id long, vector {vector_type}, route long, distance double").checkpoint()
+    radii, parts = np.full(len(tree.routes), -1.0), np.ones(len(tree.routes), np.int64)
+    for r in routed.groupBy("route").agg(F.max("distance").alias("radius"), F.count(F.lit(1)).alias("rows")).collect():  # one per node
+        radii[r["route"]], parts[r["route"]] = r["radius"], -(-r["rows"] // (4 * max(NODE_ROWS, size["rows"] // count)))
+    # A node with very many rows, such as copies of one vector, is stored in parts.
+    parts_of_route = F.get(F.split(F.lit(",".join(map(str, parts))), ",").cast("array<bigint>"), F.col("route").cast("int"))
+    node = F.shiftleft("route", PART_BITS) + F.pmod(F.xxhash64("id", "vector"), parts_of_route)
+    nodes = routed.select("id", "vector", "route", node.alias("node"))
+
+    def send(first: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """Each query with the first part of the node next to it, or with all others that may hold better scores."""
+
+        def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            at_once = max(1, (1 << 22) // len(radii))
+            for batch in (b.slice(at, at_once) for b in batches for at in range(0, len(b), at_once)):
+                rows = whole_matrix(pa.chunked_array([batch["vector"]]), width, scale)
+                distances = tree.to_routes(rows)
+                next_to = np.where(radii >= 0, distances, np.inf).argmin(axis=1)
+                query, to, part = np.arange(len(rows)), next_to, np.zeros(len(rows), np.int64)
+                if not first:
+                    query, to = tree.within_reach(rows, distances, batch["floor"].to_numpy(), radii)
+                    many = parts[to]
+                    part = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
+                    query, to = np.repeat(query, many), np.repeat(to, many)
+                    new = (to != next_to[query]) | (part > 0)
+                    query, to, part = query[new], to[new], part[new]
+                asking = batch.take(pa.array(query, pa.int64()))
+                columns = [asking["id"], asking["vector"], asking["floor"], pa.array((to << PART_BITS) + part, pa.int64())]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "vector", "floor", "node"])
+
+        return work
+
+    schema, found = f"id long, vector {vector_type}, floor double, node long", "query_id long, vec_id long, score long"
+    open_node = lambda rows: _open_node(tree, width, scale, k, rows)
+    search = lambda asked, first: scan_blocks(*_shared_out(nodes, asked.mapInArrow(send(first), schema)), open_node, found)
+    near = search(asked.withColumn("floor", F.lit(-1e300)), True).checkpoint()
+    known = near.groupBy("query_id").agg(F.when(F.count("score") == k, F.min("score")).cast("double").alias("floor"))
+    others = asked.join(known, F.col("id") == F.col("query_id"), "left").select("id", "vector", F.coalesce("floor", F.lit(-1e300)).alias("floor"))
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", F.col("score").cast("long").alias("score")
+    return near.union(search(others, False)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", "score"
     )

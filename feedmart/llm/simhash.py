@@ -1,11 +1,12 @@
 """Near-duplicate documents by SimHash fingerprints and anchors of a covering code.
 
-Two fingerprints of 64 bits that differ in at most ``max_bits`` bits differ in at most
-``max_bits // BLOCKS`` bits of one of the blocks.  In each block the anchors are words whose
-first 15 bits are a codeword of the perfect Hamming code, so every block has an anchor within
-one bit (the covering radius).  A fingerprint is stored at the anchor that covers it and sent
-to every anchor that could cover a fingerprint within the block's threshold of it.  All
-links are therefore found by comparing the fingerprints that meet at an anchor.
+A fingerprint's 64 bits are cut into blocks.  Where two fingerprints differ in few bits, some
+``together`` of the blocks differ in at most one or so: these make a word.  The anchors are words
+whose first 15 bits are a codeword of the perfect Hamming code, so every word has an anchor within
+one bit (the covering radius).  A fingerprint is sent to every anchor that could cover a word
+within the threshold of its own, for each choice of blocks.  All links are therefore found by
+comparing the fingerprints that meet at an anchor.  The more fingerprints there are, the more
+blocks go together: words get longer and anchors more, so that few others meet at each.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from feedmart.llm.texts import use_small_batches, with_own_number
 from feedmart.session import checkpoint_root
 
 SEED = 42
-BLOCKS = ((0, 22), (22, 21), (43, 21))  # first bit and width
+# Fingerprints up to which so many blocks make a word; beyond the last, one block more.
+TOGETHER_UP_TO = (4_000_000, 20_000_000, 800_000_000)
 CODE_BITS = 15
 SMALL_RUN = 24
 
@@ -73,15 +75,36 @@ def _covering_anchor(words: np.ndarray) -> np.ndarray:
     return words ^ flip
 
 
-def anchors(bits: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def words(bits: np.ndarray, together: int, max_bits: int) -> Iterator[tuple[np.ndarray, int, int]]:
+    """(words, width, threshold) for each choice of ``together`` blocks.
+
+    Fingerprints that differ in at most ``max_bits`` bits have a word within the threshold in common.
+    """
+    blocks = 3 if together == 1 else together + 3
+    cuts = [64 * i // blocks for i in range(blocks + 1)]
+    each, more = divmod(max_bits, blocks)  # evenly spread differences are the worst case
+    threshold = together * each + max(0, more - (blocks - together))
+    for chosen in combinations(range(blocks), together):
+        word, width = np.zeros_like(bits), 0
+        for block in chosen:
+            size = cuts[block + 1] - cuts[block]
+            word |= ((bits >> np.uint64(cuts[block])) & np.uint64((1 << size) - 1)) << np.uint64(width)
+            width += size
+        yield word, width, threshold
+
+
+def blocks_together(fingerprints: int) -> int:
+    return 1 + sum(fingerprints > most for most in TOGETHER_UP_TO)
+
+
+def anchors(bits: np.ndarray, max_bits: int, together: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """(anchor keys, index of the fingerprint) for every anchor that a fingerprint goes to."""
     keys, owners = [], []
-    for block, (first, width) in enumerate(BLOCKS):
-        word = (bits >> np.uint64(first)) & np.uint64((1 << width) - 1)
-        for changed in range(max_bits // len(BLOCKS) + 1):
+    for choice, (word, width, threshold) in enumerate(words(bits, together, max_bits)):
+        for changed in range(threshold + 1):
             for flips in combinations(range(width), changed):
                 mask = np.uint64(sum(1 << f for f in flips))
-                keys.append(_covering_anchor(word ^ mask) | np.uint64(block << 32))
+                keys.append(_covering_anchor(word ^ mask) | np.uint64(choice << 48))
                 owners.append(np.arange(len(bits)))
     both = np.unique(np.stack([np.concatenate(keys).astype(np.int64), np.concatenate(owners)]), axis=1)
     return both[0], both[1]
@@ -120,13 +143,14 @@ def links_at_anchors(keys: np.ndarray, values: np.ndarray, max_bits: int) -> np.
 
 def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """(a, b): links that connect the same fingerprints as all pairs within ``max_bits`` do."""
+    together = blocks_together(distinct.count())
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = batch["bits"].to_numpy()
-            for at in range(0, len(bits), 2_000):
-                part = bits[at : at + 2_000]
-                keys, owners = anchors(part.view(np.uint64), max_bits)
+            for at in range(0, len(bits), 2_000 // together**2):
+                part = bits[at : at + 2_000 // together**2]
+                keys, owners = anchors(part.view(np.uint64), max_bits, together)
                 yield pd.DataFrame({"anchor": keys, "bits": part[owners]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
