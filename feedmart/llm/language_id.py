@@ -18,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedmart.llm.texts import text_slices, use_small_batches
+from feedmart.session import checkpoint_root
 
 WINDOW = 64
 UNITS = 8
 BATCH_WINDOWS = 2_048
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
+MOST_BROADCAST = 100_000  # languages
 
 
 def _cell(inputs: np.ndarray, state: np.ndarray, recurrent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -159,9 +161,11 @@ def training_sample(docs: DataFrame, rows_each: int = 500, excerpt_chars: int =
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - excerpt_chars, F.lit(1))) + 1
     excerpt = F.substring("text", start.cast("int"), F.lit(excerpt_chars)).alias("text")
     labelled = docs.where("lang is not null and text != ''").select("doc_id", "text", "lang")
-    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"))
+    checkpoint_root(docs.sparkSession)
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")).checkpoint()
+    counts = F.broadcast(counts) if counts.count() <= MOST_BROADCAST else counts
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("rows")) < rows_each
-    rows = labelled.join(F.broadcast(counts), "lang").where((F.col("rows") <= rows_each) | chosen).select(excerpt, "lang").collect()
+    rows = labelled.join(counts, "lang").where((F.col("rows") <= rows_each) | chosen).select(excerpt, "lang").collect()
     rows = sorted((r["text"], r["lang"]) for r in rows)
     return [text for text, _ in rows], [lang for _, lang in rows]
 

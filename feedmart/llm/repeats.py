@@ -31,7 +31,10 @@ LENGTH = 100
 GRAM = 24
 TOGETHER = 16
 SLICE_BYTES = 300_000
+PART_BYTES = 1_000_000
+MARKS_AT_ONCE = 10_000
 PLACE_BITS = 24
+MOST_SURROUNDINGS = 32  # of one suffix that a part remembers
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
@@ -134,18 +137,32 @@ class SuffixFamily:
             level["shared"] |= met
         fresh["shared"] = shared
         found.append(fresh["place"][shared])
-        if len(order):
-            self._add(fresh)
+        # Further surroundings of a frequent suffix are looked at again anyway, so a few need to be remembered.
+        known = np.arange(len(order)) - np.searchsorted(fresh["key"], fresh["key"])
+        for level in self.levels:
+            known += np.searchsorted(level["key"], fresh["key"], side="right") - np.searchsorted(level["key"], fresh["key"])
+        kept = known < MOST_SURROUNDINGS
+        if kept.any():
+            fresh = {k: v[kept] for k, v in fresh.items() if k != "whole_sorted"}
+            self._add(fresh | {"whole_sorted": np.sort(fresh["whole"])})
         return repeated, np.concatenate(found)
 
 
-def _bytes_of(texts: list[str]) -> list[bytes]:
-    return [t.encode() for t in texts]
+def _sampled(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """As ``sampled_suffixes``; a text alone is read in parts, so that each stretch of ``LENGTH`` bytes begins in one of them."""
+    data = [t.encode() for t in texts]
+    if len(data) != 1:
+        return sampled_suffixes(data)
+    found = []
+    for at in range(0, max(len(data[0]) - LENGTH, 0) + 1, PART_BYTES):
+        text, marks, key, whole = sampled_suffixes([data[0][at : at + PART_BYTES + LENGTH - 1]])
+        found.append((text, marks + (at << 14), key, whole))
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
 def _sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for ids, texts in text_slices(batches, SLICE_BYTES):
-        text, marks, key, whole = sampled_suffixes(_bytes_of(texts))
+        text, marks, key, whole = _sampled(texts)
         doc = np.array(ids, np.int64)[text]
         order = np.lexsort((marks, doc))
         doc, marks, key, whole = doc[order], marks[order], key[order], whole[order]
@@ -187,8 +204,10 @@ def surroundings(data: bytes, marks: np.ndarray) -> tuple[list[int], np.ndarray,
 def _send_surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for doc, text, marks in zip(batch["doc"], batch["text"], batch["marks"], strict=True):
-            keys, parts, around = surroundings(text.encode(), np.asarray(marks, np.int64))
-            yield pd.DataFrame({"key": keys, "doc": doc, "at": parts, "around": around})
+            data = text.encode()
+            for at in range(0, len(marks), MARKS_AT_ONCE):
+                keys, parts, around = surroundings(data, np.asarray(marks[at : at + MARKS_AT_ONCE], np.int64))
+                yield pd.DataFrame({"key": keys, "doc": doc, "at": parts, "around": around})
 
 
 def _scan_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

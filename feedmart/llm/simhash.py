@@ -11,6 +11,7 @@ blocks go together: words get longer and anchors more, so that few others meet a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -28,29 +29,48 @@ SEED = 42
 # Fingerprints up to which so many blocks make a word; beyond the last, one block more.
 TOGETHER_UP_TO = (4_000_000, 20_000_000, 800_000_000)
 CODE_BITS = 15
+PART_BYTES = 1_000_000
+SPACE = re.compile(rb"\s")
 SMALL_RUN = 24
 
 
-def text_fingerprint(text: str | None, shingle_words: int) -> int:
-    """Bit i is set when it is set in over half of the shingles' XXH64; 0 without words."""
-    words = (text or "").encode().lower().split()  # ASCII letters and ASCII white space only
-    if not words:
-        return 0
+def _word_lists(data: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, some megabytes at a time."""
+    at = 0
+    while at < len(data):
+        after = SPACE.search(data, at + PART_BYTES)
+        end = after.start() if after else len(data)
+        yield data[at:end].split()
+        at = end
+
+
+def _shingle_bits(words: list[bytes], shingle_words: int) -> tuple[np.ndarray, int]:
+    """(how many shingles set each bit, number of shingles)."""
     joined = b" ".join(words)
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     ends = np.cumsum(lengths + 1) - 1
-    starts = ends - lengths
-    if len(words) > shingle_words:
-        starts, ends = starts[: len(words) - shingle_words + 1], ends[shingle_words - 1 :]
-    else:
-        starts, ends = starts[:1], ends[-1:]
+    starts, ends = (ends - lengths)[: len(words) - shingle_words + 1], ends[shingle_words - 1 :]
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], dtype="<u8")
     set_bits = np.zeros(64, np.int64)
     for at in range(0, len(hashes), 1 << 14):
         part = hashes[at : at + (1 << 14)].view(np.uint8).reshape(-1, 8)
         set_bits += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int32)
-    return int(np.packbits(set_bits * 2 > len(hashes), bitorder="little").view("<u8")[0])
+    return set_bits, len(hashes)
+
+
+def text_fingerprint(text: str | None, shingle_words: int) -> int:
+    """Bit i is set when it is set in over half of the shingles' XXH64; 0 without words."""
+    set_bits, shingles, words = np.zeros(64, np.int64), 0, []
+    for more in _word_lists((text or "").encode().lower()):  # ASCII letters and ASCII white space only
+        words += more
+        if len(words) >= shingle_words:
+            bits, count = _shingle_bits(words, shingle_words)
+            set_bits, shingles = set_bits + bits, shingles + count
+            words = words[len(words) - shingle_words + 1 :]
+    if not shingles and words:
+        set_bits, shingles = _shingle_bits(words, len(words))
+    return int(np.packbits(set_bits * 2 > shingles, bitorder="little").view("<u8")[0])
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
