@@ -18,7 +18,9 @@ from feedmart.jobs.trade_summaries import DAILY_TRADE_STATS_SQL
 from feedmart.plans import match_loads, replication
 from feedmart.plans import matches as M
 from feedmart.plans import trade_loads as L
+from feedmart.plans.match_forecasts import match_forecasts as forecast_matches
 from feedmart.plans import trade_summaries as S
+from feedmart.plans.corrections import remove_void_trades
 from feedmart.plans.runner import run_jobs
 from feedmart.schemas import DEFAULT_TRADE_START, MATCH_STORE, TRADE_STORE
 from feedmart.session import new_work_dir
@@ -94,6 +96,15 @@ def trades_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.rows
 
 
+def void_trades_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trades that the feed has reported as void, taken out of the store after a load; returns the removed rows."""
+    raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
+    store = trade_store(spark, tables_dir, "void-trades")
+    L.load_trades(raw, codes, store)
+    removed = remove_void_trades(spark, raw, codes, store, f"{store.root}-summaries")
+    return spark.createDataFrame([], TRADE_STORE) if removed is None else removed
+
+
 def trades_full_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First load into an empty store: every trade from the start date; returns the whole store."""
     raw, codes = open_tables(spark, tables_dir, "raw_trades", "exchange_codes")
@@ -171,6 +182,15 @@ def matches_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read(spark)
 
 
+# Matches from this time on are forecast from those before it.
+FORECAST_START = "2026-03-02T00:00:00Z"
+
+
+def match_forecasts(spark: SparkSession, tables_dir: str, start: str = FORECAST_START) -> DataFrame:
+    """Chances of each result for the matches from ``start`` on, after the match load."""
+    return forecast_matches(matches_load(spark, tables_dir), start)
+
+
 def replicate_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trade store copied to a new target by record_id upsert, read back."""
     (source,) = open_tables(spark, tables_dir, "stored_trades")
@@ -287,6 +307,15 @@ UNION ALL
 SELECT * FROM ({TRADES_LOAD_SQL})
 """
 
+VOID_TRADES_REMOVAL_SQL = f"""
+SELECT s.* FROM ({WRITE_APPEND_SQL}) s
+SEMI JOIN (
+    SELECT symbol, {normalized_time_sql('t')} AS timestamp, exchange_name AS exchange, p AS price, s AS size
+    FROM raw_trades JOIN exchange_codes ON x = exchange_code
+    WHERE u IN ('canceled', 'incorrect')
+) v USING (symbol, timestamp, exchange, price, size)
+"""
+
 REFRESH_TOUCHED_DAYS_SQL = f"""
 SELECT {date_sql('timestamp')} AS trade_date,
        count(*) AS trade_count,

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from feedmart.jobs.tables import open_tables, read_table
 from feedmart.operators import shaping
 from feedmart.plans import matches as M
+from feedmart.plans.team_ratings import team_ratings as rate_teams
 from feedmart.schemas import (
     MATCH_DATE_FIELDS,
     MATCH_DROPPED_FIELDS,
@@ -34,6 +35,12 @@ def league_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.league_table(matches)
 
 
+def team_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All teams of the match store on one scale, each result weighed by the opponent's strength."""
+    (matches,) = open_tables(spark, tables_dir, "stored_matches")
+    return rate_teams(matches)
+
+
 def flatten_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match records with one column per nested leaf, named by path."""
     return shaping.flatten_json(_raw(spark, tables_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedmart.jobs.sqlparts import date_sql, hour_sql, mean_sql
 from feedmart.jobs.tables import open_tables
+from feedmart.plans import trade_pressure
 from feedmart.plans import trade_summaries as S
 
 
@@ -29,6 +30,11 @@ def minute_price_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.minute_price_bars(_store(spark, tables_dir))
 
 
+def buy_sell_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per symbol and hour: the volume traded on rising and on falling prices."""
+    return trade_pressure.buy_sell_volume(_store(spark, tables_dir))
+
+
 def daily_trade_stats_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per symbol and UTC day: count, volume, mean, min and max price."""
     return S.daily_trade_stats(_store(spark, tables_dir), keys=["symbol"])
@@ -121,6 +127,26 @@ FROM stored_trades
 GROUP BY 1
 """
 
+BUY_SELL_VOLUME_SQL = f"""
+WITH moves AS (
+    SELECT *, nullif(sign(price - lag(price) OVER (PARTITION BY symbol ORDER BY timestamp, record_id)), 0) AS move
+    FROM stored_trades
+),
+sided AS (
+    SELECT *, last_value(move IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY timestamp, record_id
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS side
+    FROM moves
+),
+hours AS (
+    SELECT symbol, {hour_sql('timestamp')} AS trade_hour,
+           CAST(coalesce(sum(size) FILTER (side > 0), 0) AS BIGINT) AS buy_volume,
+           CAST(coalesce(sum(size) FILTER (side < 0), 0) AS BIGINT) AS sell_volume,
+           CAST(coalesce(sum(size) FILTER (side IS NULL), 0) AS BIGINT) AS other_volume
+    FROM sided GROUP BY ALL
+)
+SELECT *, (buy_volume - sell_volume) / nullif(buy_volume + sell_volume, 0) AS imbalance FROM hours
+"""
+
 DAILY_TRADE_STATS_BY_SYMBOL_SQL = f"""
 SELECT symbol,
        {date_sql('timestamp')} AS trade_date,

@@ -48,11 +48,11 @@ def backfill_late_trades(
 ) -> DataFrame | None:
     """Append the trades that ``store`` lacks and bring the summaries up to date; the appended rows, None if none.
 
-    A second run appends nothing.
+    A second run appends nothing, and trades that were removed from the store stay out.
     """
     checkpoint_root(spark)
     marks = store.marks(spark).checkpoint()
-    rows = missing_trades(raw, codes, store.read(spark), marks, start).checkpoint()
+    rows = missing_trades(raw, codes, store.read(spark, with_removed=True), marks, start).checkpoint()
     appended = None if rows.isEmpty() else store.append(assign_record_ids(rows, max_record_id(marks)))
     follow_store(spark, store, summaries)  # also after a stop between the two
     return appended and spark.read.parquet(appended).select(*STORE_COLUMNS)

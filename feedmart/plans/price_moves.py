@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedmart.functions.timestamps import trade_date
 from feedmart.operators.lookup import checked_broadcast
 
 MATCH_LENGTH = "INTERVAL 2 HOURS"
@@ -52,10 +53,26 @@ def prices_around(trades: DataFrame, asked: DataFrame) -> DataFrame:
     )
 
 
+def changes_over_match(trades: DataFrame, asked: DataFrame) -> DataFrame:
+    """Prices before and after a match for each distinct (symbol, kickoff) of ``asked``, and their relative change.
+
+    Without a trade on either side there is no row.  A match counts as over two hours after kick-off.
+    """
+    asked = asked.select("symbol", "kickoff").distinct()
+    asked = asked.withColumn("start", _text_time(F.col("kickoff"))).withColumn("end", _text_time(F.col("kickoff") + F.expr(MATCH_LENGTH)))
+    prices = prices_around(trades, asked.select("symbol", F.explode(F.array("start", "end")).alias("at"))).checkpoint()
+    before = prices.select("symbol", F.col("at").alias("start"), "price_before").where("price_before is not null")
+    after = prices.select("symbol", F.col("at").alias("end"), F.col("price_from").alias("price_after")).where("price_after is not null")
+    change = F.col("price_after") / F.nullif(F.col("price_before"), F.lit(0.0)) - 1
+    return asked.join(before, ["symbol", "start"]).join(after, ["symbol", "end"]).select(
+        "symbol", "kickoff", "price_before", "price_after", change.alias("price_change")
+    )
+
+
 def match_price_moves(matches: DataFrame, listings: DataFrame, trades: DataFrame) -> DataFrame:
     """One row per finished match and side whose team is listed and has a price before and after the match.
 
-    ``listings`` has one ``symbol`` per ``team_id``.  A match counts as over two hours after kick-off.
+    ``listings`` has one ``symbol`` per ``team_id``.
     """
     side = lambda name: F.struct(F.lit(name).alias("side"), F.col(f"{name}team_id").alias("team_id"))
     winner = F.col("score_winner")
@@ -66,14 +83,38 @@ def match_price_moves(matches: DataFrame, listings: DataFrame, trades: DataFrame
         .select(F.col("id").alias("match_id"), F.col("utcdate").alias("kickoff"), "score_winner", F.inline(F.array(side("home"), side("away"))))
         .join(checked_broadcast(listings), "team_id")
         .withColumn("result", result)
-        .withColumn("start", _text_time(F.col("kickoff")))
-        .withColumn("end", _text_time(F.col("kickoff") + F.expr(MATCH_LENGTH)))
     )
-    times = sides.select("symbol", F.explode(F.array("start", "end")).alias("at"))
-    prices = prices_around(trades, times).checkpoint()
-    before = prices.select("symbol", F.col("at").alias("start"), "price_before").where("price_before is not null")
-    after = prices.select("symbol", F.col("at").alias("end"), F.col("price_from").alias("price_after")).where("price_after is not null")
-    change = F.col("price_after") / F.nullif(F.col("price_before"), F.lit(0.0)) - 1
-    return sides.join(before, ["symbol", "start"]).join(after, ["symbol", "end"]).select(
-        "match_id", "side", "team_id", "symbol", "kickoff", "result", "price_before", "price_after", change.alias("price_change")
+    return sides.join(changes_over_match(trades, sides), ["symbol", "kickoff"]).select(
+        "match_id", "side", "team_id", "symbol", "kickoff", "result", "price_before", "price_after", "price_change"
+    )
+
+
+def market_changes(trades: DataFrame, kickoffs: DataFrame) -> DataFrame:
+    """(kickoff, market_change): the mean change of all symbols' prices over a match with that kick-off.
+
+    A symbol can have both prices only from its first to its last day with trades, so it meets the
+    kick-offs of those days alone.
+    """
+    kickoffs = kickoffs.select("kickoff", F.to_date("kickoff").alias("day")).distinct()
+    spans = trades.groupBy("symbol").agg(F.min(trade_date("timestamp")).alias("first"), F.max(trade_date("timestamp")).alias("last"))
+    asked = spans.select("symbol", F.explode(F.sequence("first", "last")).alias("day")).join(kickoffs, "day")
+    return changes_over_match(trades, asked).groupBy("kickoff").agg(F.avg("price_change").alias("market_change"))
+
+
+def match_result_effect(moves: DataFrame, trades: DataFrame) -> DataFrame:
+    """Per result: how clubs' prices changed on average, what the market did meanwhile, and the difference.
+
+    ``moves`` comes from :func:`match_price_moves`.  ``t_value`` is the mean difference over its
+    standard error; null for a single match side or if all differences are equal.
+    """
+    moves = moves.where("result is not null and price_change is not null").select("result", "kickoff", "price_change").checkpoint()
+    excess = F.col("price_change") - F.col("market_change")
+    sides = moves.join(market_changes(trades, moves), "kickoff").withColumn("excess", excess)
+    t_value = F.avg("excess") / (F.stddev_samp("excess") / F.sqrt(F.count(F.lit(1))))
+    return sides.groupBy("result").agg(
+        F.count(F.lit(1)).alias("side_count"),
+        F.avg("price_change").alias("mean_change"),
+        F.avg("market_change").alias("mean_market_change"),
+        F.avg("excess").alias("mean_excess"),
+        F.when(F.min("excess") < F.max("excess"), t_value).alias("t_value"),
     )

@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedmart.functions.timestamps import next_nanosecond, ns_utc_text, trade_date
+from feedmart.functions.timestamps import next_nanosecond, ns_utc_text, trade_date, trade_hour
 from feedmart.operators.lookup import checked_broadcast
 from feedmart.operators.sequence import number_rows
 from feedmart.plans import trade_summaries as S
@@ -238,24 +238,31 @@ def maintain_partials(
 ) -> DataFrame:
     """Bring the hour-and-exchange partials under ``location`` up to date with ``store``.
 
-    Each partials version records the last store segment it covers.  Loads only
-    append, so an incremental refresh aggregates just the newer segments and folds
-    them into the partials (cost: the new trades plus the partials, not the
-    store).  Without partials yet, or with ``incremental=False``, the whole store
+    Each partials version records the last store segment and removal it covers.  An
+    incremental refresh aggregates just the newer segments and folds them into the
+    partials, then aggregates anew the hours that lost trades (cost: the new trades,
+    the days with removals and the partials, not the store).  Without partials yet, or with ``incremental=False``, the whole store
     is aggregated once.  The result is registered as the view ``PARTIALS_TABLE``.
     """
     table = VersionedTable(f"{location.rstrip('/')}/{PARTIALS_TABLE}")
-    segments = store.segments(spark)
-    covered_now = segments[-1][0] if segments else 0
+    now = _covered(spark, store, keys)
     meta = table.current_meta(spark) if incremental else None
-    if meta is not None and meta.get("keys") == list(keys) and meta.get("covered", -1) <= covered_now:
-        newer = [path for seq, path in segments if seq > meta["covered"]]
+    if meta is not None and meta.get("keys") == list(keys) and meta.get("covered", -1) <= now["covered"]:
+        newer = [path for seq, path in store.segments(spark) if seq > meta["covered"]]
+        current = table.read(spark)
         if newer:
             delta = S.hour_exchange_partials(spark.read.parquet(*newer).select(*STORE_COLUMNS), keys)
-            folded = S.combine_partials(table.read(spark).unionByName(delta), keys)
-            table.replace(folded, meta={"covered": covered_now, "keys": list(keys)})
+            current = S.combine_partials(current.unionByName(delta), keys)
+        if now.get("removed", 0) > meta.get("removed", 0):
+            removed = store.removed(spark, after=meta.get("removed", 0))
+            hours = checked_broadcast(removed.select(trade_hour("timestamp").alias("trade_hour")).distinct())
+            left = store.read(spark).where(in_days_of(removed)).withColumn("trade_hour", trade_hour("timestamp"))
+            left = left.join(hours, "trade_hour", "left_semi").select(*STORE_COLUMNS)
+            current = current.join(hours, "trade_hour", "left_anti").unionByName(S.hour_exchange_partials(left, keys))
+        if now != meta:
+            table.replace(current, meta=now)
     else:
-        table.replace(S.hour_exchange_partials(store.read(spark), keys), meta={"covered": covered_now, "keys": list(keys)})
+        table.replace(S.hour_exchange_partials(store.read(spark), keys), meta=now)
     partials = table.read(spark)
     partials.createOrReplaceTempView(PARTIALS_TABLE)
     return partials
@@ -275,20 +282,21 @@ def refresh_trade_summaries(
 
 
 def _covered(spark: SparkSession, store: TradeStore, keys: Sequence[str]) -> dict:
-    """What a summary built now covers: the store's last segment and the grouping keys."""
-    segments = store.segments(spark)
-    return {"covered": segments[-1][0] if segments else 0, "keys": list(keys)}
+    """What a summary built now covers: the store's last segment, its last removal if any, and the grouping keys."""
+    segments, removals = store.segments(spark), store.removals(spark)
+    covered = {"covered": segments[-1][0] if segments else 0, "keys": list(keys)}
+    return covered | ({"removed": removals} if removals else {})
 
 
 def follow_store(spark: SparkSession, store: TradeStore, location: str, keys: Sequence[str] = ()) -> bool:
-    """Rebuild the summaries if loads appended trades that one of them lacks; say whether that was so.
+    """Rebuild the summaries if one of them lacks appended or still has removed trades; say whether that was so.
 
-    Every summary records the last segment it covers, so a load that stopped after its
-    append, or halfway through the summaries, is made up for by the next one.
+    Every summary records the last segment and removal it covers, so a load that stopped
+    after its append, or halfway through the summaries, is made up for by the next one.
     """
     now = _covered(spark, store, keys)
     tables = [VersionedTable(f"{location.rstrip('/')}/{name}") for name in SUMMARY_TABLES]
-    if not now["covered"] or all(table.current_meta(spark) == now for table in tables):
+    if not (now["covered"] or now.get("removed")) or all(table.current_meta(spark) == now for table in tables):
         return False
     refresh_trade_summaries(spark, store, location, keys)
     return True
@@ -307,6 +315,25 @@ def _day_ranges(days: list) -> list[tuple[str, str]]:
     return [(a.isoformat(), (b + dt.timedelta(days=1)).isoformat()) for a, b in ranges]
 
 
+def _days_of(rows: DataFrame) -> list:
+    return [r[0] for r in rows.select(trade_date("timestamp").alias("d")).distinct().where("d is not null").collect()]
+
+
+def _on_days(days: list) -> Column:
+    cond = F.lit(False)
+    for low, high in _day_ranges(days):
+        cond = cond | ((F.col("timestamp") >= F.lit(low)) & (F.col("timestamp") < F.lit(high)))
+    return cond
+
+
+def in_days_of(rows: DataFrame) -> Column:
+    """Whether ``timestamp`` lies on a UTC day of ``rows``, as text ranges that reach the Parquet scan.
+
+    Collects one date for each different day.
+    """
+    return _on_days(_days_of(rows))
+
+
 def build_daily_table(store_rows: DataFrame, table: PartitionedTable) -> None:
     """Write the daily summary as one partition per ``trade_date`` (before touched-day refreshes)."""
     table.replace_partitions(S.daily_trade_stats(store_rows), F.col("trade_date"))
@@ -320,13 +347,10 @@ def refresh_touched_days(store_rows: DataFrame, new_rows: DataFrame, table: Part
     The new version of the daily table points at fresh folders for those days and
     at the existing folders for every other day.
     """
-    days = [r[0] for r in new_rows.select(trade_date("timestamp").alias("d")).distinct().collect()]
+    days = _days_of(new_rows)
     if not days:
         return []
-    cond = F.lit(False)
-    for low, high in _day_ranges(days):
-        cond = cond | ((F.col("timestamp") >= F.lit(low)) & (F.col("timestamp") < F.lit(high)))
-    table.replace_partitions(S.daily_trade_stats(store_rows.where(cond)), F.col("trade_date"))
+    table.replace_partitions(S.daily_trade_stats(store_rows.where(_on_days(days))), F.col("trade_date"))
     return sorted(days)
 
 

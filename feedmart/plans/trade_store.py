@@ -11,6 +11,10 @@ proportion to its batch, not to the store or the number of segments.
 
 Marks of a segment are written before the segment commits; marks whose segment
 never committed are ignored, so a stop between the two leaves nothing visible.
+
+Trades are removed by listing them in a table beside the segments, which readers leave
+out; no segment is written anew.  Marks stay as they are, so a removed trade isn't
+loaded again.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedmart import fs
+from feedmart.operators.lookup import checked_broadcast
 from feedmart.schemas import TRADE_STORE
 from feedmart.sinks.tables import SUCCESS, SegmentedTable, VersionedTable
 
@@ -40,13 +45,30 @@ class TradeStore:
     def __init__(self, root: str, base: str | None = None):
         self.table = SegmentedTable(root, base)
         self._marks_table = VersionedTable(f"{self.table.root}/_marks")
+        self._removed = SegmentedTable(f"{self.table.root}/_removed")
 
     @property
     def root(self) -> str:
         return self.table.root
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark, TRADE_STORE)
+    def read(self, spark: SparkSession, with_removed: bool = False) -> DataFrame:
+        rows = self.table.read(spark, TRADE_STORE)
+        if with_removed or not self.removals(spark):
+            return rows
+        return rows.join(checked_broadcast(self.removed(spark).select("record_id")), "record_id", "left_anti")
+
+    def remove(self, rows: DataFrame) -> str:
+        """Take stored ``rows`` out of the store; the path of the list that names them."""
+        return self._removed.append(rows)
+
+    def removals(self, spark: SparkSession) -> int:
+        """Number of the last removal, 0 if nothing was ever removed."""
+        return self._removed.next_seq(spark) - 1
+
+    def removed(self, spark: SparkSession, after: int = 0) -> DataFrame:
+        """The rows taken out by removals numbered above ``after``."""
+        paths = [path for seq, path in self._removed.segments(spark) if seq > after]
+        return spark.read.parquet(*paths) if paths else spark.createDataFrame([], TRADE_STORE)
 
     def segments(self, spark: SparkSession) -> list[tuple[int, str]]:
         return self.table.segments(spark)

@@ -13,6 +13,8 @@ from feedmart.jobs import trade_summaries as summary_jobs
 from tests.compare import assert_same_rows
 
 CASES = {
+    "buy_sell_volume": (summary_jobs.buy_sell_volume, summary_jobs.BUY_SELL_VOLUME_SQL),
+    "void_trades_removal": (load_jobs.void_trades_removal, load_jobs.VOID_TRADES_REMOVAL_SQL),
     "minute_price_bars": (summary_jobs.minute_price_bars, summary_jobs.MINUTE_PRICE_BARS_SQL),
     "league_table": (match_jobs.league_table, match_jobs.LEAGUE_TABLE_SQL),
     "late_trades_backfill": (stream_jobs.late_trades_backfill, stream_jobs.LATE_TRADES_BACKFILL_SQL),
