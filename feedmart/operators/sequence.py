@@ -40,7 +40,8 @@ def number_rows(
     ranged = ranged.sortWithinPartitions(*order).checkpoint(eager=True)
     tagged = ranged.withColumns({"__part": F.spark_partition_id(), "__row": F.monotonically_increasing_id()})
     before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))  # one row per partition
+    # One row per partition, kept so that later uses of the result don't count all rows again.
+    sizes = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size")).checkpoint()
     offsets = sizes.select("__part", F.coalesce(F.sum("__size").over(before), F.lit(0)).alias("__offset"))
     within = F.col("__row") - F.shiftleft(F.col("__part").cast("long"), _ROW_BITS)
     numbered = tagged.join(checked_broadcast(offsets), "__part")

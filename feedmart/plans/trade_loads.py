@@ -24,7 +24,6 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,26 +165,15 @@ def prepare_new_trades(
 ) -> tuple[dict[str, int], DataFrame | None]:
     """Counts of the fetch and the numbered rows a load would append (None if none).
 
-    The counts (``fetched``, ``after_mark``, ``unknown_exchange``, ``kept``) come from
-    one aggregate.  The flagged fetch is used twice (counts, then numbering), so it
-    is kept after its first computation; numbering checkpoints its own input,
-    after which the kept copy is released.
+    The counts are ``fetched`` and ``unknown_exchange``, those past their symbol's mark with an
+    unknown code.  Only trades with such a code are flagged for counting, so the whole
+    fetch is neither flagged an extra time nor kept.
     """
-    flagged = flag_fetch(raw, codes, marks, start).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        after, known = F.col("__after"), F.col("__known")
-        row = flagged.agg(
-            F.count(F.lit(1)).alias("fetched"),
-            F.count(F.when(after, 1)).alias("after_mark"),
-            F.count(F.when(after & ~known, 1)).alias("unknown_exchange"),
-            F.count(F.when(after & known, 1)).alias("kept"),
-        ).first()
-        counts = row.asDict()
-        if not counts["kept"]:
-            return counts, None
-        return counts, assign_record_ids(new_store_rows(flagged), max_record_id(marks))
-    finally:
-        flagged.unpersist()
+    known = checked_broadcast(codes.select("exchange_code"))
+    unknown = flag_fetch(raw.join(known, F.col("x") == F.col("exchange_code"), "left_anti"), codes, marks, start)
+    counts = {"fetched": raw.count(), "unknown_exchange": unknown.where("__after").count()}
+    numbered = assign_record_ids(new_store_rows(flag_fetch(raw, codes, marks, start)), max_record_id(marks))
+    return counts, None if numbered.isEmpty() else numbered
 
 
 def load_trades(
@@ -206,12 +194,11 @@ def load_trades(
     marks = store.marks(spark).checkpoint(eager=True)
     counts, numbered = prepare_new_trades(raw, codes, marks, start)
     if numbered is None:
-        return LoadResult(counts["fetched"], 0, None, None, counts["after_mark"], counts["unknown_exchange"])
+        return LoadResult(counts["fetched"], 0, None, None, counts["unknown_exchange"], counts["unknown_exchange"])
     segment = store.append(numbered)
     appended = spark.read.parquet(segment)
-    return LoadResult(
-        counts["fetched"], appended.count(), segment, appended, counts["after_mark"], counts["unknown_exchange"]
-    )
+    written, unknown = appended.count(), counts["unknown_exchange"]
+    return LoadResult(counts["fetched"], written, segment, appended, written + unknown, unknown)
 
 
 PARTIALS_TABLE = "trade_hour_exchange_partials"

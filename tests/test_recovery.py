@@ -141,3 +141,9 @@ def test_buckets_are_cut_when_they_grow(spark, tmp_path, monkeypatch):
         sizes = rows_by_bucket(spark, table)
         assert max(sizes.values()) <= 200 and sizes == table.manifest(spark)["rows"]
     assert 15 < len(after) < 30 and sum(before.get(b) != p for b, p in after.items()) <= 2
+
+
+def test_using_numbered_rows_does_not_count_them_again(spark):
+    numbered = number_rows(spark.range(100).repartition(7), ["id"], start=10)
+    assert sorted(r["pos"] for r in numbered.collect()) == list(range(11, 111))
+    assert "Aggregate" not in numbered._jdf.queryExecution().optimizedPlan().toString()
