@@ -26,8 +26,8 @@ def missing_trades(
 ) -> DataFrame:
     """One row per copy of a landed trade that ``stored`` lacks, from ``start`` up to the symbol's mark.
 
-    Landed and stored copies are counted per trade before they meet, so a hot symbol spreads
-    over all tasks by its times.
+    Landed copies are counted per landing, then meet the stored ones, which are only dealt out once.
+    Both go by the whole trade, so a hot symbol spreads over all tasks by its times.
     """
     marks = checked_broadcast(marks.select("symbol", "incremental_value"))
     named = lookup_join(raw, codes, "x", "exchange_code", "exchange_name", "exchange")
@@ -36,10 +36,10 @@ def missing_trades(
         .join(marks, "symbol")
         .where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") <= F.col("incremental_value")))
     )
-    none, count = F.lit(0).cast("long"), F.count(F.lit(1))
-    wanted = landed.groupBy(*TRADE, "load_id").agg(count.alias("wanted")).select(*TRADE, "wanted", none.alias("held"))
-    held = stored.where(F.col("timestamp") >= F.lit(start)).groupBy(*TRADE).agg(none.alias("wanted"), count.alias("held"))
-    both = wanted.unionByName(held).groupBy(*TRADE).agg((F.max("wanted") - F.max("held")).alias("lacking"))
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    wanted = landed.groupBy(*TRADE, "load_id").agg(F.count(one).alias("wanted")).select(*TRADE, "wanted", none.alias("held"))
+    held = stored.where(F.col("timestamp") >= F.lit(start)).select(*TRADE, none.alias("wanted"), one.alias("held"))
+    both = wanted.unionByName(held).groupBy(*TRADE).agg((F.max("wanted") - F.sum("held")).alias("lacking"))
     return both.where("lacking > 0").select(*TRADE, F.explode(F.sequence(F.lit(1), F.col("lacking").cast("int")))).select(*TRADE)
 
 
