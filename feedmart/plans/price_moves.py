match_result_effect: look up prices around matches in one read of the trades

Symptom: Each price lookup read all trades twice, once for hourly prices and once to compare the trades of a match's hour with every asked time in it; each symbol's first and last day was also worked out twice.
Evidence: Over the tables at 10 times sf0.1 the query read 39.3 million rows, and the join of trades with asked times made 3.4 million rows; its stage took the most memory of the lookups, 189 MB in a task.
Fix: Hours are cut at the asked times, so one grouping gives every price that a lookup needs, and the small list of asked times is stored once. match_price_moves uses the same lookup.
Effect: at 1 GB of input CPU 1099 -> 1051 s, shuffle 1.46 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.19 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 608 -> 386 MB; at 6 GB of input CPU 4926 -> 3981 s, shuffle 12.65 -> 12.83 GB, spill 7.80 -> 1.62 GB, read 26.46 -> 18.56 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 877 -> 1011 MB; with hot keys, at 1 GB of input CPU 1165 -> 1080 s, shuffle 1.42 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 3.12 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 642 -> 386 MB.

@@ -1,10 +1,10 @@
 """How a listed club's share price moves over each of its finished matches.
 
 Prices are looked up as of a time: the last trade before it, or the first one from it on.
-Trades are first reduced to the opening and closing price of each symbol and hour.  Only
-trades of an asked hour are compared with the asked time itself; where that hour has none on
-the right side, the nearest other hour's closing or opening price counts.  So no task has to
-hold or sort all trades of a symbol.
+Trades are read once and reduced to the opening and closing price of each symbol and hour,
+hours being cut at the asked times.  The nearest part of the asked hour counts; where that
+hour has none on the right side, the nearest other hour's closing or opening price does.
+So no task has to hold or sort all trades of a symbol.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedmart.functions.timestamps import trade_date
-from feedmart.operators.lookup import checked_broadcast
+from feedmart.operators.lookup import DEFAULT_BROADCAST_ROWS, checked_broadcast
 
 MATCH_LENGTH = "INTERVAL 2 HOURS"
 HOUR_CHARS = 13
@@ -26,6 +26,22 @@ def _text_time(time: Column) -> Column:
     return F.date_format(time, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'000Z'")
 
 
+def hour_parts(trades: DataFrame, asked: DataFrame) -> DataFrame:
+    """(symbol, since, opening, closing): first and last price of each part of an hour that has trades.
+
+    The (symbol, hour, at) of ``asked`` cut the hours.  ``since`` is the asked time that a part begins
+    at, or the hour for what comes before the first one, so its text order is time order.
+    """
+    cuts = asked.groupBy("symbol", "hour").agg(F.collect_list("at").alias("cuts"))
+    if asked.count() <= DEFAULT_BROADCAST_ROWS:
+        cuts = F.broadcast(cuts)
+    cut = F.array_max(F.filter("cuts", lambda at: at <= F.col("timestamp")))
+    order = F.struct("timestamp", "record_id")
+    return trades.join(cuts, ["symbol", "hour"], "left").groupBy("symbol", F.coalesce(cut, "hour").alias("since")).agg(
+        F.min_by("price", order).alias("opening"), F.max_by("price", order).alias("closing")
+    )
+
+
 def prices_around(trades: DataFrame, asked: DataFrame) -> DataFrame:
     """(symbol, at, price_before, price_from) for each distinct (symbol, at) of ``asked``.
 
@@ -33,22 +49,21 @@ def prices_around(trades: DataFrame, asked: DataFrame) -> DataFrame:
     ``at`` on; null where there is none.  Equal times are ordered by record_id.
     """
     hour = lambda time: F.substring(time, 1, HOUR_CHARS).alias("hour")
-    order = F.struct("timestamp", "record_id")
     asked = asked.select("symbol", "at", hour("at")).distinct().checkpoint()
-    trades = trades.select("symbol", "timestamp", "record_id", "price", hour("timestamp"))
-    before = F.col("timestamp") < F.col("at")
-    within = trades.join(checked_broadcast(asked), ["symbol", "hour"]).groupBy("symbol", "at").agg(
-        F.max_by(F.when(before, F.col("price")), F.when(before, order)).alias("before"),
-        F.min_by(F.when(~before, F.col("price")), F.when(~before, order)).alias("from"),
-    )
-    hours = trades.groupBy("symbol", "hour").agg(F.min_by("price", order).alias("opening"), F.max_by("price", order).alias("closing"))
+    parts = hour_parts(trades.withColumn("hour", hour("timestamp")), asked).select("*", hour("since")).checkpoint()
+    order, is_ask = F.struct("since"), F.col("at").isNotNull()
+    so_far = lambda keys, *by: Window.partitionBy(*keys).orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The nearest parts of the asked hour itself; an asked time comes before the part that begins at it.
+    of_hour, part = ["symbol", "hour"], lambda price: F.when(~is_ask, F.struct(price))
+    within = parts.withColumn("at", F.lit(None).cast("string")).unionByName(asked.withColumn("since", F.col("at")), allowMissingColumns=True)
+    within = within.withColumn("before", F.last(part("closing"), True).over(so_far(of_hour, "since", ~is_ask))["closing"])
+    within = within.withColumn("from", F.last(part("opening"), True).over(so_far(of_hour, F.desc("since"), is_ask))["opening"])
+    hours = parts.groupBy("symbol", "hour").agg(F.min_by("opening", order).alias("opening"), F.max_by("closing", order).alias("closing"))
     # At most one row per symbol and hour, beside the asked times, which come first in their hour both ways.
-    timeline = hours.withColumn("at", F.lit(None).cast("string")).unionByName(asked, allowMissingColumns=True)
-    of_symbol, is_hour = Window.partitionBy("symbol"), F.col("at").isNull()
-    so_far = lambda *by: of_symbol.orderBy(*by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    timeline = timeline.withColumn("earlier", F.last("closing", True).over(so_far("hour", is_hour)))
-    timeline = timeline.withColumn("later", F.last("opening", True).over(so_far(F.col("hour").desc(), is_hour)))
-    return timeline.where("at is not null").join(within, ["symbol", "at"], "left").select(
+    timeline = hours.unionByName(within.where(is_ask).select("symbol", "hour", "at", "before", "from"), allowMissingColumns=True)
+    timeline = timeline.withColumn("earlier", F.last("closing", True).over(so_far(["symbol"], "hour", ~is_ask)))
+    timeline = timeline.withColumn("later", F.last("opening", True).over(so_far(["symbol"], F.desc("hour"), ~is_ask)))
+    return timeline.where(is_ask).select(
         "symbol", "at", F.coalesce("before", "earlier").alias("price_before"), F.coalesce("from", "later").alias("price_from")
     )
 
@@ -60,6 +75,7 @@ def changes_over_match(trades: DataFrame, asked: DataFrame) -> DataFrame:
     """
     asked = asked.select("symbol", "kickoff").distinct()
     asked = asked.withColumn("start", _text_time(F.col("kickoff"))).withColumn("end", _text_time(F.col("kickoff") + F.expr(MATCH_LENGTH)))
+    asked = asked.checkpoint()  # used twice, and may come from all trades
     prices = prices_around(trades, asked.select("symbol", F.explode(F.array("start", "end")).alias("at"))).checkpoint()
     before = prices.select("symbol", F.col("at").alias("start"), "price_before").where("price_before is not null")
     after = prices.select("symbol", F.col("at").alias("end"), F.col("price_from").alias("price_after")).where("price_after is not null")
