@@ -139,15 +139,16 @@ def load_landings(
             if summaries:  # a replayed batch may have stopped before they were rebuilt
                 L.follow_store(spark, store, summaries)
             return 0
-        order = [*LOAD_ORDER, *L.RECORD_ORDER]
-        numbered = number_rows(rows, order, name="record_id", start=L.max_record_id(marks))
+        order, last_id = [*LOAD_ORDER, *L.RECORD_ORDER], L.max_record_id(marks)
+        numbered = number_rows(rows, order, name="record_id", start=last_id)
     finally:
         for frame in persisted:
             frame.unpersist()
-    segment = store.append(numbered.select(*L.STORE_COLUMNS))
+    store.append(numbered.select(*L.STORE_COLUMNS))
     if summaries:
         L.follow_store(spark, store, summaries)
-    return spark.read.parquet(segment).count()
+    # New ids have no gaps, so the small marks table tells how many there are.
+    return L.max_record_id(store.marks(spark)) - last_id
 
 
 def start_trade_stream(

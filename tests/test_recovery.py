@@ -69,6 +69,19 @@ def test_nothing_is_written_when_nothing_is_kept(spark, tmp_path, codes):
     assert not os.path.exists(tmp_path / "sums") and not store.segments(spark)
 
 
+def test_appended_rows_are_counted_without_reading_them(spark, tmp_path, codes, monkeypatch):
+    store = TradeStore(str(tmp_path / "trades"))
+    store.append(spark.createDataFrame([(7, "AB", "2026-03-05T00:00:00.000000000Z", "North", 1.0, 1)], TRADE_STORE))
+    # The second trade comes too late, the last one of another symbol occurred twice.
+    raw = landings(spark, ("AB", "2026-03-06T10:00:00Z", 1), ("AB", "2026-03-06T09:00:00Z", 2), *[("CD", "2026-03-06T09:00:00Z", 2)] * 2)
+    read, reader = [], type(spark.read)
+    monkeypatch.setattr(reader, "parquet", lambda self, *paths, f=reader.parquet, **options: read.extend(paths) or f(self, *paths, **options))
+    assert load_landings(raw, codes, store) == 3
+    (_, base), (_, appended) = store.segments(spark)
+    assert read and not {base, appended} & set(read)
+    assert sorted(r.record_id for r in store.read(spark).collect()) == [7, 8, 9, 10]
+
+
 def test_small_loads_write_few_files(spark, tmp_path, monkeypatch):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "32")
